@@ -129,13 +129,14 @@ def count_rivals(establishments: DataFrame) -> DataFrame:
 
 def _standing_on_opening_days(events: DataFrame, keys: Sequence[str], as_name: str) -> DataFrame:
     """How many rows of the group operate on each day with an opening, and how many open in the next 365."""
-    timeline = Window.partitionBy(*keys).orderBy("day")
+    timeline = Window.partitionBy(*keys).orderBy("day_number")
     opened = F.sum("openings").over(timeline)
     opened_a_year_on = F.sum("openings").over(timeline.rangeBetween(Window.unboundedPreceding, 365))
     standing = F.struct(
         (opened - F.sum("endings").over(timeline)).alias("operating"), (opened_a_year_on - opened).alias("entering")
     )
-    return events.withColumn(as_name, standing).where(F.col("openings") > 0).select(*keys, "day", as_name)
+    numbered = events.withColumn("day_number", F.unix_date("day"))
+    return numbered.withColumn(as_name, standing).where(F.col("openings") > 0).select(*keys, "day", as_name)
 
 
 def competitors_at_opening(spark: SparkSession, extract_dir: str) -> DataFrame:

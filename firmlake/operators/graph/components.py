@@ -74,7 +74,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         undecided = extremes.where("upstream != downstream").select("node", F.struct("upstream", "downstream"))
         inner = with_labels_of_ends(edges, undecided).where("source_label = target_label")
         edges, remaining = _trim(inner.select("source", "target"))
-    return name_by_smallest(reduce(DataFrame.union, found))
+    return name_by_smallest(reduce(DataFrame.union, found)).where("size > 1")
 
 
 def _ranked(node: str, seed: int) -> Column:

@@ -1,6 +1,5 @@
 """Bronze: the delivered files as Parquet, one table per dataset, every value still text."""
 
-import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -13,17 +12,13 @@ from firmlake.sources.delivery import find_files, read_files
 from firmlake.sources.files import FileEntry
 from firmlake.sources.tables import BRONZE, Layout, with_row_count, write_stage
 
-log = logging.getLogger(__name__)
-
 
 def land_dataset(
     spark: SparkSession, delivery_dir: str, files: Sequence[FileEntry], layout: Layout, spec: DatasetSpec
 ) -> DataFrame:
     """Replace one bronze table from its files, in one pass and without a shuffle; return the stored rows."""
-    rows, rows_read = with_row_count(read_files(spark, delivery_dir, files, spec))
-    stored = write_stage(rows, layout, BRONZE, spec.name)
-    log.info("bronze/%s: read %d rows from %d files", spec.name, rows_read(), len(files))
-    return stored
+    stored = write_stage(read_files(spark, delivery_dir, files, spec), layout, BRONZE, spec.name)
+    return with_row_count(stored, f"the delivery of {spec.name}")
 
 
 def land(

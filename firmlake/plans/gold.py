@@ -4,7 +4,6 @@ A mart's size follows the number of codes, not of establishments, which is why o
 functions first publish the silver tables that their marts need, then read those and return the stored mart.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -27,8 +26,6 @@ from firmlake.register import ESTABLISHMENTS, DatasetSpec
 from firmlake.session import run_together
 from firmlake.sources.tables import GOLD, SILVER, Layout, read_stage, with_row_count, write_single_file
 
-log = logging.getLogger(__name__)
-
 
 def silver_inputs(marts: Sequence[Mart]) -> list[DatasetSpec]:
     """The silver tables that the marts read."""
@@ -43,17 +40,12 @@ def write_mart(rows: DataFrame, layout: Layout, mart: Mart) -> DataFrame:
 def publish(spark: SparkSession, layout: Layout, marts: Sequence[Mart] = MARTS) -> dict[Mart, DataFrame]:
     """Replace the given marts from the lake's silver tables and log how many rows each of those holds."""
 
-    def read_code_list(spec: DatasetSpec) -> tuple[DatasetSpec, DataFrame]:
-        code_list = read_stage(spark, layout, SILVER, spec.name)
-        log.info("gold: read %d rows of silver/%s", code_list.count(), spec.name)
-        return spec, code_list
+    def read_silver(spec: DatasetSpec) -> tuple[DatasetSpec, DataFrame]:
+        return spec, with_row_count(read_stage(spark, layout, SILVER, spec.name), f"silver/{spec.name}")
 
-    _, *list_specs = silver_inputs(marts)
-    code_lists = dict(run_together(spark, [partial(read_code_list, spec) for spec in list_specs]))
-    facts, facts_read = with_row_count(read_stage(spark, layout, SILVER, ESTABLISHMENTS.name))
-    built = build_marts(facts, code_lists, marts)
+    silver = dict(run_together(spark, [partial(read_silver, spec) for spec in silver_inputs(marts)]))
+    built = build_marts(silver[ESTABLISHMENTS], silver, marts)
     stored = run_together(spark, [partial(write_mart, built[mart], layout, mart) for mart in marts])
-    log.info("gold: read %d rows of silver/%s", facts_read(), ESTABLISHMENTS.name)
     return dict(zip(marts, stored, strict=True))
 
 

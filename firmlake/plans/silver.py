@@ -4,7 +4,6 @@ The job functions read the extract in ``extract_dir``, replace their table in th
 lake if there is none) and return the rows as stored.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -30,8 +29,6 @@ from firmlake.register import (
 from firmlake.session import run_together
 from firmlake.sources.tables import SILVER, Layout, count_stored_rows, with_row_count, write_stage
 
-log = logging.getLogger(__name__)
-
 
 def _establishments_grouped_by_state(landed: DataFrame) -> DataFrame:
     return spread_by(recipes.conform_establishments(landed), ["uf"])
@@ -51,10 +48,8 @@ SILVER_TABLES = tuple(RECIPES)
 
 def refine_dataset(extract: Extract, layout: Layout, spec: DatasetSpec) -> DataFrame:
     """Replace one silver table from its landed table, log the rows read and return the stored rows."""
-    landed, rows_read = with_row_count(extract.landed(spec))
-    stored = write_stage(RECIPES[spec](landed), layout, SILVER, spec.name)
-    log.info("silver/%s: read %d bronze rows", spec.name, rows_read())
-    return stored
+    landed = with_row_count(extract.landed(spec), f"bronze/{spec.name}")
+    return write_stage(RECIPES[spec](landed), layout, SILVER, spec.name)
 
 
 def refine(

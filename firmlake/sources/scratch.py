@@ -7,7 +7,7 @@ size, so that a join broadcasts it only when it really is small.
 import re
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.sources.files import Files, escape_glob, join_path
@@ -39,10 +39,9 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, int | float | None]:
-    """``materialize``, also returning one aggregate over the rows, taken while they are written."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    """``materialize``, also returning one aggregate over the rows."""
+    stored = materialize(df)
+    return stored, stored.agg(measure).first()[0]
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

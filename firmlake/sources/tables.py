@@ -1,12 +1,12 @@
 """The lake's Parquet tables: where they live, and how they are read, replaced and counted."""
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote, urlsplit
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,8 @@ from firmlake.operators.relate import count_by, fixed_rows
 from firmlake.sources.files import Files, escape_glob, join_path
 from firmlake.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 QUARANTINE = "quarantine"
 STATE = "state"
@@ -91,22 +93,15 @@ def _comparable(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
 
 
-def with_row_count(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """Count rows as a later action reads them, instead of scanning them once more.
+def with_row_count(stored: DataFrame, name: str) -> DataFrame:
+    """Log the number of rows of a stored table and pass the table on.
 
-    Returns the frame to act on and a function to call after the action. The figure is meant for logs: rows
-    that a lost executor made Spark read twice count twice. Audits use ``row_counts``.
+    Parquet answers a bare count from its footers, without reading a column. An ``Observation`` would save
+    even that, but it counts rows twice after an executor is lost, and in Spark 4.1 it leaves the session
+    unable to apply MLlib classifiers.
     """
-    observation = Observation()
-
-    def rows_read() -> int:
-        try:
-            return observation.get["rows"]
-        except Py4JJavaError:
-            # When a stage turns out empty, adaptive execution drops it together with its observation.
-            return df.count()
-
-    return df.observe(observation, F.count("*").alias("rows")), rows_read
+    log.info("%s has %d rows", name, stored.count())
+    return stored
 
 
 def count_stored_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
