@@ -71,12 +71,12 @@ def secondary_activity_reach(spark: SparkSession, extract_dir: str) -> DataFrame
 def pair_lifts(establishments: DataFrame, min_together: int) -> DataFrame:
     """Pairs of activities practised together at least ``min_together`` times, and how far above chance."""
     baskets, basket_count = distinct_baskets(establishments, all_activities())
-    sets, codes = frequent_sets(baskets, min_together, max_size=2), F.col("itemset")
-    singles = sets.where(F.col("set_size") == 1).select(codes[0], "baskets")
-    pairs = sets.where(F.col("set_size") == 2).select(codes[0], codes[1], "baskets").toDF("code_a", "code_b", "together")
+    sets = frequent_sets(baskets, min_together, max_size=2)
+    pairs = sets[2].toDF("code_a", "code_b", "together")
     for side in ("a", "b"):
-        pairs = lookup(pairs, singles.toDF(f"code_{side}", f"sets_{side}"), [f"code_{side}"])
-    return pairs.withColumn("lift", F.col("together") * float(basket_count) / (F.col("sets_a").cast("double") * F.col("sets_b")))
+        pairs = lookup(pairs, sets[1].toDF(f"code_{side}", f"sets_{side}"), [f"code_{side}"])
+    by_chance = F.col("sets_a") / basket_count * F.col("sets_b")
+    return pairs.withColumn("lift", F.col("together") / by_chance)
 
 
 def activity_pair_lift(spark: SparkSession, extract_dir: str, min_together: int = 3) -> DataFrame:
@@ -88,13 +88,17 @@ def activity_bundles(establishments: DataFrame, min_baskets: int, min_support: f
     """The sets of three or four activities that reach both an absolute and a relative frequency."""
     baskets, basket_count = distinct_baskets(establishments, all_activities())
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
-    bundles = frequent_sets(baskets, threshold, max_size=4).where(F.col("set_size") >= 3)
-    return bundles.select(
-        F.array_join("itemset", ",").alias("activities"),
-        "set_size",
-        "baskets",
-        (F.col("baskets") / basket_count).alias("support"),
-    )
+    sets = frequent_sets(baskets, threshold, max_size=4)
+
+    def bundles(size: int) -> DataFrame:
+        return sets[size].select(
+            F.concat_ws(",", *sets[size].columns[:size]).alias("activities"),
+            F.lit(size).alias("set_size"),
+            "baskets",
+            (F.col("baskets") / basket_count).alias("support"),
+        )
+
+    return bundles(3).union(bundles(4))
 
 
 def frequent_activity_sets(

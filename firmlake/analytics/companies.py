@@ -52,7 +52,11 @@ def establishment_reach(establishments: DataFrame) -> DataFrame:
     distinct = (
         establishments.withColumn("state", state_bit())
         .groupingSets(facets, "cnpj", "cnpj_ordem", "cod_municipio", "cod_cnaes")
-        .agg(F.bool_or(is_active()).alias("active"), F.bit_or("state").alias("states"), F.min("dt_inicio").alias("opened"))
+        .agg(
+            F.bool_or(is_active()).alias("active"),
+            F.bit_or("state").alias("states"),
+            F.min("dt_inicio").alias("opened"),
+        )
     )
     per_activity = distinct.groupBy("cnpj", "cod_cnaes").agg(
         F.count("cnpj_ordem").alias("sites"),
@@ -75,8 +79,8 @@ def establishment_reach(establishments: DataFrame) -> DataFrame:
 def summarise_companies(companies: DataFrame, establishments: DataFrame, partners: DataFrame) -> DataFrame:
     """One row per company with the reach of its establishments and its number of distinct partners."""
     partner_counts = count_by(partners.select("cnpj", "nome_socio", "cnpj_cpf_socio").distinct(), ["cnpj"], "partners")
-    named = companies.select("cnpj", "razao_social")
-    return named.join(establishment_reach(establishments), "cnpj", "left").join(partner_counts, "cnpj", "left").fillna(0)
+    with_reach = companies.select("cnpj", "razao_social").join(establishment_reach(establishments), "cnpj", "left")
+    return with_reach.join(partner_counts, "cnpj", "left").fillna(0)
 
 
 def company_footprint(spark: SparkSession, extract_dir: str) -> DataFrame:

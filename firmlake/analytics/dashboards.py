@@ -35,7 +35,8 @@ def enrich(establishments: DataFrame, companies: DataFrame, names: Mapping[Datas
     wide = lookup(establishments, companies, ["cnpj"], "left")
     for spec, as_name in NAME_COLUMNS.items():
         wide = attach_names(wide, names[spec], spec.key, as_name, how="left")
-    return wide.select(*ESTABLISHMENT_KEY, "uf", "st_cadastral", "razao_social", "porte_empresa", *NAME_COLUMNS.values())
+    of_company = ("razao_social", "porte_empresa")
+    return wide.select(*ESTABLISHMENT_KEY, "uf", "st_cadastral", *of_company, *NAME_COLUMNS.values())
 
 
 def establishments_enriched(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:

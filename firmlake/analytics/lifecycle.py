@@ -26,7 +26,8 @@ def _life_events(establishments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _count_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return events.groupBy(*keys).agg(F.count_if("opens").alias("openings"), F.count_if(~F.col("opens")).alias("endings"))
+    opens = F.col("opens")
+    return events.groupBy(*keys).agg(F.count_if(opens).alias("openings"), F.count_if(~opens).alias("endings"))
 
 
 def monthly_stock(establishments: DataFrame) -> DataFrame:
@@ -61,7 +62,9 @@ def survival_curves(establishments: DataFrame, extract_year: int, horizon: int =
     survivors = [
         F.count_if(end.isNull() | (end > F.add_months(start, 12 * years))) for years in range(1, horizon + 1)
     ]
-    cohorts = lives.groupBy("division", "start_year").agg(F.count("*").alias("opened"), F.array(*survivors).alias("curve"))
+    cohorts = lives.groupBy("division", "start_year").agg(
+        F.count("*").alias("opened"), F.array(*survivors).alias("curve")
+    )
     points = cohorts.select("*", F.posexplode("curve").alias("place", "survivors")).select(
         "division",
         "start_year",
@@ -112,7 +115,7 @@ def count_rivals(establishments: DataFrame) -> DataFrame:
     """
     market_day, company_day = [*MARKET, "day"], [*MARKET, "cnpj", "day"]
     own_events = _count_events(_life_events(establishments, [*MARKET, "cnpj"]), company_day)
-    all_events = own_events.groupBy(*market_day).agg(F.sum("openings").alias("openings"), F.sum("endings").alias("endings"))
+    all_events = own_events.groupBy(*market_day).agg(*(F.sum(name).alias(name) for name in ("openings", "endings")))
 
     own = _standing_on_opening_days(own_events, [*MARKET, "cnpj"], "own")
     whole = _standing_on_opening_days(all_events, MARKET, "all")

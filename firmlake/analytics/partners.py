@@ -48,7 +48,8 @@ def partner_portfolios(spark: SparkSession, extract_dir: str, min_companies: int
 
 def foreign_holdings(partners: DataFrame, companies: DataFrame, country_names: DataFrame) -> DataFrame:
     """Per country: its distinct partners, their companies, and those companies' capital, each counted once."""
-    foreigners = partners.where(F.col("identificador_socio") == FOREIGN_PARTNER).select("cod_pais", "nome_socio", "cnpj")
+    is_foreign = F.col("identificador_socio") == FOREIGN_PARTNER
+    foreigners = partners.where(is_foreign).select("cod_pais", "nome_socio", "cnpj")
     held = lookup(foreigners, companies.select("cnpj", "capital_social"), ["cnpj"])
     facets = [["cod_pais", "nome_socio"], ["cod_pais", "cnpj", "capital_social"]]
     totals = (

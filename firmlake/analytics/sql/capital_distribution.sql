@@ -2,7 +2,8 @@ WITH funded AS (
     SELECT cod_natureza_juridica, porte_empresa, CASE WHEN capital_social > 0 THEN capital_social END AS capital
     FROM ${valid_companies}
 ), ranked AS (
-    SELECT *, row_number() OVER (peers ORDER BY capital DESC NULLS LAST) <= ceil(count(capital) OVER peers / 10) AS is_top
+    SELECT *,
+        row_number() OVER (peers ORDER BY capital DESC NULLS LAST) <= ceil(count(capital) OVER peers / 10) AS is_top
     FROM funded
     WINDOW peers AS (PARTITION BY cod_natureza_juridica, porte_empresa)
 )

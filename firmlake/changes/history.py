@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.changes.derived import DerivedPerKey
-from firmlake.changes.updates import STAMP, is_removal, monthly_batches, read_updates
+from firmlake.changes.updates import STAMP, UPDATE_HEADER, is_removal, monthly_batches, read_updates
 from firmlake.functions.dates import time_slot
 from firmlake.operators.relate import lookup
 from firmlake.operators.rows import keep_one_per_key
@@ -91,6 +91,7 @@ def _link_hours(candidates: DataFrame) -> DataFrame:
 def establishment_status_history(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:
     """Maintain the history from the update log month by month and return the stored versions."""
     history = StatusHistory(spark, Layout.at(spark, root))
-    for updates in monthly_batches(read_updates(Extract(spark, extract_dir))).values():
+    log = read_updates(Extract(spark, extract_dir)).select(*UPDATE_HEADER, *ESTABLISHMENT_KEY, *TRACKED)
+    for updates in monthly_batches(log).values():
         history.apply(updates)
     return history.rows()

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.changes.counts import MaintainedCounts
-from firmlake.changes.updates import is_removal, monthly_batches, read_updates, usable_updates
+from firmlake.changes.updates import UPDATE_HEADER, is_removal, monthly_batches, read_updates, usable_updates
 from firmlake.functions.establishments import status_label
 from firmlake.operators.columns import to_int_code
 from firmlake.plans.extract import Extract
 from firmlake.plans.gold import write_mart
 from firmlake.plans.marts import BY_STATUS
-from firmlake.register import ESTABLISHMENTS
+from firmlake.plans.recipes import CHECKED_COLUMNS
+from firmlake.register import ESTABLISHMENT_KEY, ESTABLISHMENTS
 from firmlake.sources.tables import STATE, Layout
 
 
@@ -50,6 +51,7 @@ def incremental_mart_refresh(spark: SparkSession, extract_dir: str, root: str |
     extract = Extract(spark, extract_dir)
     mart = StatusMart(extract, Layout.at(spark, root))
     stored = mart.start()
-    for updates in monthly_batches(read_updates(extract)).values():
+    log = read_updates(extract).select(*UPDATE_HEADER, *ESTABLISHMENT_KEY, *CHECKED_COLUMNS)
+    for updates in monthly_batches(log).values():
         stored = mart.apply(updates)
     return stored

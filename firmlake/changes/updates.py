@@ -16,15 +16,13 @@ from firmlake.sources.scratch import materialize
 from firmlake.sources.tables import read_table
 
 UPDATES = "establishment_updates"
-UPDATE_SCHEMA = StructType(
-    [
-        StructField("update_id", LongType()),
-        StructField("changed_at", TimestampNTZType()),
-        StructField("received_at", TimestampNTZType()),
-        StructField("change_kind", StringType()),
-        *ESTABLISHMENTS.schema,
-    ]
-)
+UPDATE_HEADER = {
+    "update_id": LongType(),
+    "changed_at": TimestampNTZType(),
+    "received_at": TimestampNTZType(),
+    "change_kind": StringType(),
+}
+UPDATE_SCHEMA = StructType([*(StructField(*field) for field in UPDATE_HEADER.items()), *ESTABLISHMENTS.schema])
 STAMP = ("changed_at", "update_id")
 
 # Values of change_kind.

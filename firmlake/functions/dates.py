@@ -7,10 +7,16 @@ from firmlake.functions.text import as_column, matches
 
 
 def compact_date(text: Column | str) -> Column:
-    """Read exactly eight digits that form a real ``yyyyMMdd`` day; anything else is null."""
+    """Read exactly eight digits that form a real ``yyyyMMdd`` day; anything else is null.
+
+    Nearly every job does this for every row, so it avoids the slow parts: Spark's date formatter, counting
+    characters instead of bytes, and the pattern, which only years with a leading zero need.
+    """
     text = as_column(text)
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(matches(text, "(?!0000)[0-9]{8}"), dashed.try_cast("date"))
+    all_digits = (text.try_cast("int") >= 10_000_000) | matches(text, "(?!0000)[0-9]{8}")
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    dashed = F.concat(raw.substr(1, 4), dash, raw.substr(5, 2), dash, raw.substr(7, 2))
+    return F.when((F.octet_length(text) == 8) & all_digits, dashed.cast("string").try_cast("date"))
 
 
 def is_compact_date_from(text: Column | str, first_year: int) -> Column:

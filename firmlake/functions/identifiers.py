@@ -22,7 +22,8 @@ def check_digits(company: Column | str, order: Column | str) -> Column:
 
 
 def _digits(text: Column | str, count: int) -> list[Column]:
-    return [F.ascii(as_column(text).substr(place, 1)) - ord("0") for place in range(1, count + 1)]
+    """The digits as doubles: with overflow checks on every term, the JVM finds the method too long to compile."""
+    return [F.ascii(as_column(text).substr(place, 1)).cast("double") - ord("0") for place in range(1, count + 1)]
 
 
 def _modulo_eleven(digits: Sequence[Column], weights: Sequence[int]) -> Column:
@@ -30,4 +31,4 @@ def _modulo_eleven(digits: Sequence[Column], weights: Sequence[int]) -> Column:
 
     Ten is minus one modulo eleven, which states the rule without naming the sum twice.
     """
-    return sum(digit * weight for digit, weight in zip(digits, weights, strict=True)) * 10 % 11 % 10
+    return sum(digit * weight for digit, weight in zip(digits, weights, strict=True)).cast("int") * 10 % 11 % 10

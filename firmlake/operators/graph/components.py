@@ -1,13 +1,19 @@
 """Connected and strongly connected components."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.relate import lookup
 from firmlake.sources.scratch import materialize, materialize_counted, materialize_measured
 
+# The edges that a task holds in memory at once, about 200 MB of arrays.
+EDGES_PER_PIECE = 2_000_000
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each ``(source, target)`` edge as it is and turned around."""
@@ -28,25 +34,60 @@ def name_by_smallest(labels: DataFrame) -> DataFrame:
     return lookup(labels, names, ["label"]).drop("label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
     """``(node, component, size)`` for the nodes of undirected two-column edges; a loop keeps a lone node.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the lowest-ranked
-    node around it, under a new random ranking each pass. The graph shrinks by a constant factor per pass,
-    so even a long chain takes only logarithmically many, and later passes cost next to nothing.
+    node that it is seen to be connected to, under a new random ranking each pass. The graph shrinks by a
+    constant factor per pass, so even a long chain takes only logarithmically many.
     """
     edges, merges = materialize(edges.toDF("source", "target")), []
-    while True:
-        lowest = F.min(F.least(_ranked("source", len(merges)), _ranked("target", len(merges))))["node"]
-        merges.append(materialize(both_directions(edges).groupBy("source").agg(lowest).toDF("node", "label")))
+    while not merges or not edges.isEmpty():
+        seen = _lowest_within_pieces(edges, len(merges), edges_per_piece)
+        lowest = F.min(_ranked("label", len(merges)))["node"]
+        merges.append(materialize(seen.groupBy("node").agg(lowest.alias("label"))))
         between = with_labels_of_ends(edges, merges[-1]).where("source_label != target_label")
-        edges, remaining = materialize_counted(
-            between.selectExpr(
-                "least(source_label, target_label) AS source", "greatest(source_label, target_label) AS target"
-            ).distinct()
-        )
-        if not remaining:
-            return name_by_smallest(compose_labels(merges))
+        ends = ("source_label", "target_label")
+        edges = materialize(between.select(F.least(*ends), F.greatest(*ends)).toDF("source", "target").distinct())
+    return name_by_smallest(compose_labels(merges))
+
+
+def _lowest_within_pieces(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
+    """``(node, label)``: within each piece of the edges, the lowest-ranked node that a node is connected to.
+
+    This is the map-side combine of a pass. Each task follows whole paths among the edges that it reads, a
+    piece at a time so that its memory is bounded, and sends on one row per node instead of two per edge.
+    """
+
+    # Defined here so that they are shipped to the executors whole, whether or not those have this package.
+    def label_piece(piece: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(piece["source"].chunks + piece["target"].chunks).dictionary_encode()
+        numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        ranks[numbers] = np.concatenate([piece["source_rank"], piece["target_rank"]])
+        by_rank = np.argsort(ranks)
+        arcs, root = np.argsort(by_rank)[numbers].reshape(2, -1), np.arange(len(ranks))
+        while arcs.size:
+            np.minimum.at(root, arcs.max(axis=0), arcs.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            arcs = root[arcs]
+            arcs = arcs[:, arcs[0] != arcs[1]]
+        nodes = ends.dictionary.take(by_rank)
+        return pa.record_batch({"node": nodes, "label": nodes.take(root)})
+
+    def label_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = []
+        for batch in batches:
+            piece.append(batch)
+            if sum(map(len, piece)) >= edges_per_piece:
+                yield label_piece(pa.Table.from_batches(piece))
+                piece = []
+        if piece:
+            yield label_piece(pa.Table.from_batches(piece))
+
+    ranked = edges.withColumns({f"{end}_rank": _ranked(end, seed)["rank"] for end in ("source", "target")})
+    node_type = edges.schema["source"].dataType.simpleString()
+    return ranked.mapInArrow(label_pieces, f"node {node_type}, label {node_type}")
 
 
 def compose_labels(merges: list[DataFrame]) -> DataFrame:

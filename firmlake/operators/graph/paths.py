@@ -74,14 +74,14 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     from nodes to their circles and on to those circles' nodes, so a circle's members are never paired.
     """
     memberships = materialize(memberships.toDF("circle", "node"))
-    frontier, size = materialize_counted(sources.toDF("node").selectExpr("node", "node AS source"))
+    frontier = materialize(sources.toDF("node").selectExpr("node", "node AS source"))
     levels = [frontier]
-    while size:
+    while not frontier.isEmpty():
         circles = lookup(memberships, frontier, ["node"]).groupBy("circle").agg(F.min("source").alias("source"))
         reached = lookup(memberships, circles, ["circle"]).groupBy("node").agg(F.min("source").alias("source"))
         # Hops are mutual, so a neighbour that is already known lies in one of the last two levels.
         known = reduce(DataFrame.union, levels[-2:])
-        frontier, size = materialize_counted(reached.join(known, "node", "left_anti"))
+        frontier = materialize(reached.join(known, "node", "left_anti"))
         levels.append(frontier)
     numbered = (level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
     return reduce(DataFrame.union, numbered)

@@ -1,11 +1,9 @@
 """Frequent sets of items, up to a given size.
 
 MLlib's FP-growth has no size limit, so one long basket with enough copies would make it list every subset
-of that basket. Here sets grow one item at a time, and only by items with which they were still frequent.
+of that basket. Here sets grow one item at a time, and only for as long as they stay frequent.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,34 +18,20 @@ def distinct_baskets(df: DataFrame, items: Column) -> tuple[DataFrame, int]:
     return stored, total or 0
 
 
-def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """``(itemset, baskets)`` for each sorted set of 1 to ``max_size`` items in at least ``min_baskets``.
+def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> dict[int, DataFrame]:
+    """For each size up to ``max_size``, the sets in at least ``min_baskets`` as ``item1 < item2 < ..., baskets``.
 
-    A working row is a frequent ``itemset`` within one basket, with that basket's later ``items`` that may
-    still extend it. The counts of each size are stored, while working rows are derived again from the
-    baskets, because they outnumber both.
+    A working row is one frequent set within one basket, with the basket's later ``items`` that may extend
+    it. Working rows outnumber both baskets and counts, so they are never stored but derived again for each size.
     """
-    working = baskets.select(F.slice("items", 1, 0).alias("itemset"), "items", "copies")
-    found = []
+    working, members, found = baskets, [], {}
     for size in range(1, max_size + 1):
-        extended = working.select("itemset", F.explode("items").alias("item"), "copies")
-        counts = extended.groupBy("itemset", "item").agg(F.sum("copies").alias("baskets"))
-        frequent = counts.where(F.col("baskets") >= min_baskets)
+        extended = working.select(*members, "items", "copies", F.posexplode("items").alias("place", f"item{size}"))
+        members = [*members, f"item{size}"]
+        counts = extended.groupBy(*members).agg(F.sum("copies").alias("baskets"))
+        found[size] = counts.where(F.col("baskets") >= min_baskets)
         if size < max_size:
-            frequent = materialize(frequent)
-            working = _grow(working, frequent)
-        itemset = F.array_append("itemset", F.col("item")).alias("itemset")
-        found.append(frequent.select(itemset, F.lit(size).alias("set_size"), "baskets"))
-    return reduce(DataFrame.union, found)
-
-
-def _grow(working: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Extend each working row by each of its frequent items. A set has no more of those than there are items."""
-    extensions = frequent.groupBy("itemset").agg(F.collect_list("item").alias("allowed"))
-    pruned = lookup(working, extensions, ["itemset"]).withColumn("items", F.array_intersect("items", "allowed"))
-    chosen = pruned.select("itemset", "items", "copies", F.posexplode("items").alias("place", "item"))
-    return chosen.where(F.col("place") + 1 < F.size("items")).select(
-        F.array_append("itemset", F.col("item")).alias("itemset"),
-        F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
-        "copies",
-    )
+            found[size] = materialize(found[size])
+            later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+            working = lookup(extended, found[size], members, "left_semi").withColumn("items", later_items)
+    return found

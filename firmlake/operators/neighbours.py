@@ -45,9 +45,8 @@ def nearest_by_cosine(vectors: DataFrame, k: int, block_size: int = 1024) -> Dat
             preference = np.where(keep, (closeness + 1) * len(others) - np.arange(len(others)), 0)
             keep &= preference >= np.partition(preference, -k, axis=1)[:, [-k]]
         row, column = np.nonzero(keep)
-        return pd.DataFrame(
-            {"item": items[row], "neighbour": others[column], "similarity": similarity[keep], "closeness": closeness[keep]}
-        )
+        pairs = pd.DataFrame({"item": items[row], "neighbour": others[column]})
+        return pairs.assign(similarity=similarity[keep], closeness=closeness[keep])
 
     entries = vectors.toDF("item", "feature", "weight").withColumn("weight", F.col("weight").cast("double"))
     item = Window.partitionBy("item")

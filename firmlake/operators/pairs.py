@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.relate import count_by, lookup
-from firmlake.sources.scratch import materialize_counted
+from firmlake.sources.scratch import materialize
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, chunk_rows: int = 500) -> DataFrame:
@@ -15,8 +15,8 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, chunk_rows: int =
     rows go to every chunk. No pair is lost. ``right`` is read twice, so it should be a stored table.
     """
     sizes = count_by(right, [key], "_rows").where(F.col("_rows") > chunk_rows)
-    crowded, crowded_keys = materialize_counted(sizes.select(key, F.ceil(F.col("_rows") / chunk_rows).alias("_chunks")))
-    if not crowded_keys:
+    crowded = materialize(sizes.select(key, F.ceil(F.col("_rows") / chunk_rows).alias("_chunks")))
+    if crowded.isEmpty():
         return lookup(left, right, [key])
 
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from firmlake.session import run_together
 from firmlake.sources.archive import read_archive, restore_delivery
 from firmlake.sources.delivery import find_files, read_files
 from firmlake.sources.files import FileEntry
-from firmlake.sources.tables import BRONZE, Layout, with_row_count, write_stage
+from firmlake.sources.tables import BRONZE, Layout, log_row_count, write_stage
 
 
 def land_dataset(
@@ -18,7 +18,8 @@ def land_dataset(
 ) -> DataFrame:
     """Replace one bronze table from its files, in one pass and without a shuffle; return the stored rows."""
     stored = write_stage(read_files(spark, delivery_dir, files, spec), layout, BRONZE, spec.name)
-    return with_row_count(stored, f"the delivery of {spec.name}")
+    log_row_count(stored, f"the delivery of {spec.name}")
+    return stored
 
 
 def land(

@@ -7,7 +7,6 @@ from firmlake.operators.columns import assign_names
 from firmlake.plans.recipes import conform_code_list, conform_companies, conform_establishments
 from firmlake.register import ACTIVE_CODE, COMPANIES, ESTABLISHMENTS, DatasetSpec
 from firmlake.sources.files import Files, join_path
-from firmlake.sources.receipts import fingerprint
 from firmlake.sources.tables import read_table
 
 
@@ -29,7 +28,7 @@ class Extract:
 
     def version(self, spec: DatasetSpec) -> str:
         """A short name for a dataset's present files, which changes when the dataset is landed anew."""
-        return fingerprint(Files(self.spark).list_files(self.path(spec.name)))[:16]
+        return Files(self.spark).version(self.path(spec.name))
 
     def landed(self, spec: DatasetSpec) -> DataFrame:
         """A dataset as landed, its columns named by position."""

@@ -24,7 +24,7 @@ from firmlake.plans.marts import (
 from firmlake.plans.silver import refine
 from firmlake.register import ESTABLISHMENTS, DatasetSpec
 from firmlake.session import run_together
-from firmlake.sources.tables import GOLD, SILVER, Layout, read_stage, with_row_count, write_single_file
+from firmlake.sources.tables import GOLD, SILVER, Layout, log_row_count, read_stage, write_single_file
 
 
 def silver_inputs(marts: Sequence[Mart]) -> list[DatasetSpec]:
@@ -39,14 +39,13 @@ def write_mart(rows: DataFrame, layout: Layout, mart: Mart) -> DataFrame:
 
 def publish(spark: SparkSession, layout: Layout, marts: Sequence[Mart] = MARTS) -> dict[Mart, DataFrame]:
     """Replace the given marts from the lake's silver tables and log how many rows each of those holds."""
-
-    def read_silver(spec: DatasetSpec) -> tuple[DatasetSpec, DataFrame]:
-        return spec, with_row_count(read_stage(spark, layout, SILVER, spec.name), f"silver/{spec.name}")
-
-    silver = dict(run_together(spark, [partial(read_silver, spec) for spec in silver_inputs(marts)]))
+    specs = silver_inputs(marts)
+    tables = run_together(spark, [partial(read_stage, spark, layout, SILVER, spec.name) for spec in specs])
+    silver = dict(zip(specs, tables, strict=True))
     built = build_marts(silver[ESTABLISHMENTS], silver, marts)
-    stored = run_together(spark, [partial(write_mart, built[mart], layout, mart) for mart in marts])
-    return dict(zip(marts, stored, strict=True))
+    writes = [partial(write_mart, built[mart], layout, mart) for mart in marts]
+    counts = [partial(log_row_count, silver[spec], f"silver/{spec.name}") for spec in specs]
+    return dict(zip(marts, run_together(spark, writes + counts)[: len(marts)], strict=True))
 
 
 def refine_and_publish(extract: Extract, layout: Layout, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:

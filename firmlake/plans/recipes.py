@@ -11,6 +11,7 @@ from firmlake.operators.relate import attach_names
 from firmlake.operators.rows import keep_matching, keep_one_per_key, require_values
 from firmlake.register import FIRST_PLAUSIBLE_YEAR, STATES
 
+CHECKED_COLUMNS = ("st_cadastral", "cod_cnaes", "cod_municipio", "uf", "dt_inicio", "dt_st_cadastral")
 DATE_COLUMNS = ("dt_st_cadastral", "dt_inicio", "dt_st_especial")
 LEGAL_NATURE_PATTERN = "[0-9]{4}"
 

@@ -27,7 +27,7 @@ from firmlake.register import (
     DatasetSpec,
 )
 from firmlake.session import run_together
-from firmlake.sources.tables import SILVER, Layout, count_stored_rows, with_row_count, write_stage
+from firmlake.sources.tables import SILVER, Layout, count_stored_rows, log_row_count, write_stage
 
 
 def _establishments_grouped_by_state(landed: DataFrame) -> DataFrame:
@@ -48,8 +48,10 @@ SILVER_TABLES = tuple(RECIPES)
 
 def refine_dataset(extract: Extract, layout: Layout, spec: DatasetSpec) -> DataFrame:
     """Replace one silver table from its landed table, log the rows read and return the stored rows."""
-    landed = with_row_count(extract.landed(spec), f"bronze/{spec.name}")
-    return write_stage(RECIPES[spec](landed), layout, SILVER, spec.name)
+    landed = extract.landed(spec)
+    write = partial(write_stage, RECIPES[spec](landed), layout, SILVER, spec.name)
+    stored, _ = run_together(extract.spark, [write, partial(log_row_count, landed, f"bronze/{spec.name}")])
+    return stored
 
 
 def refine(

@@ -51,7 +51,7 @@ def find_orphans(tables: Mapping[DatasetSpec, DataFrame]) -> DataFrame:
 
     def uses(spec: DatasetSpec) -> DataFrame:
         pointers = [
-            F.struct(F.lit(column).alias("column_name"), F.lit(target.name).alias("target"), F.col(column).alias("code"))
+            F.expr(f"struct('{column}' AS column_name, '{target.name}' AS target, {column} AS code)")
             for column, target in FOREIGN_KEYS[spec].items()
         ]
         return tables[spec].select(F.lit(spec.name).alias("dataset"), F.inline(F.array(*pointers)))
@@ -75,12 +75,11 @@ def orphan_codes(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def find_bad_numbers(landed: DataFrame) -> DataFrame:
     """The establishment numbers that fail their check. Only the failing rows are shuffled."""
-    given, expected = F.col("cnpj_verificador"), F.col("expected")
-    checked = landed.select(*ESTABLISHMENT_KEY, given, check_digits(*ESTABLISHMENT_KEY).alias("expected"))
-    malformed = expected.isNull() | fails(is_digits(given, 2))
-    reason = F.when(malformed, "bad_format").otherwise("wrong_digits")
-    failing = count_by(checked.where(fails(given == expected)), checked.columns, "row_count")
-    return failing.select(*checked.columns, reason.alias("reason"), "row_count")
+    given, expected = F.col("cnpj_verificador"), check_digits(*ESTABLISHMENT_KEY)
+    failing = count_by(landed.where(fails(given == expected)), [*ESTABLISHMENT_KEY, given], "row_count")
+    malformed = F.col("expected").isNull() | fails(is_digits(given, 2))
+    reason = F.when(malformed, "bad_format").otherwise("wrong_digits").alias("reason")
+    return failing.withColumn("expected", expected).select(*ESTABLISHMENT_KEY, given, "expected", reason, "row_count")
 
 
 def check_digit_failures(spark: SparkSession, extract_dir: str) -> DataFrame:

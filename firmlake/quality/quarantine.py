@@ -10,7 +10,7 @@ from firmlake.functions.text import matches
 from firmlake.operators.relate import lookup
 from firmlake.operators.rows import keep_one_per_key
 from firmlake.plans.extract import Extract
-from firmlake.plans.recipes import LEGAL_NATURE_PATTERN, establishment_rules, is_valid_establishment
+from firmlake.plans.recipes import CHECKED_COLUMNS, LEGAL_NATURE_PATTERN, establishment_rules, is_valid_establishment
 from firmlake.plans.silver import refine_dataset
 from firmlake.register import COMPANIES, ESTABLISHMENT_KEY, ESTABLISHMENTS
 from firmlake.session import run_together
@@ -34,8 +34,7 @@ def establishment_quarantine(spark: SparkSession, extract_dir: str, root: str |
             partial(refine_dataset, extract, layout, ESTABLISHMENTS),
         ],
     )
-    checked = ("st_cadastral", "cod_cnaes", "cod_municipio", "uf", "dt_inicio", "dt_st_cadastral")
-    return stored.select(*ESTABLISHMENT_KEY, *checked, "reasons")
+    return stored.select(*ESTABLISHMENT_KEY, *CHECKED_COLUMNS, "reasons")
 
 
 def dropped_company_rows(landed: DataFrame, origin: Column) -> DataFrame:

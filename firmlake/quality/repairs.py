@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.conditions import first_that_holds
 from firmlake.operators.columns import fold_accents, to_int_code
 from firmlake.operators.relate import attach_names, count_by
 from firmlake.operators.rows import require_values
@@ -25,14 +24,15 @@ def split_fused_fields(landed: DataFrame) -> DataFrame:
     split, and all later values move one column to the right.
     """
     *movable, last = landed.columns
-    place = first_that_holds({index: F.col(name).contains(FIELD_BOUNDARY) for index, name in enumerate(movable)})
-    shifted = landed.where(F.col(last).isNull()).select(F.array(*movable).alias("values"), place.alias("place"))
+    fused_somewhere = F.concat_ws(" ", *movable).contains(FIELD_BOUNDARY)
+    shifted = landed.where(F.col(last).isNull() & fused_somewhere).select(F.array(*movable).alias("values"))
 
     values, place = F.col("values"), F.col("place")
+    first_fused = F.array_position(F.transform(values, lambda value: value.contains(FIELD_BOUNDARY)), True) - 1
     halves = F.transform(F.split(values[place], FIELD_BOUNDARY, 2), lambda half: F.nullif(half, F.lit("")))
     repaired = F.concat(F.slice(values, 1, place), halves, F.slice(values, place + 2, len(movable)))
-    rows = shifted.where(place.isNotNull()).select(repaired.alias("values"))
-    return rows.select(*(values[index].alias(name) for index, name in enumerate(landed.columns)))
+    rows = shifted.withColumn("place", first_fused.cast("int")).select(repaired.alias("repaired"))
+    return rows.selectExpr(*(f"repaired[{index}] AS {name}" for index, name in enumerate(landed.columns)))
 
 
 def repair_shifted_rows(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -59,10 +59,11 @@ def count_by_municipality_number(establishments: DataFrame, municipalities: Data
     number = "municipality_number"
     listed = municipalities.select("cod_municipio", F.lit(True).alias("listed"))
     counts = count_by(establishments, ["uf", "cod_municipio"], "rows").join(listed, "cod_municipio", "left")
+    recovered = F.when(F.col("listed"), 0).otherwise(F.col("rows"))
     totals = (
         to_int_code(counts, "cod_municipio", number)
         .groupBy("uf", number)
-        .agg(F.sum("rows").alias("total"), F.sum(F.when(F.col("listed"), 0).otherwise(F.col("rows"))).alias("recovered"))
+        .agg(F.sum("rows").alias("total"), F.sum(recovered).alias("recovered"))
     )
     names = conform_code_list(to_int_code(municipalities, "cod_municipio"))
     return attach_names(totals, names, number, "municipio").select("uf", number, "municipio", "total", "recovered")

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, coalesce(razao_social IS NOT NULL AND regexp_full_match(cod_natureza_juridica, '[0-9]{4}'), false) AS usable
+    SELECT *,
+        coalesce(razao_social IS NOT NULL AND regexp_full_match(cod_natureza_juridica, '[0-9]{4}'), false) AS usable
     FROM ${ranked_company_rows}
 ), with_outcome AS (
     SELECT *, NOT bool_or(usable AND place = 1) OVER (PARTITION BY cnpj) AS company_lost FROM judged

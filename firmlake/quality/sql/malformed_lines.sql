@@ -1,6 +1,7 @@
 WITH decoded AS (
     SELECT line_id, file_name, ${decoded_line} AS line_text, string_split(line_text, '"') AS between_quotes,
-        CASE ${dataset_of_file} WHEN 'estabelecimentos' THEN 30 WHEN 'empresas' THEN 7 WHEN 'socios' THEN 11 END AS width
+        CASE ${dataset_of_file}
+            WHEN 'estabelecimentos' THEN 30 WHEN 'empresas' THEN 7 WHEN 'socios' THEN 11 END AS width
     FROM delivery_lines
     WHERE octet_length(raw_bytes) > 0
 ), counted AS (

@@ -1,6 +1,5 @@
 """Deliveries archived as tables of ``(line_id, file_name, raw_bytes)``, and restoring them as files."""
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import quote
@@ -15,31 +14,25 @@ RECORD_LINES = "delivery_lines"
 LIST_LINES = "delivery_list_lines"
 LINE_SCHEMA = "line_id bigint, file_name string, raw_bytes binary"
 
-BYTES_PER_TASK = 256 * 2**20
 
-
-def read_archive(
-    spark: SparkSession, folder: str, tables: Sequence[str] = (RECORD_LINES, LIST_LINES)
-) -> DataFrame:
+def read_archive(spark: SparkSession, folder: str, tables: Sequence[str] = (RECORD_LINES, LIST_LINES)) -> DataFrame:
     """The archived lines of the given tables in ``folder``."""
     paths = [escape_glob(join_path(folder, f"{table}.parquet")) for table in tables]
     return spark.read.schema(LINE_SCHEMA).parquet(*paths)
 
 
-def restore_delivery(lines: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> str:
+def restore_delivery(lines: DataFrame) -> str:
     """Lay archived lines out as the delivered files, bytes unchanged, in a new scratch folder; return it.
 
-    Every task writes about ``bytes_per_task``. A file that several tasks share comes out as numbered
-    pieces, ``00000.<name>``, ``00001.<name>`` and so on, which land exactly like the whole file.
+    A file that is too large for one task comes out as numbered pieces, ``00000.<name>``, ``00001.<name>``
+    and so on, which land exactly like the whole file.
     """
     spark = lines.sparkSession
     files, scratch = Files(spark), scratch_folder(spark)
     written, delivery = join_path(scratch, "written"), join_path(scratch, "delivery")
-
-    total_bytes = lines.agg(F.sum(F.length("raw_bytes") + 1)).first()[0] or 1
     (
         lines.withColumn("file", F.hex("file_name"))
-        .repartitionByRange(math.ceil(total_bytes / bytes_per_task), "file", "line_id")
+        .hint("rebalance", "file")
         .sortWithinPartitions("file", "line_id")
         .select("file", F.col("raw_bytes").cast("string"))
         .write.partitionBy("file")

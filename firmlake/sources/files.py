@@ -66,6 +66,19 @@ class Files:
         system, location = self._open(path)
         return system.getContentSummary(location).getLength()
 
+    def version(self, path: str) -> str:
+        """A name for what a table holds now: its bytes, its number of files and when it was committed.
+
+        The file system adds these up itself, so a table of a million files costs no more calls than one of ten.
+        """
+        system, location = self._open(path)
+        if not system.exists(location):
+            return "absent"
+        content = system.getContentSummary(location)
+        marker = self._path_class(location, "_SUCCESS") if system.getFileStatus(location).isDirectory() else location
+        committed = system.getFileStatus(marker).getModificationTime() if system.exists(marker) else 0
+        return f"{content.getLength()}-{content.getFileCount()}-{committed}"
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         system, location = self._open(path)

@@ -29,8 +29,7 @@ class Receipts:
 
     def table_fingerprint(self, layer: str, name: str) -> str:
         """The fingerprint of the files that a table consists of now."""
-        path = self._layout.path(layer, name)
-        return fingerprint(self._files.list_files(path) if self._files.exists(path) else [])
+        return self._files.version(self._layout.path(layer, name))
 
     def record(self, layer: str, name: str, inputs: Sequence[str]) -> None:
         """Note that the table, as it is now, was built from inputs with these fingerprints."""

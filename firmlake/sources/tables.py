@@ -83,8 +83,9 @@ def write_single_file(df: DataFrame, path: str, order: Sequence[Column | str]) -
 
 def refuse_to_overwrite_input(df: DataFrame, path: str) -> None:
     """Fail if ``df`` reads from ``path``: Spark would clear the folder first and then miss its input."""
-    target = _comparable(Files(df.sparkSession).uri(path))
-    if any(_comparable(file).startswith(target) for file in df.inputFiles()):
+    files = Files(df.sparkSession)
+    target = _comparable(files.uri(path))
+    if files.exists(path) and any(_comparable(file).startswith(target) for file in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}, which the same step reads")
 
 
@@ -93,23 +94,19 @@ def _comparable(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
 
 
-def with_row_count(stored: DataFrame, name: str) -> DataFrame:
-    """Log the number of rows of a stored table and pass the table on.
+def log_row_count(stored: DataFrame, name: str) -> None:
+    """Log the number of rows of a stored table.
 
     Parquet answers a bare count from its footers, without reading a column. An ``Observation`` would save
     even that, but it counts rows twice after an executor is lost, and in Spark 4.1 it leaves the session
     unable to apply MLlib classifiers.
     """
     log.info("%s has %d rows", name, stored.count())
-    return stored
 
 
 def count_stored_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``(table, row_count)`` for the Parquet table at each named path, from the file footers alone."""
-    scans = [
-        read_table(spark, path, StructType()).select(F.lit(table).alias("table"))
-        for table, path in paths.items()
-    ]
+    scans = [read_table(spark, path, StructType()).select(F.lit(name).alias("table")) for name, path in paths.items()]
     counted = count_by(reduce(DataFrame.union, scans), ["table"], "row_count")
     return fixed_rows(spark, "table", list(paths)).join(counted, "table", "left").fillna(0)
 

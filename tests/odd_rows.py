@@ -29,7 +29,10 @@ ESTABLISHMENT_VALUES = {
     "cnpj_verificador": (["36", "17", "06"], ["6", "AB", "36\n"]),
     "identificador_mtz_fil": (["1", "2", "2"], [None, "3", " 1"]),
     "nome": (NAMES, BAD_NAMES),
-    "st_cadastral": (["02", "02", "02", "08", "08", "04", "03", "01"], [None, "2", " 02", "AT", "05", "00", "02\n", "٠٢"]),
+    "st_cadastral": (
+        ["02", "02", "02", "08", "08", "04", "03", "01"],
+        [None, "2", " 02", "AT", "05", "00", "02\n", "٠٢"],
+    ),
     "dt_st_cadastral": (DAYS, BAD_DAYS),
     "cod_motivo": (["00", "01", "0001"], [None, "", "1"]),
     "cod_pais": ([None], ["0001", "", "999"]),

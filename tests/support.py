@@ -36,7 +36,12 @@ def establishment(cnpj: str = "00000001", **values) -> dict:
 
 def company(cnpj: str = "00000001", **values) -> dict:
     """A valid landed company, made up for the tests, with the given values changed."""
-    valid = {"cnpj": cnpj, "razao_social": f"FIRMA {cnpj}", "cod_natureza_juridica": "2062", "capital_social": "1000,00"}
+    valid = {
+        "cnpj": cnpj,
+        "razao_social": f"FIRMA {cnpj}",
+        "cod_natureza_juridica": "2062",
+        "capital_social": "1000,00",
+    }
     return dict.fromkeys(COMPANIES.columns) | valid | values
 
 
