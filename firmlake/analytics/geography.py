@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.functions.conditions import code_label, first_that_holds
-from firmlake.functions.establishments import division
+from firmlake.functions.conditions import code_label
+from firmlake.functions.establishments import division, region
 from firmlake.operators.distinct import count_with_subtotals
 from firmlake.operators.neighbours import nearest_by_cosine
 from firmlake.operators.ranking import with_position
 from firmlake.operators.relate import count_by, descending, lookup
 from firmlake.operators.rows import keep_one_per_key
 from firmlake.plans.extract import Extract
-from firmlake.register import BRANCH, HEAD_OFFICE, REGIONS
+from firmlake.register import BRANCH, HEAD_OFFICE
 from firmlake.sources.scratch import materialize
 
 # The level of a rollup over (region, uf, cod_municipio), by which of the three are omitted.
@@ -20,9 +20,8 @@ GEO_LEVELS = {0b000: "municipality", 0b001: "state", 0b011: "region", 0b111: "co
 
 def roll_up_places(establishments: DataFrame) -> DataFrame:
     """Establishments and distinct companies per municipality, state and region, and for the country."""
-    region = first_that_holds({name: F.col("uf").isin(*states) for name, states in REGIONS.items()})
     places = ["region", "uf", "cod_municipio"]
-    return count_with_subtotals(establishments.withColumn("region", region), places, "cnpj", cube=False).select(
+    return count_with_subtotals(establishments.withColumn("region", region()), places, "cnpj", cube=False).select(
         code_label("rolled_up", GEO_LEVELS).alias("geo_level"),
         *places,
         F.col("rows").alias("establishments"),

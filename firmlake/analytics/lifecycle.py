@@ -4,16 +4,19 @@ Every window here runs over counts per day or month, so the calendar bounds its
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmlake.functions.conditions import fails
 from firmlake.functions.dates import month_from_number, month_label, month_number
 from firmlake.functions.establishments import division, end_date, is_closed
 from firmlake.operators.ranking import histogram_median
 from firmlake.operators.relate import attach_names, count_by, lookup
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY, REASONS
+from firmlake.sources.scratch import materialize
 
 MARKET = ("cod_municipio", "cod_cnaes")
 
@@ -55,6 +58,38 @@ def monthly_stock_by_state(spark: SparkSession, extract_dir: str) -> DataFrame:
     return monthly_stock(Extract(spark, extract_dir).establishments())
 
 
+def shift_share(establishments: DataFrame, start: date, end: date) -> DataFrame:
+    """Split the change in each state's stock between two days into three effects that add up to it.
+
+    The ``national_effect`` is the change at the country's pace, the ``mix_effect`` what the state's divisions
+    add by growing faster or slower than that nationwide, and the ``local_effect`` what remains.
+    """
+
+    def stock_on(day: date) -> Column:
+        return F.count_if((F.col("dt_inicio") <= day) & fails(end_date() <= day))
+
+    stocks = establishments.groupBy("uf", division()).agg(stock_on(start).alias("before"), stock_on(end).alias("after"))
+    stocks, before, after = materialize(stocks), F.sum("before"), F.sum("after")
+    growth = F.coalesce(F.try_divide(after - before, before), F.lit(0.0))
+    paces = stocks.groupBy("division").agg(growth.alias("pace")).withColumn("national", stocks.agg(growth).scalar())
+    at_national_pace, at_division_pace = (F.sum(F.col("before") * F.col(pace)) for pace in ("national", "pace"))
+    states = lookup(stocks, paces, ["division"]).groupBy("uf")
+    return states.agg(
+        before.alias("stock_before"),
+        after.alias("stock_after"),
+        at_national_pace.alias("national_effect"),
+        (at_division_pace - at_national_pace).alias("mix_effect"),
+        (after - before - at_division_pace).alias("local_effect"),
+    )
+
+
+def state_growth_shift_share(
+    spark: SparkSession, extract_dir: str, start: date = date(2018, 12, 31), end: date = date(2023, 12, 31)
+) -> DataFrame:
+    """Show whether a state grew with the country, through its mix of activities, or on its own account."""
+    return shift_share(Extract(spark, extract_dir).establishments(), start, end)
+
+
 def survival_curves(establishments: DataFrame, extract_year: int, horizon: int = 10) -> DataFrame:
     """Per division and opening year, the share that outlived each anniversary up to ``extract_year``."""
     start, end = F.col("dt_inicio"), F.col("end")

@@ -1,14 +1,6 @@
 SELECT CASE grouping(region, uf, cod_municipio)
         WHEN 0 THEN 'municipality' WHEN 1 THEN 'state' WHEN 3 THEN 'region' ELSE 'country' END AS geo_level,
     region, uf, cod_municipio, count(*) AS establishments, count(DISTINCT cnpj) AS companies
-FROM (
-    SELECT *,
-        CASE WHEN uf IN ('AC', 'AP', 'AM', 'PA', 'RO', 'RR', 'TO') THEN 'Norte'
-            WHEN uf IN ('AL', 'BA', 'CE', 'MA', 'PB', 'PE', 'PI', 'RN', 'SE') THEN 'Nordeste'
-            WHEN uf IN ('DF', 'GO', 'MT', 'MS') THEN 'Centro-Oeste'
-            WHEN uf IN ('ES', 'MG', 'RJ', 'SP') THEN 'Sudeste'
-            WHEN uf IN ('PR', 'RS', 'SC') THEN 'Sul' END AS region
-    FROM ${active_establishments}
-)
+FROM (SELECT *, ${region_of_state} AS region FROM ${active_establishments})
 GROUP BY ROLLUP (region, uf, cod_municipio)
 HAVING count(*) > 0

@@ -39,8 +39,19 @@ class MaintainedCounts:
             self._journal.append(self._entries(establishments, no_stamp, F.lit(1)))
         return self._catch_up()
 
-    def apply(self, updates: DataFrame, counts: Column) -> DataFrame:
-        """Apply usable updates that carry the group columns; ``counts`` says which of them count at all."""
+    def apply(self, updates: DataFrame, counts: Column, batch: int | None = None) -> DataFrame:
+        """Apply usable updates that carry the group columns; ``counts`` says which of them count at all.
+
+        A stream passes its ``batch`` number, from 0. A retry then finds its journal entry and gets the same
+        ``moved`` as the first attempt, instead of finding nothing left to move.
+        """
+        last_entry = self._journal.last_batch()
+        entry = last_entry + 1 if batch is None else batch + 1
+        if entry > last_entry:
+            self._journal.write(self._moves(updates, counts), entry)
+        return self._catch_up()
+
+    def _moves(self, updates: DataFrame, counts: Column) -> DataFrame:
         weighed = updates.select(*ESTABLISHMENT_KEY, *STAMP, *self._groups, counts.alias("counts"))
         offered = self._entries(newest_per_establishment(weighed), F.struct(*STAMP), F.col("counts"))
         cancelled = (
@@ -51,8 +62,7 @@ class MaintainedCounts:
         both = cancelled.withColumn("known", F.lit(True)).unionByName(offered.withColumn("known", F.lit(False)))
         stale = F.max(F.struct("stamp", "known")).over(Window.partitionBy(*ESTABLISHMENT_KEY))["known"]
         moves = both.withColumn("stale", stale).where("NOT stale AND (weight != 0 OR NOT known)")
-        self._journal.append(moves.drop("known", "stale"))
-        return self._catch_up()
+        return moves.drop("known", "stale")
 
     def _entries(self, rows: DataFrame, stamp: Column, weight: Column) -> DataFrame:
         return rows.select(*ESTABLISHMENT_KEY, *self._groups, stamp.alias("stamp"), weight.cast("long").alias("weight"))

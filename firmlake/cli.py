@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,7 @@ FOLDER_HELP = {
     "old": "folder with the earlier landed extract",
     "new": "folder with the later landed extract",
 }
+VALUE_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def land(args: argparse.Namespace) -> None:
@@ -54,9 +56,12 @@ def run(args: argparse.Namespace) -> None:
 
 def job(args: argparse.Namespace) -> None:
     """Run one of the jobs that the command "jobs" lists."""
-    chosen, options = JOBS[args.name], {"root": args.root} if args.root else {}
-    if options and "root" not in inspect.signature(chosen).parameters:
-        raise SystemExit(f"{args.name} stores no tables in a lake; use --output to keep its result")
+    chosen = JOBS[args.name]
+    options = _parameters(chosen, args.set)
+    if args.root:
+        if "root" not in inspect.signature(chosen).parameters:
+            raise SystemExit(f"{args.name} stores no tables in a lake; use --output to keep its result")
+        options["root"] = args.root
     _show_or_store(chosen(build_session(), args.input, **options), args.output)
 
 
@@ -108,6 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(jobs)
     one_job = command(job, "input", names=list(JOBS))
     one_job.add_argument("--root", help="lake to store the job's tables in; without it they are not kept")
+    one_job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a job's parameter")
     for reporting in (one_job, command(compare, "old", "new")):
         reporting.add_argument("--output", help="Parquet table to replace by the result, instead of showing its start")
 
@@ -129,6 +135,16 @@ def _chosen(tables: Sequence, names: Sequence[str] | None) -> list:
     return [table for table in tables if not names or table.name in names]
 
 
+def _parameters(function: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` settings, each as the type of that parameter's default."""
+    kinds = {name: type(parameter.default) for name, parameter in inspect.signature(function).parameters.items()}
+    readers = {name: VALUE_READERS[kind] for name, kind in kinds.items() if kind in VALUE_READERS}
+    try:
+        return {name: readers[name](value) for name, value in (setting.split("=", 1) for setting in settings)}
+    except (KeyError, ValueError) as error:
+        raise SystemExit(f"cannot set {error}; the job's parameters are: {', '.join(readers) or 'none'}") from error
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmlake.functions.conditions import code_label
+from firmlake.functions.conditions import code_label, first_that_holds
 from firmlake.functions.text import normal_form, split_codes
-from firmlake.register import ACTIVE, CLOSED_LABEL, STATES, STATUS_LABELS
+from firmlake.register import ACTIVE, CLOSED_LABEL, REGIONS, STATES, STATUS_LABELS
 
 # What the register writes for a building without a house number.
 NO_HOUSE_NUMBER = ("", "S/N", "SN")
@@ -36,6 +36,11 @@ def division() -> Column:
     return F.substring("cod_cnaes", 1, 2).alias("division")
 
 
+def region() -> Column:
+    """The region of the upper-case ``uf``."""
+    return first_that_holds({name: F.col("uf").isin(*states) for name, states in REGIONS.items()})
+
+
 def all_activities() -> Column:
     """The main activity followed by the secondary ones, each once."""
     return F.array_union(F.array("cod_cnaes"), split_codes("cod_cnaes2"))

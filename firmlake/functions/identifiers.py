@@ -5,30 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmlake.functions.text import as_column, is_digits
+from firmlake.functions.text import is_digits
 
 # Modulo-11 weights of the first and the second check digit.
 FIRST_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 SECOND_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
 
-def check_digits(company: Column | str, order: Column | str) -> Column:
-    """The two check digits of an 8-digit company number and a 4-digit order; null if either is malformed."""
-    digits = _digits(company, 8) + _digits(order, 4)
-    first = _modulo_eleven(digits, FIRST_WEIGHTS)
-    second = _modulo_eleven([*digits, first], SECOND_WEIGHTS)
-    well_formed = is_digits(company, 8) & is_digits(order, 4)
-    return F.when(well_formed, F.concat(first.cast("string"), second.cast("string")))
+def establishment_number(company: Column | str, order: Column | str) -> Column:
+    """An 8-digit company number and a 4-digit order as one integer; null if either is malformed."""
+    return F.when(is_digits(company, 8) & is_digits(order, 4), F.concat(company, order).try_cast("long"))
 
 
-def _digits(text: Column | str, count: int) -> list[Column]:
-    """The digits as doubles: with overflow checks on every term, the JVM finds the method too long to compile."""
-    return [F.ascii(as_column(text).substr(place, 1)).cast("double") - ord("0") for place in range(1, count + 1)]
+def check_digits(number: str) -> Column:
+    """The two check digits, as text, of the column that holds an ``establishment_number``."""
+    digits = [f"{number} div {10**place} % 10" for place in reversed(range(len(FIRST_WEIGHTS)))]
+    first = _modulo_eleven(digits, FIRST_WEIGHTS)
+    second = _modulo_eleven([*digits, first], SECOND_WEIGHTS)
+    return F.expr(f"concat({first}, {second})")
 
 
-def _modulo_eleven(digits: Sequence[Column], weights: Sequence[int]) -> Column:
+def _modulo_eleven(digits: Sequence[str], weights: Sequence[int]) -> str:
     """Eleven minus the weighted sum's remainder, or 0 if that remainder is below 2.
 
     Ten is minus one modulo eleven, which states the rule without naming the sum twice.
     """
-    return sum(digit * weight for digit, weight in zip(digits, weights, strict=True)).cast("int") * 10 % 11 % 10
+    total = " + ".join(f"({digit}) * {weight}" for digit, weight in zip(digits, weights, strict=True))
+    return f"({total}) * 10 % 11 % 10"

@@ -37,6 +37,16 @@ def without_accents(text: Column | str) -> Column:
     return F.translate(text, ACCENTED + ACCENTED.upper(), PLAIN + PLAIN.upper())
 
 
+def is_garbled(text: Column | str) -> Column:
+    """Whether the text is UTF-8 that was read as ISO-8859-1, so that every accented letter became two."""
+    return matches(text, r"(?:[\x00-\x7F]*+[\xC2\xC3][\x80-\xBF])++[\x00-\x7F]*+")
+
+
+def ungarbled(text: Column | str) -> Column:
+    """Read a text that ``is_garbled`` as UTF-8 after all; any other text stays."""
+    return F.when(is_garbled(text), F.encode(text, "ISO-8859-1").cast("string")).otherwise(as_column(text))
+
+
 def normal_form(text: Column | str) -> Column:
     """Upper-case the text, drop its outer spaces and make each inner run of spaces one."""
     return F.regexp_replace(F.trim(F.upper(text)), " {2,}", " ")

@@ -5,12 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from firmlake.analytics import activities, addresses, companies, dashboards, estimates, geography, lifecycle, partners
-from firmlake.changes import history, mart_refresh, restatement, upsert
+from firmlake.changes import history, mart_refresh, movements, restatement, upsert
 from firmlake.matching import company_names, people
 from firmlake.models import activity_from_name, capital, early_closure, forecast, segments, shell_scores
-from firmlake.network import groups, ownership
-from firmlake.plans import bronze, exports, full_run, gold, silver, steps
-from firmlake.quality import deliveries, integrity, profiles, quarantine, reconciliation, repairs
+from firmlake.network import groups, ownership, succession
+from firmlake.plans import bronze, exports, full_run, gold, silver, star, steps
+from firmlake.quality import (
+    contradictions,
+    deliveries,
+    drift,
+    integrity,
+    profiles,
+    quarantine,
+    reconciliation,
+    repairs,
+    salvage,
+)
 from firmlake.streaming import arriving_files, clean_updates, daily_counts, live_counts, quick_closures, sessions
 from firmlake.streaming.job import StreamJob
 
@@ -39,6 +49,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         full_run.files_to_gold_full_run,
         exports.state_partitioned_write,
         exports.sorted_mart_export,
+        star.star_schema_export,
     ),
     "Single cleaning steps": (
         steps.companies_named_by_position,
@@ -61,17 +72,23 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Data quality": (
         deliveries.delivery_manifest,
         deliveries.malformed_line_quarantine,
+        drift.delivery_drift,
         profiles.inferred_type_audit,
         profiles.establishment_column_profile,
         quarantine.establishment_quarantine,
         quarantine.company_quarantine,
+        salvage.salvage_rejected_establishments,
         integrity.orphan_codes,
         integrity.check_digit_failures,
         integrity.head_office_audit,
         integrity.municipality_state_conflicts,
+        contradictions.code_list_conflicts,
+        contradictions.conflicting_establishment_rows,
+        contradictions.date_consistency_audit,
         reconciliation.mart_reconciliation,
         repairs.repair_shifted_rows,
         repairs.fold_accents_in_names,
+        repairs.repair_garbled_accents,
         repairs.count_by_municipality_numeric_codes,
     ),
     "Reports": (
@@ -88,6 +105,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         activities.activity_pair_lift,
         activities.frequent_activity_sets,
         lifecycle.monthly_stock_by_state,
+        lifecycle.state_growth_shift_share,
         lifecycle.cohort_survival,
         lifecycle.closure_reasons_by_year,
         lifecycle.competitors_at_opening,
@@ -107,6 +125,9 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         history.establishment_status_history,
         mart_refresh.incremental_mart_refresh,
         restatement.month_end_active_counts,
+        movements.status_transitions,
+        movements.relocations_by_municipality,
+        movements.update_arrival_delays,
     ),
     "Replays of stored input through a stream": (
         arriving_files.stream_files_to_gold,
@@ -123,6 +144,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         ownership.ultimate_owners,
         ownership.ownership_cycles,
         ownership.ownership_influence_rank,
+        succession.phoenix_companies,
     ),
     "Matching and models": (
         company_names.similar_company_names,

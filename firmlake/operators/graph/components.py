@@ -1,18 +1,14 @@
 """Connected and strongly connected components."""
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.graph.pieces import EDGES_PER_PIECE, lowest_seen, ranked
 from firmlake.operators.relate import lookup
-from firmlake.sources.scratch import materialize, materialize_counted, materialize_measured
-
-# The edges that a task holds in memory at once, about 200 MB of arrays.
-EDGES_PER_PIECE = 2_000_000
+from firmlake.session import run_together
+from firmlake.sources.scratch import materialize, materialize_counted
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -43,53 +39,13 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     """
     edges, merges = materialize(edges.toDF("source", "target")), []
     while not merges or not edges.isEmpty():
-        seen = _lowest_within_pieces(edges, len(merges), edges_per_piece)
-        lowest = F.min(_ranked("label", len(merges)))["node"]
-        merges.append(materialize(seen.groupBy("node").agg(lowest.alias("label"))))
+        merges.append(materialize(lowest_seen(edges, len(merges), edges_per_piece, directed=False)))
         between = with_labels_of_ends(edges, merges[-1]).where("source_label != target_label")
         ends = ("source_label", "target_label")
         edges = materialize(between.select(F.least(*ends), F.greatest(*ends)).toDF("source", "target").distinct())
     return name_by_smallest(compose_labels(merges))
 
 
-def _lowest_within_pieces(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
-    """``(node, label)``: within each piece of the edges, the lowest-ranked node that a node is connected to.
-
-    This is the map-side combine of a pass. Each task follows whole paths among the edges that it reads, a
-    piece at a time so that its memory is bounded, and sends on one row per node instead of two per edge.
-    """
-
-    # Defined here so that they are shipped to the executors whole, whether or not those have this package.
-    def label_piece(piece: pa.Table) -> pa.RecordBatch:
-        ends = pa.concat_arrays(piece["source"].chunks + piece["target"].chunks).dictionary_encode()
-        numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
-        ranks[numbers] = np.concatenate([piece["source_rank"], piece["target_rank"]])
-        by_rank = np.argsort(ranks)
-        arcs, root = np.argsort(by_rank)[numbers].reshape(2, -1), np.arange(len(ranks))
-        while arcs.size:
-            np.minimum.at(root, arcs.max(axis=0), arcs.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            arcs = root[arcs]
-            arcs = arcs[:, arcs[0] != arcs[1]]
-        nodes = ends.dictionary.take(by_rank)
-        return pa.record_batch({"node": nodes, "label": nodes.take(root)})
-
-    def label_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = []
-        for batch in batches:
-            piece.append(batch)
-            if sum(map(len, piece)) >= edges_per_piece:
-                yield label_piece(pa.Table.from_batches(piece))
-                piece = []
-        if piece:
-            yield label_piece(pa.Table.from_batches(piece))
-
-    ranked = edges.withColumns({f"{end}_rank": _ranked(end, seed)["rank"] for end in ("source", "target")})
-    node_type = edges.schema["source"].dataType.simpleString()
-    return ranked.mapInArrow(label_pieces, f"node {node_type}, label {node_type}")
-
-
 def compose_labels(merges: list[DataFrame]) -> DataFrame:
     """Follow successive ``(node, label)`` merges to each first node's last label, smallest tables first."""
 
@@ -100,7 +56,7 @@ def compose_labels(merges: list[DataFrame]) -> DataFrame:
     return reduce(precede, reversed(merges))
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def strong_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
     """``(node, component, size)`` for the nodes that lie on a cycle of directed, loop-free edges.
 
     After trimming, each node learns the lowest-ranked node that reaches it and the lowest-ranked one that
@@ -110,7 +66,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _trim(edges.toDF("source", "target"))
     found = [edges.limit(0)]
     while remaining:
-        extremes = _lowest_around(edges, seed=len(found))
+        backwards = edges.selectExpr("target AS source", "source AS target")
+        searches = [partial(_lowest_upstream, arcs, len(found), edges_per_piece) for arcs in (edges, backwards)]
+        upstream, downstream = run_together(edges.sparkSession, searches)
+        extremes = upstream.toDF("node", "upstream").join(downstream.toDF("node", "downstream"), "node")
         found.append(extremes.where("upstream = downstream").select("node", "upstream"))
         undecided = extremes.where("upstream != downstream").select("node", F.struct("upstream", "downstream"))
         inner = with_labels_of_ends(edges, undecided).where("source_label = target_label")
@@ -118,42 +77,32 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return name_by_smallest(reduce(DataFrame.union, found)).where("size > 1")
 
 
-def _ranked(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
-
-
 def _trim(edges: DataFrame, worthwhile: float = 0.2) -> tuple[DataFrame, int]:
     """Drop edges that nothing leads to or follows, for as long as a pass drops a ``worthwhile`` share."""
     edges, remaining = materialize_counted(edges)
     while remaining:
-        entered = lookup(edges, edges.selectExpr("target AS source").distinct(), ["source"], "left_semi")
-        passed = lookup(entered, edges.selectExpr("source AS target").distinct(), ["target"], "left_semi")
-        before = remaining
-        edges, remaining = materialize_counted(passed)
+        ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+        sides = ends.groupBy("node").agg((F.min("leaves") != F.max("leaves")).alias("passable"))
+        inner, before = with_labels_of_ends(edges, sides.where("passable")), remaining
+        edges, remaining = materialize_counted(inner.select("source", "target"))
         if before - remaining < worthwhile * before:
             break
     return edges, remaining
 
 
-def _lowest_around(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the lowest-ranked node ``upstream`` and ``downstream`` of it, itself included.
+def _lowest_upstream(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
+    """``(node, label)``: the lowest-ranked node that reaches each node, itself included.
 
     A node hears from its neighbours and also from the node that is its present label, so that labels leap
     along chains instead of moving one edge per pass.
     """
-    neighbours = edges.selectExpr("stack(2, true, target, source, false, source, target) AS (up, node, via)")
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    labels = nodes.selectExpr("explode(array(true, false)) AS up", "node", "node AS label")
-    best = F.min(F.struct(_ranked("label", seed).alias("label"), "news"))
-    changed = True
-    while changed:
-        informants = neighbours.union(labels.select("up", "node", "label"))
-        heard = lookup(informants, labels.selectExpr("up", "node AS via", "label"), ["up", "via"])
-        held = labels.selectExpr("up", "node", "label", "false AS news")
-        offers = held.union(heard.selectExpr("up", "node", "label", "true"))
-        lowest = offers.groupBy("up", "node").agg(best["label"]["node"].alias("label"), best["news"].alias("news"))
-        labels, changed = materialize_measured(lowest, F.count_if("news"))
-    return labels.groupBy("node").agg(
-        F.max(F.when(F.col("up"), F.col("label"))).alias("upstream"),
-        F.max(F.when(~F.col("up"), F.col("label"))).alias("downstream"),
-    )
+    labels = materialize(lowest_seen(edges, seed, edges_per_piece, directed=True))
+    best = F.min(F.struct(ranked("label", seed).alias("label"), "news"))
+    while True:
+        informants = edges.union(labels.select("label", "node"))
+        heard = lookup(informants, labels.selectExpr("node AS source", "label"), ["source"])
+        offers = labels.selectExpr("node", "label", "false AS news").union(heard.selectExpr("target", "label", "true"))
+        lowest = offers.groupBy("node").agg(best["label"]["node"].alias("label"), best["news"].alias("news"))
+        labels = materialize(lowest)
+        if labels.where("news").isEmpty():
+            return labels.drop("news")

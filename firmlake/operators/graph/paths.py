@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.pairs import fan_out_join
 from firmlake.operators.relate import lookup
-from firmlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from firmlake.sources.batches import BatchTable
+from firmlake.sources.scratch import materialize, materialize_measured, scratch_folder
 
 
 def roots_above(edges: DataFrame) -> DataFrame:
@@ -57,13 +58,12 @@ def _jump_to_anchors(only_children: DataFrame) -> DataFrame:
 
 def _shortest_paths(roots: DataFrame, shortcuts: DataFrame) -> DataFrame:
     """Relax the weighted ``shortcuts`` from all roots at once until no path gets shorter."""
-    paths, improved = materialize_counted(roots.selectExpr("node", "node AS root", "0L AS depth", "true AS fresh"))
-    while improved:
-        frontier = paths.where("fresh").withColumnRenamed("node", "anchor")
+    paths = materialize(roots.selectExpr("node", "node AS root", "0L AS depth", "true AS fresh"))
+    while not (frontier := paths.where("fresh").withColumnRenamed("node", "anchor")).isEmpty():
         longer = lookup(shortcuts, frontier, ["anchor"]).selectExpr("node", "root", "depth + steps", "true")
         both = paths.withColumn("fresh", F.lit(False)).union(longer)
         shortest = both.groupBy("node", "root").agg(F.min(F.struct("depth", "fresh")).alias("best"))
-        paths, improved = materialize_measured(shortest.select("node", "root", "best.*"), F.count_if("fresh"))
+        paths = materialize(shortest.select("node", "root", "best.*"))
     return paths.drop("fresh")
 
 
@@ -71,17 +71,17 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for the distinct ``sources`` and all nodes that reach one; ties go to the smallest.
 
     ``memberships`` are ``(circle, node)`` rows, and all nodes of a circle are one hop apart. The search goes
-    from nodes to their circles and on to those circles' nodes, so a circle's members are never paired.
+    from nodes to their circles and on to those circles' nodes, so a circle's members are never paired. Both
+    half-steps are stored, so once they are small they are broadcast and the memberships stay unshuffled.
     """
-    memberships = materialize(memberships.toDF("circle", "node"))
-    frontier = materialize(sources.toDF("node").selectExpr("node", "node AS source"))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        circles = lookup(memberships, frontier, ["node"]).groupBy("circle").agg(F.min("source").alias("source"))
-        reached = lookup(memberships, circles, ["circle"]).groupBy("node").agg(F.min("source").alias("source"))
+    spark = memberships.sparkSession
+    memberships, by_hops = materialize(memberships.toDF("circle", "node")), BatchTable(spark, scratch_folder(spark))
+    smallest_source = F.min("source").alias("source")
+    levels = [by_hops.write(sources.toDF("node").selectExpr("node", "node AS source"), 0)]
+    while not levels[-1].isEmpty():
+        circles = materialize(lookup(memberships, levels[-1], ["node"]).groupBy("circle").agg(smallest_source))
+        reached = lookup(memberships, circles, ["circle"]).groupBy("node").agg(smallest_source)
         # Hops are mutual, so a neighbour that is already known lies in one of the last two levels.
         known = reduce(DataFrame.union, levels[-2:])
-        frontier = materialize(reached.join(known, "node", "left_anti"))
-        levels.append(frontier)
-    numbered = (level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+        levels.append(by_hops.write(reached.join(known, "node", "left_anti"), len(levels)))
+    return by_hops.read().selectExpr("node", "int(batch) AS hops", "source")

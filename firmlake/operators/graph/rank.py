@@ -1,13 +1,13 @@
 """PageRank."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.relate import count_by, lookup
-from firmlake.sources.scratch import materialize, materialize_measured
+from firmlake.sources.batches import BatchTable
+from firmlake.sources.scratch import materialize, scratch_folder
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -20,23 +20,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     Unlike the full score table, a wave covers only the nodes at the end of some path of length k, which in
     a mostly tree-like graph are soon very few.
     """
-    edges = edges.toDF("source", "target")
+    spark, edges = edges.sparkSession, edges.toDF("source", "target")
     flows = materialize(lookup(edges, count_by(edges, ["source"], "targets"), ["source"]))
-    wave = edges.selectExpr("explode(array(source, target)) AS node").distinct().withColumn("amount", F.lit(1.0))
-    waves, masses = [], []
-    while len(waves) <= iterations and all(masses):
-        stored, mass = materialize_measured(wave, F.sum("amount"))
-        waves.append(stored)
-        masses.append(mass or 0.0)
-        passed = lookup(flows, stored.toDF("source", "amount"), ["source"]).groupBy(F.col("target").alias("node"))
-        wave = passed.agg((F.sum(F.col("amount") / F.col("targets")) * damping).alias("amount"))
-
-    top_ups = _top_ups(masses, iterations)
-    parts = (
-        wave.select("node", (F.col("amount") * top_ups[iterations - steps]).alias("part"))
-        for steps, wave in enumerate(waves)
-    )
-    return reduce(DataFrame.union, parts).groupBy("node").agg(F.sum("part").alias("score"))
+    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
+    received = (F.sum(F.col("amount") / F.col("targets")) * damping).alias("amount")
+
+    waves = BatchTable(spark, scratch_folder(spark))
+    wave = waves.write(nodes.withColumn("amount", F.lit(1.0)), 0)
+    for steps in range(1, iterations + 1):
+        passed = lookup(flows, wave.toDF("source", "amount"), ["source"])
+        wave = waves.write(passed.groupBy(F.col("target").alias("node")).agg(received), steps)
+
+    all_waves = waves.read()
+    masses = dict(all_waves.groupBy("batch").sum("amount").take(iterations + 1))
+    top_ups = _top_ups([masses.get(steps, 0.0) for steps in range(iterations + 1)], iterations)
+    weight = F.lit(top_ups[::-1])[F.col("batch")]
+    return all_waves.groupBy("node").agg(F.sum(F.col("amount") * weight).alias("score"))
 
 
 def _top_ups(masses: Sequence[float], iterations: int) -> list[float]:

@@ -43,6 +43,14 @@ def count_by(df: DataFrame, keys: Sequence[Column | str], as_name: str) -> DataF
     return df.groupBy(*keys).agg(F.count("*").alias(as_name))
 
 
+def most_frequent(df: DataFrame, keys: Sequence[str], column: str, as_name: str, share_as: str) -> DataFrame:
+    """Each group's most frequent value of ``column``, ties going to the smallest, and its share of the rows."""
+    rows = F.col("_rows")
+    winner = F.min(F.struct(-rows, column))[column]
+    counts = count_by(df, [*keys, column], "_rows")
+    return counts.groupBy(*keys).agg(winner.alias(as_name), (F.max(rows) / F.sum(rows)).alias(share_as))
+
+
 def descending(column: str, ties: Sequence[str] = ()) -> list[Column]:
     """The order "greatest ``column`` first", made total by the ascending tie-breakers ``ties``."""
     return [F.desc(column), *(F.asc(tie) for tie in ties if tie != column)]

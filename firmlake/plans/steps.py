@@ -97,16 +97,22 @@ def statuses_as_labelled(spark: SparkSession, extract_dir: str) -> DataFrame:
     return columns.label_codes(numbered, "status", STATUS_LABELS, CLOSED_LABEL, "label")
 
 
+def _with_establishment_counts(activities: DataFrame, extract: Extract) -> DataFrame:
+    counts = relate.count_by(extract.landed(ESTABLISHMENTS), ["cod_cnaes"], "establishments")
+    return activities.join(counts, "cod_cnaes", "left").fillna(0, "establishments")
+
+
 def activity_names_as_published(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Every landed activity name beside the spelling that silver publishes."""
-    landed = Extract(spark, extract_dir).landed(ACTIVITIES)
-    both = landed.withColumn("published", F.col("descricao"))
-    return columns.map_characters(both, "published", *PUBLISHED_LETTER_MAP)
+    """Every landed activity name beside the spelling that silver publishes, and its number of establishments."""
+    extract = Extract(spark, extract_dir)
+    both = extract.landed(ACTIVITIES).withColumn("published", F.col("descricao"))
+    return _with_establishment_counts(columns.map_characters(both, "published", *PUBLISHED_LETTER_MAP), extract)
 
 
 def activity_names_folded(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """The activity list as silver would publish it with accents removed correctly."""
-    return conform_code_list(Extract(spark, extract_dir).landed(ACTIVITIES), fold=True)
+    """The activity list with accents removed correctly, and each activity's number of establishments."""
+    extract = Extract(spark, extract_dir)
+    return _with_establishment_counts(conform_code_list(extract.landed(ACTIVITIES), fold=True), extract)
 
 
 def establishments_with_municipality_name(spark: SparkSession, extract_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Audits of identifiers and of how the register's tables fit together."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.conditions import fails, first_that_holds
-from firmlake.functions.identifiers import check_digits
+from firmlake.functions.identifiers import check_digits, establishment_number
 from firmlake.functions.text import is_digits
-from firmlake.operators.relate import count_by, lookup
+from firmlake.operators.relate import count_by, lookup, most_frequent
 from firmlake.plans.extract import Extract
 from firmlake.register import (
     ACTIVITIES,
@@ -26,7 +26,6 @@ from firmlake.register import (
     REASONS,
     DatasetSpec,
 )
-from firmlake.session import run_together
 from firmlake.sources.scratch import materialize
 
 # For each table, the columns that point to the key of another one.
@@ -43,11 +42,8 @@ FOREIGN_KEYS = {
 }
 
 
-def find_orphans(tables: Mapping[DatasetSpec, DataFrame]) -> DataFrame:
-    """The values of ``FOREIGN_KEYS`` that their target lacks, with the number of rows that use each.
-
-    Each table is scanned once for all its foreign keys, and values are counted before the one anti-join.
-    """
+def foreign_key_uses(tables: Mapping[DatasetSpec, DataFrame]) -> DataFrame:
+    """``(dataset, column_name, target, code)`` for every filled foreign key, from one scan of each table."""
 
     def uses(spec: DatasetSpec) -> DataFrame:
         pointers = [
@@ -56,30 +52,37 @@ def find_orphans(tables: Mapping[DatasetSpec, DataFrame]) -> DataFrame:
         ]
         return tables[spec].select(F.lit(spec.name).alias("dataset"), F.inline(F.array(*pointers)))
 
+    return reduce(DataFrame.union, map(uses, FOREIGN_KEYS)).where(F.col("code").isNotNull())
+
+
+def find_orphans(tables: Mapping[DatasetSpec, DataFrame]) -> DataFrame:
+    """The values of ``FOREIGN_KEYS`` that their target lacks. They are counted before the one anti-join."""
+
     def keys(spec: DatasetSpec) -> DataFrame:
         return tables[spec].select(F.lit(spec.name).alias("target"), F.col(spec.key).alias("code"))
 
     targets = dict.fromkeys(target for columns in FOREIGN_KEYS.values() for target in columns.values())
     known = reduce(DataFrame.union, map(keys, targets)).distinct()
-    used = reduce(DataFrame.union, map(uses, FOREIGN_KEYS)).where(F.col("code").isNotNull())
+    used = foreign_key_uses(tables)
     orphans = count_by(used, used.columns, "row_count").join(known, ["target", "code"], "left_anti")
     return orphans.select("dataset", "column_name", "code", "row_count")
 
 
 def orphan_codes(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Find codes and company numbers that point to nothing, which inner joins would drop silently."""
-    extract = Extract(spark, extract_dir)
-    tables = run_together(spark, [partial(extract.landed, spec) for spec in CATALOGUE])
-    return find_orphans(dict(zip(CATALOGUE, tables, strict=True)))
+    return find_orphans(Extract(spark, extract_dir).landed_tables(CATALOGUE))
 
 
 def find_bad_numbers(landed: DataFrame) -> DataFrame:
     """The establishment numbers that fail their check. Only the failing rows are shuffled."""
-    given, expected = F.col("cnpj_verificador"), check_digits(*ESTABLISHMENT_KEY)
-    failing = count_by(landed.where(fails(given == expected)), [*ESTABLISHMENT_KEY, given], "row_count")
-    malformed = F.col("expected").isNull() | fails(is_digits(given, 2))
-    reason = F.when(malformed, "bad_format").otherwise("wrong_digits").alias("reason")
-    return failing.withColumn("expected", expected).select(*ESTABLISHMENT_KEY, given, "expected", reason, "row_count")
+    given, expected = F.col("cnpj_verificador"), F.col("expected")
+    # As a plain column the number would be inlined into the filter, and parsed again for every digit.
+    numbered = landed.withColumn("number", F.explode(F.array(establishment_number(*ESTABLISHMENT_KEY))))
+    failing = numbered.where(fails(given == check_digits("number")))
+    counted = count_by(failing, [*ESTABLISHMENT_KEY, given, "number"], "row_count")
+    reason = F.when(expected.isNull() | fails(is_digits(given, 2)), "bad_format").otherwise("wrong_digits")
+    explained = counted.withColumn("expected", check_digits("number"))
+    return explained.select(*ESTABLISHMENT_KEY, given, expected, reason.alias("reason"), "row_count")
 
 
 def check_digit_failures(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -117,13 +120,9 @@ def find_state_conflicts(establishments: DataFrame) -> DataFrame:
     The usual states are stored first. The join then knows how few they are and leaves the establishments
     where they lie.
     """
-    counts = count_by(establishments, ["cod_municipio", "uf"], "rows")
-    usual = counts.groupBy("cod_municipio").agg(
-        F.min(F.struct(-F.col("rows"), "uf"))["uf"].alias("usual_uf"),
-        (F.max("rows") / F.sum("rows")).alias("usual_share"),
-    )
+    usual = materialize(most_frequent(establishments, ["cod_municipio"], "uf", "usual_uf", "usual_share"))
     placed = establishments.select(*ESTABLISHMENT_KEY, "cod_municipio", "uf")
-    return lookup(placed, materialize(usual), ["cod_municipio"]).where(F.col("uf") != F.col("usual_uf"))
+    return lookup(placed, usual, ["cod_municipio"]).where(F.col("uf") != F.col("usual_uf"))
 
 
 def municipality_state_conflicts(spark: SparkSession, extract_dir: str) -> DataFrame:

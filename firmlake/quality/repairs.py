@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.text import is_garbled, ungarbled
 from firmlake.operators.columns import fold_accents, to_int_code
 from firmlake.operators.relate import attach_names, count_by
 from firmlake.operators.rows import require_values
 from firmlake.plans.extract import Extract
 from firmlake.plans.recipes import conform_code_list
-from firmlake.register import ACTIVITIES, COMPANIES, ESTABLISHMENTS, MUNICIPALITIES, DatasetSpec
+from firmlake.register import ACTIVITIES, COMPANIES, ESTABLISHMENTS, MUNICIPALITIES
 
 FIELD_BOUNDARY = '";"'
 
@@ -40,15 +41,22 @@ def repair_shifted_rows(spark: SparkSession, extract_dir: str) -> DataFrame:
     return split_fused_fields(Extract(spark, extract_dir).landed(ESTABLISHMENTS))
 
 
+def _all_names(extract: Extract) -> DataFrame:
+    """``(dataset, code, original)`` for every filled company name, trade name and activity name."""
+    tables = extract.landed_tables(list(NAME_COLUMNS))
+    names = (tables[spec].select(F.lit(spec.name), spec.key, column) for spec, column in NAME_COLUMNS.items())
+    return require_values(reduce(DataFrame.union, names).toDF("dataset", "code", "original"), ["original"])
+
+
 def fold_accents_in_names(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Give every distinct company name, trade name and activity name an accent-free form for searching."""
-    extract = Extract(spark, extract_dir)
+    return fold_accents(_all_names(Extract(spark, extract_dir)).distinct(), "original", "folded")
 
-    def names(spec: DatasetSpec) -> DataFrame:
-        rows = extract.landed(spec).select(F.lit(spec.name), spec.key, NAME_COLUMNS[spec])
-        return require_values(rows.toDF("dataset", "code", "original"), ["original"])
 
-    return fold_accents(reduce(DataFrame.union, map(names, NAME_COLUMNS)).distinct(), "original", "folded")
+def repair_garbled_accents(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """List the names that were filed in UTF-8 but read as ISO-8859-1, with the spelling that was meant."""
+    garbled = _all_names(Extract(spark, extract_dir)).where(is_garbled("original")).distinct()
+    return garbled.withColumn("repaired", ungarbled("original"))
 
 
 def count_by_municipality_number(establishments: DataFrame, municipalities: DataFrame) -> DataFrame:

@@ -113,6 +113,7 @@ REGIONS = {
     "Sul": ("PR", "RS", "SC"),
 }
 STATES = tuple(sorted(state for states in REGIONS.values() for state in states))
+ABROAD = "EX"
 
 # Registration statuses (st_cadastral) and their published labels; every other status counts as closed.
 STATUS_LABELS = {1: "Nula", 2: "Ativa", 3: "Suspensa", 4: "Inapta"}

@@ -7,6 +7,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.register import DatasetSpec
+from firmlake.sources.delivery import dataset_of, decode_line, parse_lines
 from firmlake.sources.files import Files, escape_glob, join_path
 from firmlake.sources.scratch import scratch_folder
 
@@ -21,6 +23,12 @@ def read_archive(spark: SparkSession, folder: str, tables: Sequence[str] = (RECO
     return spark.read.schema(LINE_SCHEMA).parquet(*paths)
 
 
+def archived_records(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """A dataset as it would land, parsed straight from the archived lines."""
+    own = lines.where(dataset_of("file_name", [spec]).isNotNull() & (F.length("raw_bytes") > 0))
+    return parse_lines(own, decode_line("raw_bytes"), spec)
+
+
 def restore_delivery(lines: DataFrame) -> str:
     """Lay archived lines out as the delivered files, bytes unchanged, in a new scratch folder; return it.
 

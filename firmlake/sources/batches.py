@@ -19,6 +19,8 @@ class BatchTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if Files(spark).exists(join_path(path, "_SUCCESS")):
+            raise ValueError(f"{path} holds a table that was written whole, whose rows batches would hide")
         self._spark = spark
         self._path = path
         self._schema: StructType | None = None

@@ -20,7 +20,10 @@ from firmlake.streaming.replay import replay_files
 
 
 class ArrivingFiles(StreamJob):
-    """Appends each batch of files to bronze and silver, and adds its counts to those of the batch before."""
+    """Appends each batch of files to bronze and silver, and adds its counts to those of the batch before.
+
+    It takes the place of the batch flow for these tables, so it needs a lake of its own.
+    """
 
     name = "arriving_files"
 

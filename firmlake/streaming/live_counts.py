@@ -34,8 +34,9 @@ class LiveMunicipalityCounts(StreamJob):
         return usable_updates(arrivals).withColumn("updated", F.lit(True)).writeStream.foreachBatch(self.process)
 
     def process(self, updates: DataFrame, batch: int) -> None:
-        """Adjust and publish the counts. A repeated batch has no newer stamps, so its number is not needed."""
-        self._publish(self._counts.apply(updates, counts=~is_removal() & (F.col("st_cadastral") == ACTIVE_CODE)))
+        """Adjust and publish the counts."""
+        leaves_it_active = ~is_removal() & (F.col("st_cadastral") == ACTIVE_CODE)
+        self._publish(self._counts.apply(updates, leaves_it_active, batch))
 
     def _publish(self, totals: DataFrame) -> None:
         counts = totals.groupBy("cod_municipio").agg(

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from firmlake.changes.updates import UPDATES
 from firmlake.register import CODE_LISTS, COMPANIES, ESTABLISHMENTS, PARTNERS
 from firmlake.sources.archive import LIST_LINES, RECORD_LINES
-from tests.support import company, establishment, owns, person
+from tests.support import company, delivered_line, establishment, owns, person
 
 NUMBERS = [f"{number:08d}" for number in range(1, 41)]
 ACTIVITY_CODES = ["0111301", "0111302", "0112100", "4711301", "4711302", "5611201"]
@@ -131,17 +131,13 @@ def _updates(draw: random.Random) -> list[dict]:
 
 
 def _record_lines(draw: random.Random) -> list[dict]:
-    def line(record: dict) -> bytes:
-        fields = ('"' + (value or "").replace('"', '""').replace("\n", " ") + '"' for value in record.values())
-        return ";".join(fields).encode("latin-1", "replace")
-
-    whole = [line(_establishment(draw)) for _ in range(80)]
+    whole = [delivered_line(_establishment(draw)) for _ in range(80)]
     damaged = [b"", b" ", b";", b'"', b'"1";"', b'"1";"RUA X\\";"2"', b"1;2;;3", b'"a;b', b"\xff\x85\xa0;#", b"#1;2"]
     files = {
         "A [1].ESTABELE": whole[:50] + damaged + [whole[0] + b';"surplus"', whole[1][:70], whole[2][:-1]],
         "ação=%41.ESTABELE": whole[50:],
         "_old.ESTABELE": whole[:3],
-        "B.EMPRECSV": [line(company(**_values(draw, COMPANY_VALUES))) for _ in range(20)] + damaged,
+        "B.EMPRECSV": [delivered_line(company(**_values(draw, COMPANY_VALUES))) for _ in range(20)] + damaged,
         "../up.ESTABELE": whole[:2],
         "ESTABELE": whole[:2],
         "empty.SOCIOCSV": [b""],

@@ -1,20 +1,26 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmlake.changes.updates import UPDATE_SCHEMA
 from firmlake.plain_sql import expand_sql
-from firmlake.register import COMPANIES, ESTABLISHMENTS, PARTNERS
+from firmlake.plans.extract import Extract
+from firmlake.plans.recipes import conform_companies, conform_establishments
+from firmlake.register import CATALOGUE, COMPANIES, ESTABLISHMENTS, PARTNERS, DatasetSpec
 
 
 def establishment(cnpj: str = "00000001", **values) -> dict:
@@ -78,6 +84,57 @@ def updates_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, UPDATE_SCHEMA, rows)
 
 
+def silver_establishments(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return conform_establishments(frame(spark, ESTABLISHMENTS.schema, rows), normalize_case=True)
+
+
+def silver_companies(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return conform_companies(frame(spark, COMPANIES.schema, rows))
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
+    """What an expression over the column ``text`` makes of each of the texts."""
+    return dict(frame(spark, "text string", [(text,) for text in texts]).select("text", expression).collect())
+
+
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Expect the block to be stopped, as by a crash, when it comes to write to a path that contains ``table``."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer: DataFrameWriter, path: str, **options) -> None:
+        if f"/{table}" in path:
+            raise InterruptedError("stopped by the test")
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def delivered_line(record: dict) -> bytes:
+    """A record as a line of a delivered file."""
+    fields = ('"' + (value or "").replace('"', '""').replace("\n", " ") + '"' for value in record.values())
+    return ";".join(fields).encode("latin-1", "replace")
+
+
+def write_delivered_file(path: Path, records: Iterable[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"".join(delivered_line(record) + b"\n" for record in records))
+
+
+def write_extract(spark: SparkSession, folder: Path, tables: Mapping[DatasetSpec, Sequence[dict]]) -> Extract:
+    """A landed extract with the given rows; the other datasets are empty."""
+    for spec in CATALOGUE:
+        write_rows(folder / f"{spec.name}.parquet", spec.schema, tables.get(spec, []))
+    return Extract(spark, str(folder))
+
+
 def write_rows(path: Path, schema: StructType, rows: Sequence[dict]) -> None:
     """Store literal rows as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -26,6 +26,7 @@ STATEMENTS = {
     "gold_publish_all_marts": "all_mart_rows",
     "files_to_gold_full_run": "delivered_count_by_municipality",
     "sorted_mart_export": "activity_ranking",
+    "star_schema_export": "joined_star",
     "companies_named_by_position": "landed_companies",
     "chosen_company_rows": "chosen_company_rows",
     "companies_with_a_name": "companies_with_a_name",
@@ -44,17 +45,23 @@ STATEMENTS = {
     "landed_states_by_frequency": "landed_states_by_frequency",
     "delivery_manifest": "delivery_manifest",
     "malformed_line_quarantine": "malformed_lines",
+    "delivery_drift": "delivery_drift",
     "inferred_type_audit": "inferred_types",
     "establishment_column_profile": "establishment_column_profile",
     "establishment_quarantine": "rejected_establishments",
     "company_quarantine": "dropped_company_rows",
+    "salvage_rejected_establishments": "salvaged_establishments",
     "orphan_codes": "orphan_codes",
     "check_digit_failures": "check_digit_failures",
     "head_office_audit": "head_office_findings",
     "municipality_state_conflicts": "municipality_state_conflicts",
+    "code_list_conflicts": "ambiguous_codes",
+    "conflicting_establishment_rows": "disagreeing_establishment_rows",
+    "date_consistency_audit": "impossible_dates",
     "mart_reconciliation": "mart_balance",
     "repair_shifted_rows": "repaired_shifted_rows",
     "fold_accents_in_names": "folded_names",
+    "repair_garbled_accents": "garbled_names",
     "count_by_municipality_numeric_codes": "count_by_municipality_number",
     "establishments_enriched": "enriched_establishments",
     "dashboard_cube": "dashboard_cube",
@@ -69,6 +76,7 @@ STATEMENTS = {
     "activity_pair_lift": "activity_pair_lifts",
     "frequent_activity_sets": "activity_bundles",
     "monthly_stock_by_state": "monthly_stock",
+    "state_growth_shift_share": "shift_share",
     "cohort_survival": "survival_curves",
     "closure_reasons_by_year": "closure_reasons",
     "competitors_at_opening": "competitors_at_opening",
@@ -82,6 +90,9 @@ STATEMENTS = {
     "establishment_status_history": "status_versions",
     "incremental_mart_refresh": "refreshed_count_by_status",
     "month_end_active_counts": "month_end_active_counts",
+    "status_transitions": "status_transitions",
+    "relocations_by_municipality": "moves_by_municipality",
+    "update_arrival_delays": "arrival_delays",
     "stream_files_to_gold": "streamed_count_by_municipality",
     "stream_clean_updates": "update_outcomes",
     "stream_daily_status_counts": "daily_status_counts",
@@ -93,6 +104,7 @@ STATEMENTS = {
     "ultimate_owners": "ultimate_owners",
     "ownership_cycles": "ownership_rings",
     "ownership_influence_rank": "ownership_influence",
+    "phoenix_companies": "successor_companies",
 }
 
 
