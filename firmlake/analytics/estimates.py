@@ -11,6 +11,7 @@ from firmlake.operators.rows import require_values
 from firmlake.operators.sampling import sample_each_stratum
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY, ESTABLISHMENTS
+from firmlake.sources.scratch import materialize_measured
 from firmlake.sources.tables import GOLD, Layout, write_stage
 
 # 2**14 HyperLogLog buckets take at most 16 KiB and have a standard error of about 0.8%.
@@ -23,6 +24,9 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # A frequent-items sketch with m counters miscounts by at most this many times rows / m.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# The tasks' sketches are merged in this many groups, so that no one task has to read them all.
+MERGE_GROUPS = 512
+
 
 def sketch_companies(establishments: DataFrame) -> DataFrame:
     """Per state and division, the number of establishments and a mergeable sketch of their companies."""
@@ -69,16 +73,18 @@ def approx_capital_quantiles(spark: SparkSession, extract_dir: str) -> DataFrame
 def frequent_values(df: DataFrame, value: Column, min_share: float) -> DataFrame:
     """All non-null values in more than ``min_share`` of the rows, and none in fewer than half of that.
 
-    One pass fills a sketch whose error is an eighth of ``min_share``; values are reported from three
-    quarters of ``min_share`` on, and no more values than one over that share can get there.
+    One pass fills a sketch per group of tasks, and the groups' lists of leading values are added up. The
+    sketches may miscount by an eighth of ``min_share``, and a list may omit a value with another eighth, so
+    values are reported from three quarters of ``min_share`` on.
     """
-    cutoff = 0.75 * min_share
-    counters = math.ceil(8 * FREQUENT_ITEMS_ERROR / min_share)
+    listed = math.ceil(8 / min_share)
+    top = F.expr(f"approx_top_k(value, {listed}, {math.ceil(FREQUENT_ITEMS_ERROR * listed)})")
     values = df.select(value.alias("value")).where(F.col("value").isNotNull())
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(2 / min_share)), F.lit(counters))
-    summary = values.agg(top.alias("top"), F.count("*").alias("total_rows"))
-    estimates = summary.select(F.inline("top"), "total_rows").toDF("value", "estimated_rows", "total_rows")
-    return estimates.where(F.col("estimated_rows") > cutoff * F.col("total_rows"))
+    groups = values.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("tasks"))
+    lists, total_rows = materialize_measured(groups.agg(top.alias("top"), F.count("*").alias("rows")), F.sum("rows"))
+    estimates = lists.select(F.inline("top")).groupBy("item").sum("count").toDF("value", "estimated_rows")
+    with_total = estimates.withColumn("total_rows", F.lit(total_rows).cast("long"))
+    return with_total.where(F.col("estimated_rows") > 0.75 * min_share * F.col("total_rows"))
 
 
 def approx_frequent_emails(spark: SparkSession, extract_dir: str, min_share: float = 0.002) -> DataFrame:

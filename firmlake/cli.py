@@ -16,7 +16,7 @@ from firmlake.plans.full_run import refresh_marts, run_all
 from firmlake.plans.marts import MARTS
 from firmlake.register import CATALOGUE
 from firmlake.session import build_session
-from firmlake.sources.tables import BRONZE, Layout, write_table
+from firmlake.sources.tables import BRONZE, Layout
 from firmlake.streaming.job import FILES_PER_BATCH
 
 FOLDER_HELP = {
@@ -115,7 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     one_job.add_argument("--root", help="lake to store the job's tables in; without it they are not kept")
     one_job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a job's parameter")
     for reporting in (one_job, command(compare, "old", "new")):
-        reporting.add_argument("--output", help="Parquet table to replace by the result, instead of showing its start")
+        reporting.add_argument("--output", help="new folder to store the result in, instead of showing its start")
 
     following = command(stream, "inbox", "input", "root", names=list(STREAMS))
     following.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
@@ -151,6 +151,6 @@ def _summary(function: Callable) -> str:
 
 def _show_or_store(result: DataFrame, output: str | None) -> None:
     if output:
-        write_table(result, output)
+        result.write.parquet(output, mode="errorifexists")
     else:
         result.show(truncate=40)

@@ -60,18 +60,19 @@ def similar_names(names: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Dat
     """``(name_a, name_b, similarity)`` for pairs of the distinct names in column ``name`` that reach the threshold."""
     signed = names.select("name", F.size(trigrams("name")).alias("grams"), minhash_buckets("name").alias("buckets"))
     entries = materialize(signed).select(F.explode("buckets").alias("bucket"), "name", "grams")
-    shared = materialize(lookup(entries, count_by(entries, ["bucket"], "names").where("names > 1"), ["bucket"]))
+    shared_buckets = materialize(count_by(entries, ["bucket"], "names").where("names > 1"))
+    shared = materialize(lookup(entries, shared_buckets, ["bucket"]))
     crowded = F.col("names") > crowded_bucket
     blocks = materialize(shared.where(~crowded).drop("names").union(_split_by_rare_trigrams(shared.where(crowded))))
 
     left, right = (blocks.toDF("bucket", f"name_{side}", f"grams_{side}") for side in ("a", "b"))
     sizes_agree = F.least("grams_a", "grams_b") / F.greatest("grams_a", "grams_b") >= THRESHOLD
     pairs = fan_out_join(left, right, "bucket").where((F.col("name_a") < F.col("name_b")) & sizes_agree)
-    candidates = materialize(pairs.drop("bucket").distinct())
-
     common = F.size(F.array_intersect(trigrams("name_a"), trigrams("name_b")))
     similarity = (common / (F.col("grams_a") + F.col("grams_b") - common)).alias("similarity")
-    return candidates.select("name_a", "name_b", similarity).where(F.col("similarity") >= THRESHOLD)
+    # Stored first, or Spark would push the costly filter below the distinct and run it for every shared band.
+    checked = materialize(pairs.drop("bucket").distinct().select("name_a", "name_b", similarity))
+    return checked.where(F.col("similarity") >= THRESHOLD)
 
 
 def _split_by_rare_trigrams(entries: DataFrame) -> DataFrame:

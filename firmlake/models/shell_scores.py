@@ -41,7 +41,7 @@ def score_companies(companies: DataFrame, establishments: DataFrame, partners: D
         "razao_social",
         F.round(sum(F.col(name) * weight for name, weight in WEIGHTS.items()), 6).alias("score"),
         all_that_hold({name: F.col(name) >= 0.5 for name in WEIGHTS}).alias("reasons"),
-        *(F.round(name, 6).alias(name) for name in WEIGHTS),
+        *WEIGHTS,
     )
 
 
@@ -78,9 +78,10 @@ def _sharing_signals(establishments: DataFrame, partners: DataFrame) -> DataFram
         establishments.select("cnpj", F.inline(of_establishments))
         .union(person_partners(partners).select("cnpj", F.inline(of_partners)))
         .where(F.trim("value") != "")
+        .withColumn("value", F.xxhash64("value"))
         .distinct()
     )
-    shared = count_by(traits, ["signal", "value"], "companies").where("companies > 2")
+    shared = materialize(count_by(traits, ["signal", "value"], "companies").where("companies > 2"))
     strength = _ramp(F.log("companies"), math.log(2), math.log(50))
     per_company = lookup(traits, shared, ["signal", "value"]).groupBy("cnpj")
     signals = ("crowded_address", "shared_contact", "serial_partner")

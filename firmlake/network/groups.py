@@ -57,11 +57,7 @@ def find_communities(partners: DataFrame, resolution: float) -> DataFrame:
     owning = links_between_companies(partners).select(F.concat(company, "owner"), F.concat(company, "owned"))
     sharing = shared_partnerships(partners).select(F.concat(person, "person"), F.concat(company, "cnpj"))
     edges = materialize(owning.union(sharing).toDF("source", "target"))
-
-    # A node that leaves can cut its community in two, so the connected pieces are what counts.
-    labelled = with_labels_of_ends(both_directions(edges), louvain_communities(edges, resolution))
-    inner_edges = labelled.selectExpr("source", "if(source_label = target_label, target, source)")
-    members = connected_components(inner_edges).drop("size")
+    members = _connected_communities(edges, resolution)
 
     linked = _describe_communities(edges, members)
     everyone = linked.join(partners.select("cnpj").distinct(), "cnpj", "full")
@@ -69,6 +65,17 @@ def find_communities(partners: DataFrame, resolution: float) -> DataFrame:
     return everyone.withColumns(alone).fillna(1, ["group_size", "community_size"])
 
 
+def _connected_communities(edges: DataFrame, resolution: float) -> DataFrame:
+    """``(node, component)``. A node that leaves can cut its community in two, so the connected pieces count.
+
+    The many passes of the search shuffle 64-bit hashes instead of names; the pieces are found on the names.
+    """
+    hashed = edges.selectExpr("xxhash64(source) AS source", "xxhash64(target) AS target", "source AS a", "target AS b")
+    labelled = with_labels_of_ends(hashed, louvain_communities(hashed.select("source", "target"), resolution))
+    inner_edges_and_loops = labelled.selectExpr("stack(2, a, if(source_label = target_label, b, a), b, b)")
+    return connected_components(inner_edges_and_loops).drop("size")
+
+
 def _describe_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Sizes and cohesion for the linked companies. Groups are found on the small graph of communities."""
     companies = members.where(F.col("node").startswith(COMPANY_NODE))

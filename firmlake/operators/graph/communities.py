@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.graph.components import both_directions, compose_labels, with_labels_of_ends
 from firmlake.operators.relate import lookup
-from firmlake.sources.scratch import materialize, materialize_measured
+from firmlake.sources.scratch import materialize, materialize_counted
 
 
 def louvain_communities(edges: DataFrame, resolution: float = 1.0, levels: int = 4, sweeps: int = 4) -> DataFrame:
@@ -15,18 +15,16 @@ def louvain_communities(edges: DataFrame, resolution: float = 1.0, levels: int =
     community becomes one node of a smaller graph. A higher ``resolution`` gives smaller communities. The
     result depends only on the edges, not on their order.
     """
-    crossing = F.sum(F.when(F.col("source") != F.col("target"), F.col("weight")))
     weighted = both_directions(edges.toDF("source", "target")).withColumn("weight", F.lit(1).cast("long"))
-    arcs, total_weight = materialize_measured(weighted, crossing)
-    merges = []
-    while True:
-        merges.append(_move_nodes(arcs, resolution / (total_weight or 1), sweeps))
-        if len(merges) == levels:
-            break
+    arcs, total_weight = materialize_counted(weighted)
+    penalty = resolution / max(total_weight, 1)
+    merges = [_move_nodes(arcs, penalty, sweeps)]
+    while len(merges) < levels:
         between = with_labels_of_ends(arcs, merges[-1]).groupBy("source_label", "target_label").sum("weight")
-        arcs, left_to_gain = materialize_measured(between.toDF(*arcs.columns), crossing)
-        if not left_to_gain:
+        arcs = materialize(between.toDF(*arcs.columns))
+        if arcs.where("source != target").isEmpty():
             break
+        merges.append(_move_nodes(arcs, penalty, sweeps))
     return compose_labels(merges)
 
 
@@ -34,10 +32,11 @@ def _move_nodes(arcs: DataFrame, penalty: float, sweeps: int) -> DataFrame:
     """Let every node join the neighbouring community whose ties to it most exceed those expected by chance.
 
     Neighbours that moved at the same time could swap places for ever. So communities are ranked at random,
-    and a sweep allows only moves up that ranking, the next one only moves down.
+    and a sweep allows only moves up that ranking, the next one only moves down. Nodes without a
+    neighbour are finished and left out.
     """
-    degrees = arcs.groupBy("source").agg(F.sum("weight").alias("degree"))
-    nodes = materialize(degrees.selectExpr("source AS node", "degree", "source AS label"))
+    degrees = arcs.groupBy("source").agg(F.expr("sum(weight) AS degree"), F.expr("bool_or(source != target) AS linked"))
+    nodes = materialize(degrees.where("linked").selectExpr("source AS node", "degree", "source AS label"))
     links = arcs.where("source != target")
     for sweep in range(sweeps):
         to_neighbours = lookup(links, nodes.selectExpr("node AS target", "label AS option"), ["target"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.relate import count_by, lookup
+from firmlake.session import shuffle_partitions
 from firmlake.sources.scratch import materialize
 
 
@@ -19,12 +20,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, chunk_rows: int =
     if crowded.isEmpty():
         return lookup(left, right, [key])
 
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = F.coalesce("_chunks", F.lit(1))
     chunked = lookup(right, crowded, [key], "left").withColumn("_chunk", F.pmod(F.xxhash64(*right.columns), chunks))
     copied = (
         lookup(left, crowded, [key], "left")
-        .repartition(tasks, *left.columns)
+        .repartition(shuffle_partitions(left.sparkSession), *left.columns)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     )
     return lookup(copied.drop("_chunks"), chunked.drop("_chunks").hint("merge"), [key, "_chunk"]).drop("_chunk")

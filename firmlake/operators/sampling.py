@@ -16,20 +16,22 @@ def sample_each_stratum(
 
     Adds ``stratum_size`` and ``weight``. The rows with the lowest seeded hashes are drawn, so the sample
     does not depend on input order. No stratum is sorted: the hashes' leading bits put its rows in buckets,
-    the bucket sizes say how many rows each bucket gives, and only the buckets that give any are ranked.
+    the bucket sizes say how many rows each bucket gives, and only the one that gives a part is ranked.
     """
     ticket = F.xxhash64(F.lit(seed), *members.columns)
     tickets = materialize(members.distinct()).withColumns(
         {"_ticket": ticket, "_bucket": F.shiftright(ticket, 64 - bucket_bits)}
     )
     bucket, stratum = [*strata, "_bucket"], Window.partitionBy(*strata)
-    size = F.sum("rows").over(stratum)
-    drawn = F.ceil(size / one_in)
-    drawn_before = F.sum("rows").over(stratum.orderBy("_bucket")) - F.col("rows")
-    quotas = count_by(tickets, bucket, "rows").select(
-        *bucket, size.alias("stratum_size"), (size / drawn).alias("weight"), (drawn - drawn_before).alias("_quota")
+    rows, quota = F.col("_rows"), F.col("_quota")
+    size = F.sum(rows).over(stratum)
+    drawn, drawn_before = F.ceil(size / one_in), F.sum(rows).over(stratum.orderBy("_bucket")) - rows
+    quotas = count_by(tickets, bucket, "_rows").withColumns(
+        {"stratum_size": size, "weight": size / drawn, "_quota": drawn - drawn_before}
     )
-    candidates = lookup(tickets, materialize(quotas.where(F.col("_quota") > 0)), bucket)
-    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("_ticket", *members.columns))
-    sample = candidates.withColumn("_place", place).where(F.col("_place") <= F.col("_quota"))
+    candidates = lookup(tickets, materialize(quotas.where(quota > 0)), bucket)
+    # In a bucket that is drawn whole, every row is a window of its own.
+    rivals = Window.partitionBy(*bucket, F.when(quota >= rows, F.col("_ticket")))
+    place = F.row_number().over(rivals.orderBy("_ticket", *members.columns))
+    sample = candidates.withColumn("_place", place).where(F.col("_place") <= quota)
     return sample.select(*members.columns, "stratum_size", "weight")

@@ -1,34 +1,42 @@
 """Bronze: the delivered files as Parquet, one table per dataset, every value still text."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.register import CATALOGUE, DatasetSpec
-from firmlake.session import run_together
+from firmlake.session import run_for_each
 from firmlake.sources.archive import read_archive, restore_delivery
 from firmlake.sources.delivery import find_files, read_files
-from firmlake.sources.files import FileEntry
-from firmlake.sources.tables import BRONZE, Layout, log_row_count, write_stage
-
-
-def land_dataset(
-    spark: SparkSession, delivery_dir: str, files: Sequence[FileEntry], layout: Layout, spec: DatasetSpec
-) -> DataFrame:
-    """Replace one bronze table from its files, in one pass and without a shuffle; return the stored rows."""
-    stored = write_stage(read_files(spark, delivery_dir, files, spec), layout, BRONZE, spec.name)
-    log_row_count(stored, f"the delivery of {spec.name}")
-    return stored
+from firmlake.sources.receipts import Receipt, fingerprint
+from firmlake.sources.tables import BRONZE, Layout, log_row_count, read_stage, write_stage
 
 
 def land(
-    spark: SparkSession, delivery_dir: str, layout: Layout, specs: Sequence[DatasetSpec] = CATALOGUE
+    spark: SparkSession,
+    delivery_dir: str,
+    layout: Layout,
+    specs: Sequence[DatasetSpec] = CATALOGUE,
+    resume: bool = False,
 ) -> dict[DatasetSpec, DataFrame]:
-    """Replace the bronze tables from a delivery. If a dataset has no file, nothing is written at all."""
+    """Replace bronze tables from a delivery, each in one pass without a shuffle, and return them as stored.
+
+    If a dataset has no file, nothing is written at all. With ``resume``, tables that an earlier run finished
+    from the same files stay as they are.
+    """
     found = find_files(spark, delivery_dir, specs)
-    jobs = [partial(land_dataset, spark, delivery_dir, found[spec], layout, spec) for spec in specs]
-    return dict(zip(specs, run_together(spark, jobs), strict=True))
+
+    def land_dataset(spec: DatasetSpec) -> DataFrame:
+        receipt = Receipt(spark, layout, BRONZE, spec.name, [fingerprint(found[spec])])
+        if resume and receipt.holds():
+            return read_stage(spark, layout, BRONZE, spec.name)
+        stored = write_stage(read_files(spark, delivery_dir, found[spec], spec), layout, BRONZE, spec.name)
+        receipt.issue()
+        log_row_count(stored, f"the delivery of {spec.name}")
+        return stored
+
+    return run_for_each(spark, land_dataset, specs)
 
 
 def ingest_files_to_bronze(spark: SparkSession, archive_dir: str, root: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """A landed extract of the register, with the silver rules applied on reading."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.operators.columns import assign_names
 from firmlake.plans.recipes import conform_code_list, conform_companies, conform_establishments
 from firmlake.register import ACTIVE_CODE, COMPANIES, ESTABLISHMENTS, DatasetSpec
-from firmlake.session import run_together
+from firmlake.session import run_for_each
 from firmlake.sources.files import Files, join_path
 from firmlake.sources.tables import read_table
 
@@ -40,8 +39,7 @@ class Extract:
 
     def landed_tables(self, specs: Sequence[DatasetSpec]) -> dict[DatasetSpec, DataFrame]:
         """Several datasets as landed; their files are listed side by side."""
-        tables = run_together(self.spark, [partial(self.landed, spec) for spec in specs])
-        return dict(zip(specs, tables, strict=True))
+        return run_for_each(self.spark, self.landed, specs)
 
     def establishments(self) -> DataFrame:
         """The valid establishments, typed, with ``uf`` upper-cased."""

@@ -1,25 +1,18 @@
 """The whole batch flow behind one entry point: delivered files to bronze, silver and gold."""
 
-import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.plans.bronze import land_dataset
+from firmlake.plans.bronze import land
 from firmlake.plans.extract import Extract
 from firmlake.plans.gold import publish, silver_inputs
 from firmlake.plans.marts import BY_MUNICIPALITY, MARTS, Mart
-from firmlake.plans.silver import SILVER_TABLES, refine_dataset
-from firmlake.register import CATALOGUE, DatasetSpec
-from firmlake.session import run_together
+from firmlake.plans.silver import SILVER_TABLES, refine
+from firmlake.register import CATALOGUE
 from firmlake.sources.archive import read_archive, restore_delivery
-from firmlake.sources.delivery import find_files
-from firmlake.sources.receipts import Receipts, fingerprint
 from firmlake.sources.tables import BRONZE, GOLD, SILVER, Layout, read_stage
 
-log = logging.getLogger(__name__)
-
 ALL_TABLES = (
     *((BRONZE, spec.name) for spec in CATALOGUE),
     *((SILVER, spec.name) for spec in SILVER_TABLES),
@@ -27,78 +20,26 @@ ALL_TABLES = (
 )
 
 
-class FullRun:
-    """Takes one delivery through the layers, replacing each table whole.
+def run_all(spark: SparkSession, delivery_dir: str, root: str, resume: bool = False) -> None:
+    """Replace the nine bronze tables, seven silver tables and five marts under ``root`` from a delivery.
 
     The tables of a layer are written side by side, and a failure ends the run before the next layer starts.
     With ``resume``, tables that an earlier run finished from the same input are left as they are.
     """
-
-    def __init__(self, spark: SparkSession, delivery_dir: str, layout: Layout, resume: bool = False) -> None:
-        self._spark = spark
-        self._delivery_dir = delivery_dir
-        self._layout = layout
-        self._resume = resume
-        self._receipts = Receipts(spark, layout)
-
-    def land(self, specs: Sequence[DatasetSpec] = CATALOGUE) -> None:
-        """Bring bronze tables up to date with the delivered files."""
-        found = find_files(self._spark, self._delivery_dir, specs)
-
-        def land_one(spec: DatasetSpec) -> None:
-            build = partial(land_dataset, self._spark, self._delivery_dir, found[spec], self._layout, spec)
-            self._build_if_due(BRONZE, spec.name, [fingerprint(found[spec])], build)
-
-        run_together(self._spark, [partial(land_one, spec) for spec in specs])
-
-    def refine(self, specs: Sequence[DatasetSpec] = SILVER_TABLES) -> None:
-        """Bring silver tables up to date with bronze."""
-        bronze = Extract(self._spark, self._layout.path(BRONZE))
-
-        def refine_one(spec: DatasetSpec) -> None:
-            inputs = [self._receipts.table_fingerprint(BRONZE, spec.name)]
-            self._build_if_due(SILVER, spec.name, inputs, partial(refine_dataset, bronze, self._layout, spec))
-
-        run_together(self._spark, [partial(refine_one, spec) for spec in specs])
-
-    def publish(self, marts: Sequence[Mart] = MARTS) -> None:
-        """Bring marts up to date with silver. Those that are due share one scan."""
-        silver = {spec: self._receipts.table_fingerprint(SILVER, spec.name) for spec in silver_inputs(marts)}
-        inputs = {mart: [silver[spec] for spec in silver_inputs([mart])] for mart in marts}
-        due = [mart for mart in marts if self._is_due(GOLD, mart.name, inputs[mart])]
-        if due:
-            publish(self._spark, self._layout, due)
-        for mart in due:
-            self._receipts.record(GOLD, mart.name, inputs[mart])
-
-    def _is_due(self, layer: str, name: str, inputs: Sequence[str]) -> bool:
-        finished = self._resume and self._receipts.is_finished(layer, name, inputs)
-        if finished:
-            log.info("%s/%s: already finished", layer, name)
-        return not finished
-
-    def _build_if_due(self, layer: str, name: str, inputs: Sequence[str], build: Callable[[], object]) -> None:
-        if self._is_due(layer, name, inputs):
-            build()
-            self._receipts.record(layer, name, inputs)
-
-
-def run_all(spark: SparkSession, delivery_dir: str, root: str, resume: bool = False) -> None:
-    """Replace the nine bronze tables, seven silver tables and five marts under ``root`` from a delivery."""
-    run = FullRun(spark, delivery_dir, Layout(root), resume)
-    run.land()
-    run.refine()
-    run.publish()
+    layout = Layout(root)
+    land(spark, delivery_dir, layout, resume=resume)
+    refine(Extract(spark, layout.path(BRONZE)), layout, resume=resume)
+    publish(spark, layout, resume=resume)
 
 
 def refresh_marts(
     spark: SparkSession, delivery_dir: str, root: str, marts: Sequence[Mart], resume: bool = False
 ) -> None:
     """Replace only the given marts, and the bronze and silver tables behind them, from a new delivery."""
-    run = FullRun(spark, delivery_dir, Layout(root), resume)
-    run.land(silver_inputs(marts))
-    run.refine(silver_inputs(marts))
-    run.publish(marts)
+    layout, specs = Layout(root), silver_inputs(marts)
+    land(spark, delivery_dir, layout, specs, resume)
+    refine(Extract(spark, layout.path(BRONZE)), layout, specs, resume)
+    publish(spark, layout, marts, resume)
 
 
 def files_to_gold_full_run(spark: SparkSession, archive_dir: str, root: str | None = None) -> DataFrame:

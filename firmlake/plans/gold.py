@@ -1,7 +1,7 @@
 """Gold: the marts, each stored as one sorted file that a dashboard can import.
 
 A mart's size follows the number of codes, not of establishments, which is why one file will do. The job
-functions first publish the silver tables that their marts need, then read those and return the stored mart.
+functions first see to it that silver is current, then read it and return the stored mart.
 """
 
 from collections.abc import Sequence
@@ -17,14 +17,18 @@ from firmlake.plans.marts import (
     BY_OPENING_MONTH,
     BY_STATE,
     BY_STATUS,
+    FACT_COLUMNS,
     MARTS,
     Mart,
     build_marts,
 )
-from firmlake.plans.silver import refine
+from firmlake.plans.recipes import conform_establishments
+from firmlake.plans.silver import RECIPES, refine
 from firmlake.register import ESTABLISHMENTS, DatasetSpec
-from firmlake.session import run_together
-from firmlake.sources.tables import GOLD, SILVER, Layout, log_row_count, read_stage, write_single_file
+from firmlake.session import run_for_each, run_together
+from firmlake.sources.files import Files
+from firmlake.sources.receipts import Receipt
+from firmlake.sources.tables import GOLD, SILVER, Layout, log_row_count, read_stage, write_single_file, write_stage
 
 
 def silver_inputs(marts: Sequence[Mart]) -> list[DatasetSpec]:
@@ -37,25 +41,56 @@ def write_mart(rows: DataFrame, layout: Layout, mart: Mart) -> DataFrame:
     return write_single_file(rows, layout.path(GOLD, mart.name), mart.order)
 
 
-def publish(spark: SparkSession, layout: Layout, marts: Sequence[Mart] = MARTS) -> dict[Mart, DataFrame]:
-    """Replace the given marts from the lake's silver tables and log how many rows each of those holds."""
-    specs = silver_inputs(marts)
-    tables = run_together(spark, [partial(read_stage, spark, layout, SILVER, spec.name) for spec in specs])
-    silver = dict(zip(specs, tables, strict=True))
+def publish(
+    spark: SparkSession, layout: Layout, marts: Sequence[Mart] = MARTS, resume: bool = False
+) -> dict[Mart, DataFrame]:
+    """Replace the given marts from the lake's silver tables, and return them as stored.
+
+    With ``resume``, marts that an earlier run finished from the same silver tables stay as they are.
+    """
+    versions = {spec: Files(spark).version(layout.path(SILVER, spec.name)) for spec in silver_inputs(marts)}
+    receipts = {
+        mart: Receipt(spark, layout, GOLD, mart.name, [versions[spec] for spec in silver_inputs([mart])])
+        for mart in marts
+    }
+    kept = {mart: read_stage(spark, layout, GOLD, mart.name) for mart in marts if resume and receipts[mart].holds()}
+    due = [mart for mart in marts if mart not in kept]
+    written = _replace_marts(spark, layout, due) if due else {}
+    for mart in due:
+        receipts[mart].issue()
+    return kept | written
+
+
+def _replace_marts(spark: SparkSession, layout: Layout, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
+    """Build the marts from one scan, and log the sizes of the silver tables while the marts are written."""
+    silver = run_for_each(spark, lambda spec: read_stage(spark, layout, SILVER, spec.name), silver_inputs(marts))
     built = build_marts(silver[ESTABLISHMENTS], silver, marts)
-    writes = [partial(write_mart, built[mart], layout, mart) for mart in marts]
-    counts = [partial(log_row_count, silver[spec], f"silver/{spec.name}") for spec in specs]
-    return dict(zip(marts, run_together(spark, writes + counts)[: len(marts)], strict=True))
+    writes = partial(run_for_each, spark, lambda mart: write_mart(built[mart], layout, mart), marts)
+    counts = [partial(log_row_count, table, f"silver/{spec.name}") for spec, table in silver.items()]
+    return run_together(spark, [writes, *counts])[0]
+
+
+def lake_with_silver(extract: Extract, root: str | None, marts: Sequence[Mart]) -> Layout:
+    """The lake at ``root``, after refining those silver tables behind the marts that are missing or stale.
+
+    A trial lake has no readers but the marts, so of the establishments it gets only their ``FACT_COLUMNS``.
+    """
+    layout, specs = Layout.at(extract.spark, root), silver_inputs(marts)
 
+    def refine_for_marts(spec: DatasetSpec) -> None:
+        landed = extract.landed(spec)
+        rows = conform_establishments(landed).select(*FACT_COLUMNS) if spec == ESTABLISHMENTS else RECIPES[spec](landed)
+        write_stage(rows, layout, SILVER, spec.name)
 
-def refine_and_publish(extract: Extract, layout: Layout, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
-    """Take a landed extract through silver to the given marts."""
-    refine(extract, layout, silver_inputs(marts))
-    return publish(extract.spark, layout, marts)
+    if root is None:
+        run_for_each(extract.spark, refine_for_marts, specs)
+    else:
+        refine(extract, layout, specs, resume=True)
+    return layout
 
 
 def _one_mart(spark: SparkSession, extract_dir: str, root: str | None, mart: Mart) -> DataFrame:
-    return refine_and_publish(Extract(spark, extract_dir), Layout.at(spark, root), [mart])[mart]
+    return publish(spark, lake_with_silver(Extract(spark, extract_dir), root, [mart]), [mart])[mart]
 
 
 def gold_status_by_municipality(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:
@@ -88,7 +123,7 @@ def gold_publish_all_marts(spark: SparkSession, extract_dir: str, root: str | No
 
     Returns their stored rows in one shape: ``mart, code, cod_municipio, label, total``.
     """
-    stored = refine_and_publish(Extract(spark, extract_dir), Layout.at(spark, root), MARTS)
+    stored = publish(spark, lake_with_silver(Extract(spark, extract_dir), root, MARTS))
     nothing = F.lit(None).cast("string")
 
     def common_shape(mart: Mart) -> DataFrame:

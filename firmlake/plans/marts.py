@@ -16,6 +16,9 @@ from firmlake.operators.relate import attach_names, count_by, descending
 from firmlake.register import ACTIVITIES, CLOSED_LABEL, MUNICIPALITIES, STATUS_LABELS, DatasetSpec
 from firmlake.sources.scratch import materialize
 
+# All that the marts read of the silver establishments.
+FACT_COLUMNS = ("st_cadastral", "dt_inicio", "cod_cnaes", "uf", "cod_municipio")
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -90,7 +93,7 @@ def build_marts(
     establishments: DataFrame, code_lists: Mapping[DatasetSpec, DataFrame], marts: Sequence[Mart] = MARTS
 ) -> dict[Mart, DataFrame]:
     """Build the given marts from one scan of the silver establishments."""
-    facts = month_of(establishments, "dt_inicio", "ano_mes")
+    facts = month_of(establishments.select(*FACT_COLUMNS), "dt_inicio", "ano_mes")
     if len(marts) == 1:
         counts = {mart: count_by(facts, mart.keys, mart.total) for mart in marts}
     else:

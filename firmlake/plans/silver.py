@@ -26,8 +26,9 @@ from firmlake.register import (
     REASONS,
     DatasetSpec,
 )
-from firmlake.session import run_together
-from firmlake.sources.tables import SILVER, Layout, count_stored_rows, log_row_count, write_stage
+from firmlake.session import run_for_each, run_together
+from firmlake.sources.receipts import Receipt
+from firmlake.sources.tables import SILVER, Layout, count_stored_rows, log_row_count, read_stage, write_stage
 
 
 def _establishments_grouped_by_state(landed: DataFrame) -> DataFrame:
@@ -46,20 +47,27 @@ RECIPES: dict[DatasetSpec, Callable[[DataFrame], DataFrame]] = {
 SILVER_TABLES = tuple(RECIPES)
 
 
-def refine_dataset(extract: Extract, layout: Layout, spec: DatasetSpec) -> DataFrame:
-    """Replace one silver table from its landed table, log the rows read and return the stored rows."""
+def refine_dataset(extract: Extract, layout: Layout, spec: DatasetSpec, resume: bool = False) -> DataFrame:
+    """Replace one silver table from its landed table, log the rows read and return the stored rows.
+
+    With ``resume``, a table that an earlier run finished from the same landed table stays as it is.
+    """
+    spark = extract.spark
+    receipt = Receipt(spark, layout, SILVER, spec.name, [extract.version(spec)])
+    if resume and receipt.holds():
+        return read_stage(spark, layout, SILVER, spec.name)
     landed = extract.landed(spec)
     write = partial(write_stage, RECIPES[spec](landed), layout, SILVER, spec.name)
-    stored, _ = run_together(extract.spark, [write, partial(log_row_count, landed, f"bronze/{spec.name}")])
+    stored, _ = run_together(spark, [write, partial(log_row_count, landed, f"bronze/{spec.name}")])
+    receipt.issue()
     return stored
 
 
 def refine(
-    extract: Extract, layout: Layout, specs: Sequence[DatasetSpec] = SILVER_TABLES
+    extract: Extract, layout: Layout, specs: Sequence[DatasetSpec] = SILVER_TABLES, resume: bool = False
 ) -> dict[DatasetSpec, DataFrame]:
-    """Replace several silver tables side by side."""
-    stored = run_together(extract.spark, [partial(refine_dataset, extract, layout, spec) for spec in specs])
-    return dict(zip(specs, stored, strict=True))
+    """``refine_dataset`` for several tables side by side."""
+    return run_for_each(extract.spark, partial(refine_dataset, extract, layout, resume=resume), specs)
 
 
 def silver_establishments(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.conditions import fails
 from firmlake.operators.relate import lookup
 from firmlake.plans.extract import Extract
-from firmlake.plans.gold import refine_and_publish, silver_inputs
+from firmlake.plans.gold import lake_with_silver, publish, silver_inputs
 from firmlake.plans.marts import MARTS
 from firmlake.plans.recipes import is_valid_establishment
 from firmlake.register import ESTABLISHMENTS
@@ -62,6 +62,7 @@ def _unmatched_in_silver(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:
     """Publish the five marts from an extract and reconcile them with it."""
-    extract, layout = Extract(spark, extract_dir), Layout.at(spark, root)
-    refine_and_publish(extract, layout, MARTS)
+    extract = Extract(spark, extract_dir)
+    layout = lake_with_silver(extract, root, MARTS)
+    publish(spark, layout)
     return reconcile(extract, layout)

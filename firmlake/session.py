@@ -1,16 +1,19 @@
 """Starting and configuring a session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 9
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(app_name: str = "firmlake") -> SparkSession:
@@ -23,6 +26,11 @@ def build_session(app_name: str = "firmlake") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and put the caller's own back afterwards."""
@@ -52,3 +60,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
         finally:
             pool.shutdown(cancel_futures=True)
         return [future.result() for future in futures]
+
+
+def run_for_each(spark: SparkSession, job: Callable[[K], T], items: Sequence[K]) -> dict[K, T]:
+    """``run_together`` one job per item, and return each item's result."""
+    return dict(zip(items, run_together(spark, [partial(job, item) for item in items]), strict=True))

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def restore_delivery(lines: DataFrame) -> str:
     files, scratch = Files(spark), scratch_folder(spark)
     written, delivery = join_path(scratch, "written"), join_path(scratch, "delivery")
     (
-        lines.withColumn("file", F.hex("file_name"))
+        lines.withColumn("file", F.url_encode("file_name"))
         .hint("rebalance", "file")
         .sortWithinPartitions("file", "line_id")
         .select("file", F.col("raw_bytes").cast("string"))
@@ -49,8 +49,8 @@ def restore_delivery(lines: DataFrame) -> str:
 
     pieces = defaultdict(list)
     for path in files.glob(written, "file=*/part-*"):
-        name = bytes.fromhex(path.split("/")[-2].removeprefix("file=")).decode()
-        pieces[name].append(path)
+        encoded_name = unquote(path.split("/")[-2].removeprefix("file="))
+        pieces[unquote_plus(encoded_name)].append(path)
     files.make_folder(delivery)
     for name, paths in pieces.items():
         *folders, base = (_safe_segment(segment) for segment in name.split("/"))

@@ -2,6 +2,7 @@
 
 Files are read as lines and parsed with ``from_csv``, so that batch landing, streaming and the line
 quarantine all share one parser. Lines are independent, so Spark splits a large file over many tasks.
+Windows line ends and a byte order mark at the start of a file are dropped.
 """
 
 from collections.abc import Iterable, Sequence

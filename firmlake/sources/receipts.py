@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 from firmlake.sources.files import FileEntry, Files
 from firmlake.sources.tables import STATE, Layout
 
+log = logging.getLogger(__name__)
+
 
 def fingerprint(files: Sequence[FileEntry]) -> str:
     """A digest of file names, sizes and modification times."""
@@ -16,31 +19,29 @@ def fingerprint(files: Sequence[FileEntry]) -> str:
     return hashlib.sha256(listing.encode()).hexdigest()
 
 
-class Receipts:
-    """One small file per table, written only after the table itself has been committed.
+class Receipt:
+    """A small file for one table, written only after the table itself has been committed.
 
-    It holds the fingerprints of the table's inputs and of the table. A table that is half written, was
+    It names the versions of the table's ``inputs`` and of the table. A table that is half written, was
     changed since, or stems from another delivery therefore never passes for finished.
     """
 
-    def __init__(self, spark: SparkSession, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, layout: Layout, layer: str, name: str, inputs: Sequence[str]) -> None:
         self._files = Files(spark)
-        self._layout = layout
-
-    def table_fingerprint(self, layer: str, name: str) -> str:
-        """The fingerprint of the files that a table consists of now."""
-        return self._files.version(self._layout.path(layer, name))
-
-    def record(self, layer: str, name: str, inputs: Sequence[str]) -> None:
-        """Note that the table, as it is now, was built from inputs with these fingerprints."""
-        self._files.write_line(self._path(layer, name), self._receipt(layer, name, inputs))
-
-    def is_finished(self, layer: str, name: str, inputs: Sequence[str]) -> bool:
-        """Whether the table, as it is now, was built from inputs with these fingerprints."""
-        return self._files.read_line(self._path(layer, name)) == self._receipt(layer, name, inputs)
-
-    def _receipt(self, layer: str, name: str, inputs: Sequence[str]) -> str:
-        return json.dumps({"inputs": list(inputs), "table": self.table_fingerprint(layer, name)})
-
-    def _path(self, layer: str, name: str) -> str:
-        return self._layout.path(STATE, "receipts", f"{layer}.{name}.json")
+        self._table = layout.path(layer, name)
+        self._path = layout.path(STATE, "receipts", f"{layer}.{name}.json")
+        self._inputs = list(inputs)
+
+    def issue(self) -> None:
+        """Note that the table, as it is now, was built from the inputs."""
+        self._files.write_line(self._path, self._text())
+
+    def holds(self) -> bool:
+        """Whether the table, as it is now, was built from the inputs."""
+        finished = self._files.read_line(self._path) == self._text()
+        if finished:
+            log.info("%s is already finished", self._table)
+        return finished
+
+    def _text(self) -> str:
+        return json.dumps({"inputs": self._inputs, "table": self._files.version(self._table)})

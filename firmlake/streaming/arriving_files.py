@@ -10,13 +10,11 @@ from firmlake.plans.gold import write_mart
 from firmlake.plans.marts import BY_MUNICIPALITY
 from firmlake.plans.recipes import conform_establishments
 from firmlake.register import ESTABLISHMENTS, MUNICIPALITIES
-from firmlake.sources.archive import RECORD_LINES, read_archive, restore_delivery
 from firmlake.sources.batches import BatchTable
-from firmlake.sources.delivery import dataset_of, find_files, stream_delimited
-from firmlake.sources.files import join_path
+from firmlake.sources.delivery import stream_delimited
 from firmlake.sources.tables import BRONZE, GOLD, SILVER, STATE, Layout, read_stage
 from firmlake.streaming.job import StreamJob
-from firmlake.streaming.replay import replay_files
+from firmlake.streaming.replay import replay_delivery
 
 
 class ArrivingFiles(StreamJob):
@@ -57,7 +55,4 @@ class ArrivingFiles(StreamJob):
 
 def stream_files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the establishment files archived in ``folder`` and return the municipality mart they add up to."""
-    lines = read_archive(spark, folder, [RECORD_LINES])
-    delivery = restore_delivery(lines.where(dataset_of("file_name", [ESTABLISHMENTS]).isNotNull()))
-    found = find_files(spark, delivery, [ESTABLISHMENTS])[ESTABLISHMENTS]
-    return replay_files(ArrivingFiles, Extract(spark, folder), [join_path(delivery, file.name) for file in found])
+    return replay_delivery(ArrivingFiles, spark, folder, ESTABLISHMENTS)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firmlake.changes.updates import UPDATE_SCHEMA
 from firmlake.plans.extract import Extract
-from firmlake.session import temporary_settings
+from firmlake.session import SHUFFLE_PARTITIONS, temporary_settings
 from firmlake.sources.files import escape_glob
 from firmlake.sources.tables import STATE, Layout
 
@@ -51,14 +51,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
-        """Start the job: until stopped with a batch ``every`` interval, or else until it has caught up."""
+    def start(
+        self,
+        inbox: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        every: str | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Start the job: until stopped with a batch ``every`` interval, or else until it has caught up.
+
+        A stream keeps one state store per shuffle partition and never coalesces them. ``state_partitions``
+        gives it another number than the session's; the first start fixes that number for good.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(self.source(inbox, files_per_batch)).trigger(**trigger)
-        unset = {key: value for key, value in STATE_STORE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with temporary_settings(self.spark, unset):
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in STATE_STORE_DEFAULTS.items()}
+        if state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+        with temporary_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.layout.path(STATE, self.name, "checkpoint")).start()
 
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, state_partitions: int | None = None) -> None:
         """Process the files that have arrived since the last run, then stop. A failed batch is raised."""
-        self.start(inbox, files_per_batch).awaitTermination()
+        self.start(inbox, files_per_batch, state_partitions=state_partitions).awaitTermination()

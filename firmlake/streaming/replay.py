@@ -1,47 +1,54 @@
-"""Replaying stored input through a streaming job, to see what the job makes of a known history."""
+"""Replaying stored input through a streaming job, to see what the job makes of a known history.
 
+The input is laid out as files, which arrive in the inbox of a new job in a trial lake. The job is stopped
+after its first batch and takes the others after a restart, so a replay also shows that the job resumes.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.changes.updates import UPDATES, read_updates
 from firmlake.plans.extract import Extract
-from firmlake.session import temporary_settings
+from firmlake.register import DatasetSpec
+from firmlake.session import shuffle_partitions
+from firmlake.sources.archive import RECORD_LINES, read_archive, restore_delivery
+from firmlake.sources.delivery import dataset_of, find_files
 from firmlake.sources.files import Files, join_path
 from firmlake.sources.scratch import scratch_folder
 from firmlake.sources.tables import Layout
 from firmlake.streaming.job import StreamJob
 
-PORTIONS = 3
-BYTES_PER_FILE = 64 * 2**20
-
-
-def replay_files(job_class: type[StreamJob], extract: Extract, paths: Sequence[str]) -> DataFrame:
-    """Move scratch files into the inbox of a new job in a trial lake, and return the job's final result.
-
-    The files arrive in ``PORTIONS``. After each, the job runs until it has caught up and stops, as it would
-    under a scheduler, so every later portion resumes from the checkpoint.
-    """
-    spark = extract.spark
-    files, layout = Files(spark), Layout(scratch_folder(spark))
-    inbox = layout.path("inbox")
-    # A stream keeps a state store per shuffle partition and never coalesces them, so a short log gets few.
-    partitions = min(len(paths), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    job = job_class(extract, layout)
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for portion in range(PORTIONS):
-            arriving = paths[portion * len(paths) // PORTIONS : (portion + 1) * len(paths) // PORTIONS]
-            for path in arriving:
-                files.move(path, join_path(inbox, path.rsplit("/", 1)[1]))
-            if arriving:
-                job.catch_up(inbox)
-    return job.result()
+BATCHES = 3
+SMALLEST_FILE_BYTES = 2**20
 
 
 def replay_updates(job_class: type[StreamJob], spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Replay the update log that follows an extract, in order of arrival."""
+    """Replay the update log that follows an extract, cut into files by time of arrival; return the job's result."""
     extract, files = Extract(spark, extract_dir), Files(spark)
-    file_count = PORTIONS + files.size(extract.path(UPDATES)) // BYTES_PER_FILE
+    bytes_per_batch = files.size(extract.path(UPDATES)) / BATCHES
+    file_count = BATCHES * min(math.ceil(bytes_per_batch / SMALLEST_FILE_BYTES), shuffle_partitions(spark))
     staged = join_path(scratch_folder(spark), "updates")
     read_updates(extract).repartitionByRange(file_count, "received_at", "update_id").write.parquet(staged)
-    return replay_files(job_class, extract, files.glob(staged, "part-*"))
+    return _replay(job_class, extract, files.glob(staged, "part-*"))
+
+
+def replay_delivery(job_class: type[StreamJob], spark: SparkSession, folder: str, spec: DatasetSpec) -> DataFrame:
+    """Replay one dataset's files from the delivery archived in ``folder``; return the job's result."""
+    lines = read_archive(spark, folder, [RECORD_LINES])
+    staged = restore_delivery(lines.where(dataset_of("file_name", [spec]).isNotNull()))
+    paths = [join_path(staged, file.name) for file in find_files(spark, staged, [spec])[spec]]
+    return _replay(job_class, Extract(spark, folder), paths)
+
+
+def _replay(job_class: type[StreamJob], extract: Extract, staged: Sequence[str]) -> DataFrame:
+    spark = extract.spark
+    files, layout = Files(spark), Layout(scratch_folder(spark))
+    job, inbox = job_class(extract, layout), layout.path("inbox")
+    per_batch = math.ceil(len(staged) / BATCHES)
+    for arriving in (staged[:per_batch], staged[per_batch:]):
+        for path in arriving:
+            files.move(path, join_path(inbox, path.rsplit("/", 1)[1]))
+        job.catch_up(inbox, per_batch, state_partitions=min(len(staged), shuffle_partitions(spark)))
+    return job.result()

@@ -22,6 +22,7 @@ from tests.support import (
     rows_of,
     silver_companies,
     write_delivered_file,
+    write_extract,
     write_rows,
 )
 
@@ -87,6 +88,18 @@ def test_a_new_delivery_leaves_nothing_of_the_old_one(spark, delivery, lake, res
     assert not any(file.exists() for file in old_files)
 
 
+def test_gold_jobs_refine_silver_only_when_it_is_stale(spark, tmp_path, lake):
+    extract = write_extract(spark, tmp_path / "extract", {ESTABLISHMENTS: [establishment()]})
+    gold.gold_count_by_state(spark, extract.folder, lake.root)
+    silver_files = data_files(lake.path(SILVER))
+    assert tuple(read_stage(spark, lake, SILVER, ESTABLISHMENTS.name).columns) == ESTABLISHMENTS.columns
+
+    gold.gold_status_by_municipality(spark, extract.folder, lake.root)
+    assert data_files(lake.path(SILVER)) == silver_files
+    write_extract(spark, tmp_path / "extract", {ESTABLISHMENTS: [establishment(uf="AC")]})
+    assert rows_of(gold.gold_count_by_state(spark, extract.folder, lake.root)) == [("AC", 1)]
+
+
 def test_an_incomplete_delivery_writes_nothing(spark, tmp_path, lake):
     write_delivered_file(tmp_path / f"K0.{ESTABLISHMENTS.suffix}", [establishment()])
     with pytest.raises(FileNotFoundError, match=MUNICIPALITIES.name):

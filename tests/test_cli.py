@@ -1,6 +1,7 @@
 """The command line, run inside the tests' Spark session."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from firmlake.cli import main
 from firmlake.jobs import JOBS
@@ -27,6 +28,13 @@ def test_the_stages_run_one_by_one_and_a_job_reads_their_bronze(spark, delivery,
     assert rows_of(read_table(spark, report)) == [("EX", 1), ("SP", 1)]
 
 
+def test_a_report_never_replaces_an_existing_folder(spark, small_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["job", "landed_states_by_frequency", small_dir, "--output", str(tmp_path)])
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_failed_run_is_raised(spark, delivery, lake):
     with pytest.raises(FileNotFoundError, match="empresas"):
         main(["run", delivery, lake.root])

@@ -3,12 +3,14 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.analytics import estimates
 from firmlake.sources.tables import GOLD, read_stage
-from tests.support import open_duckdb, query
+from tests.support import open_duckdb, query, rows_of
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -55,6 +57,14 @@ def test_frequent_emails_are_all_found_and_rare_ones_never(spark, folder):
         assert (row.estimated_rows, row.total_rows) == (pytest.approx(counts[email], abs=0.001 * total), total)
 
 
+def test_frequent_values_stand_out_from_more_rare_ones_than_there_are_counters(spark):
+    value = F.expr("CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 33 = 1 THEN 'warm' ELSE string(id) END")
+    found = estimates.frequent_values(spark.range(99_000, numPartitions=5), value, min_share=0.02)
+    near = partial(pytest.approx, abs=0.01 * 99_000)
+    assert rows_of(found) == [("hot", near(33_000), 99_000), ("warm", near(3_000), 99_000)]
+    assert estimates.frequent_values(spark.range(0), value, min_share=0.02).isEmpty()
+
+
 def test_the_audit_sample_takes_one_percent_of_every_stratum(spark, folder):
     exact = "SELECT DISTINCT upper(uf), st_cadastral, cnpj, cnpj_ordem FROM ${valid_establishments}"
     members = set(query(open_duckdb(folder), exact))

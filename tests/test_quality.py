@@ -3,8 +3,8 @@
 import pytest
 
 from firmlake.plans.extract import Extract
-from firmlake.plans.gold import refine_and_publish, write_mart
-from firmlake.plans.marts import BY_STATE, MARTS
+from firmlake.plans.gold import gold_publish_all_marts, write_mart
+from firmlake.plans.marts import BY_STATE
 from firmlake.quality import deliveries, quarantine
 from firmlake.quality.drift import measure_drift
 from firmlake.quality.profiles import audit_inferred_types, profile_columns
@@ -39,11 +39,10 @@ def test_every_checked_line_is_either_landed_or_quarantined(spark, odd_dir, odd_
 
 
 def test_a_mart_that_does_not_add_up_is_an_error(spark, small_dir, lake):
-    extract = Extract(spark, small_dir)
-    refine_and_publish(extract, lake, MARTS)
+    gold_publish_all_marts(spark, small_dir, lake.root)
     write_mart(frame(spark, "uf string, Total bigint", [("SP", 1)]), lake, BY_STATE)
     with pytest.raises(UnbalancedMartError, match=BY_STATE.name):
-        reconcile(extract, lake)
+        reconcile(Extract(spark, small_dir), lake)
 
 
 def test_columns_without_values_are_still_profiled(spark):

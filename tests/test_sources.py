@@ -60,7 +60,7 @@ def archive(spark, files):
 
 
 def test_an_archive_is_restored_byte_for_byte(spark):
-    files = {"a.TRI": [*PARSED_LINES, b"", bytes(range(128, 256))], "old/b.TRI": [b"1"], "LEIAME": [b""]}
+    files = {"a.TRI": [*PARSED_LINES, b"", bytes(range(128, 256))], "old/b.TRI": [b"1"], "LEIAME" * 30: [b""]}
     folder = Path(restore_delivery(archive(spark, files)).removeprefix("file:"))
     assert {name: (folder / name).read_bytes().split(b"\n")[:-1] for name in files} == files
 

@@ -1,13 +1,13 @@
 """Streaming jobs that are stopped in the middle of a batch and started again."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from firmlake.changes.updates import UPDATE_SCHEMA
 from firmlake.register import ESTABLISHMENTS, MUNICIPALITIES
-from firmlake.session import temporary_settings
-from firmlake.sources.tables import GOLD, read_stage
+from firmlake.sources.tables import GOLD, STATE, read_stage
 from firmlake.streaming.arriving_files import ArrivingFiles
 from firmlake.streaming.clean_updates import CleanUpdates
 from firmlake.streaming.daily_counts import DailyStatusCounts
@@ -40,15 +40,14 @@ def inbox(tmp_path):
 
 
 @pytest.fixture
-def feed(spark, extract, inbox, lake):
+def feed(extract, inbox, lake):
     """Put a file with the given updates into the inbox, and run a new instance of a job until it has caught up."""
 
     def run(job_class, *updates):
         if updates:
             write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", UPDATE_SCHEMA, updates)
         job = job_class(extract, lake)
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-            job.catch_up(str(inbox))
+        job.catch_up(str(inbox), state_partitions=2)
         return job
 
     return run
@@ -91,6 +90,14 @@ def test_a_late_update_counts_on_its_own_day(feed):
     ]
 
 
+def test_state_settings_reach_the_stream_and_leave_the_session_alone(spark, feed, lake):
+    settings = spark.conf.getAll
+    feed(DailyStatusCounts, update(1, "2024-01-01"))
+    stores = Path(lake.path(STATE, DailyStatusCounts.name, "checkpoint", "state", "0"))
+    assert sorted(log.parent.name for log in stores.glob("*/1.changelog")) == ["0", "1"]
+    assert spark.conf.getAll == settings
+
+
 def test_live_counts_publish_decreases_and_ignore_older_updates(spark, feed, lake):
     def published():
         return rows_of(read_stage(spark, lake, GOLD, LiveMunicipalityCounts.name))
