@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.changes.updates import STAMP, newest_per_establishment
-from firmlake.operators.relate import lookup
+from firmlake.operators.relate import count_by, lookup
 from firmlake.register import ESTABLISHMENT_KEY
 from firmlake.sources.batches import BatchTable
 from firmlake.sources.files import join_path
@@ -32,11 +32,12 @@ class MaintainedCounts:
         """Whether an earlier run got as far as the first totals."""
         return bool(self._totals.batches())
 
-    def start(self, establishments: DataFrame) -> DataFrame:
-        """Count each given row once, unless an earlier run has."""
+    def start(self, establishments: DataFrame, count_repeats: bool = True) -> DataFrame:
+        """Count the given rows, unless an earlier run has. Repeats share one entry, so no key stays hot."""
         if not self._journal.batches():
             no_stamp = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
-            self._journal.append(self._entries(establishments, no_stamp, F.lit(1)))
+            folded = count_by(establishments, [*ESTABLISHMENT_KEY, *self._groups], "rows")
+            self._journal.append(self._entries(folded, no_stamp, F.col("rows") if count_repeats else F.lit(1)))
         return self._catch_up()
 
     def apply(self, updates: DataFrame, counts: Column, batch: int | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Companies whose legal names are equal or nearly equal.
 
-Similarity is the Jaccard index of the names' trigrams. Each distinct name is handled once. MinHash bands
-propose candidates, every candidate is checked exactly, and matching names are expanded to their companies.
+Similarity is the Jaccard index of the names' trigrams. Each distinct name is handled once. MinHash bands put
+names that may be similar in one bucket; that is the only step that can miss a pair. Two exact filters keep
+unlike names of a bucket apart, the remaining candidates are checked, and names are expanded to companies.
 """
 
 import numpy as np
@@ -20,8 +21,11 @@ THRESHOLD = 0.8
 # Two names exactly at the threshold share a band with probability 1 - (1 - 0.8**7)**24, about 99.6%.
 BANDS, HASHES_PER_BAND = 24, 7
 
-# Buckets with more names than this are split further before their names are compared.
-CROWDED_BUCKET = 32
+# Up to this many names, testing a bucket's bitmaps against each other is cheaper than splitting the bucket.
+CROWDED_BUCKET = 500
+
+# What stands for a name in the shuffles.
+SUMMARY = ("id", "grams", "low_bits", "high_bits")
 
 
 def trigrams(name: Column | str) -> Column:
@@ -29,64 +33,97 @@ def trigrams(name: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(name, F.lit("(?s)(?=(...))."), 1))
 
 
-def minhash_buckets(name: str) -> Column:
-    """One bucket number per band for a name of at least three characters."""
+def signature(name: str) -> Column:
+    """For a name of at least three characters: its number of trigrams, a bitmap of them, and a bucket per band.
+
+    Each trigram flips one of the 128 bits, so two names differ in at least as many trigrams as bits.
+    """
 
     # Defined here so that it is shipped to the executors whole, whether or not they have this package.
-    @F.pandas_udf("array<bigint>")
-    def buckets(names: pd.Series) -> pd.Series:
+    @F.pandas_udf("grams int, low_bits bigint, high_bits bigint, buckets array<bigint>")
+    def sign(names: pd.Series) -> pd.DataFrame:
         def mixed(values: np.ndarray) -> np.ndarray:
             for _ in range(2):
                 values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
             return values ^ (values >> np.uint64(31))
 
-        ends = np.cumsum(names.str.len().to_numpy())
+        lengths = names.str.len().to_numpy()
         points = np.frombuffer("".join(names).encode("utf-32-le"), np.uint32).astype(np.uint64)
         packed = points << np.uint64(42) | np.roll(points, -1) << np.uint64(21) | np.roll(points, -2)
-        grams = mixed(np.delete(packed, np.concatenate([ends - 2, ends - 1])))
-        starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(names))
+        runs = pd.DataFrame({"row": np.repeat(np.arange(len(names)), lengths), "gram": mixed(packed)})
+        runs = runs[runs.index + 2 < np.repeat(np.cumsum(lengths), lengths)].drop_duplicates()
+        grams, starts = runs["gram"].to_numpy(), runs["row"].searchsorted(np.arange(len(names)))
+
+        bits, half = np.uint64(1) << (grams & np.uint64(63)), grams >> np.uint64(63)
+        low, high = (np.bitwise_xor.reduceat(bits * (half == side), starts).view(np.int64) for side in (0, 1))
 
         multipliers = mixed(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
         keys = np.zeros((BANDS, len(names)), np.uint64)
         for number, multiplier in enumerate(multipliers):
             band = number // HASHES_PER_BAND
             keys[band] = mixed(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))
-        return pd.Series(list(np.ascontiguousarray(keys.T).view(np.int64)))
+        buckets = list(np.ascontiguousarray(keys.T).view(np.int64))
+        return pd.DataFrame({"grams": np.bincount(runs["row"]), "low_bits": low, "high_bits": high, "buckets": buckets})
 
-    return buckets(name)
+    return sign(name)
 
 
 def similar_names(names: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """``(name_a, name_b, similarity)`` for pairs of the distinct names in column ``name`` that reach the threshold."""
-    signed = names.select("name", F.size(trigrams("name")).alias("grams"), minhash_buckets("name").alias("buckets"))
-    entries = materialize(signed).select(F.explode("buckets").alias("bucket"), "name", "grams")
+    numbered = names.select(F.monotonically_increasing_id().alias("id"), "name", signature("name").alias("signature"))
+    signed = materialize(numbered.select("id", "name", "signature.*"))
+    pairs = _candidates(_blocks(signed, crowded_bucket))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, signed.selectExpr(f"id AS id_{side}", f"name AS {side}"), [f"id_{side}"])
+    common = F.size(F.array_intersect(trigrams("a"), trigrams("b")))
+    checked = pairs.select(
+        F.least("a", "b").alias("name_a"),
+        F.greatest("a", "b").alias("name_b"),
+        (common / (F.col("grams_a") + F.col("grams_b") - common)).alias("similarity"),
+    )
+    return checked.where(F.col("similarity") >= THRESHOLD)
+
+
+def _blocks(signed: DataFrame, crowded_bucket: int) -> DataFrame:
+    """The names of each bucket that has several. Only a name that ``leads`` can be the shorter one of a pair."""
+    entries = signed.select(F.explode("buckets").alias("bucket"), *SUMMARY)
     shared_buckets = materialize(count_by(entries, ["bucket"], "names").where("names > 1"))
     shared = materialize(lookup(entries, shared_buckets, ["bucket"]))
-    crowded = F.col("names") > crowded_bucket
-    blocks = materialize(shared.where(~crowded).drop("names").union(_split_by_rare_trigrams(shared.where(crowded))))
-
-    left, right = (blocks.toDF("bucket", f"name_{side}", f"grams_{side}") for side in ("a", "b"))
-    sizes_agree = F.least("grams_a", "grams_b") / F.greatest("grams_a", "grams_b") >= THRESHOLD
-    pairs = fan_out_join(left, right, "bucket").where((F.col("name_a") < F.col("name_b")) & sizes_agree)
-    common = F.size(F.array_intersect(trigrams("name_a"), trigrams("name_b")))
-    similarity = (common / (F.col("grams_a") + F.col("grams_b") - common)).alias("similarity")
-    # Stored first, or Spark would push the costly filter below the distinct and run it for every shared band.
-    checked = materialize(pairs.drop("bucket").distinct().select("name_a", "name_b", similarity))
-    return checked.where(F.col("similarity") >= THRESHOLD)
+    small = shared.where(F.col("names") <= crowded_bucket).select("bucket", *SUMMARY, F.lit(True).alias("leads"))
+    crowded = shared.where(F.col("names") > crowded_bucket)
+    if crowded.isEmpty():
+        return small
+    rarest = _rarest_trigrams(signed.join(crowded, "id", "left_semi"))
+    return materialize(small.union(crowded.join(rarest, "id").select(F.xxhash64("bucket", "gram"), *SUMMARY, "leads")))
 
 
-def _split_by_rare_trigrams(entries: DataFrame) -> DataFrame:
-    """Split buckets that common words have crowded, without separating any true pair.
+def _rarest_trigrams(names: DataFrame) -> DataFrame:
+    """``(id, gram, leads)``: trigrams by which buckets can be split without separating a true pair.
 
-    A similar name lacks at most a fifth of a name's trigrams. So if the trigrams are ordered by how rare they
-    are in the bucket, two similar names share one of the first fifth plus one, and those name the new buckets.
+    With trigrams ordered from rare to common, the first that two similar names share comes early in both, or
+    too few would be left to share. In the shorter name it comes earlier still (Xiao et al., 2008).
     """
-    grams = entries.select("bucket", "name", "grams", F.explode(trigrams("name")).alias("gram"))
-    with_rarity = lookup(grams, count_by(grams, ["bucket", "gram"], "uses"), ["bucket", "gram"])
-    place = F.row_number().over(Window.partitionBy("bucket", "name").orderBy("uses", "gram"))
-    enough_left = (F.col("grams") - F.col("place") + 1) / F.col("grams") >= THRESHOLD
-    rarest = with_rarity.withColumn("place", place).where(enough_left & (F.col("uses") > 1))
-    return rarest.select(F.xxhash64("bucket", "gram"), "name", "grams")
+    grams = names.select("id", "grams", F.explode(trigrams("name")).alias("gram"))
+    with_rarity = lookup(grams, materialize(count_by(grams, ["gram"], "uses")), ["gram"])
+    place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "gram"))
+    size, left = F.col("grams"), F.col("left")
+    early = with_rarity.withColumn("left", size - place + 1).where((left / size >= THRESHOLD) & (F.col("uses") > 1))
+    return early.select("id", "gram", (left / (2 * size - left) >= THRESHOLD).alias("leads"))
+
+
+def _candidates(blocks: DataFrame) -> DataFrame:
+    """The pairs of a block whose sizes and bitmaps allow the threshold. The join emits no others."""
+
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.selectExpr("bucket", *(f"{column} AS {column}_{suffix}" for column in SUMMARY))
+
+    joined = fan_out_join(side(blocks.where("leads"), "a"), side(blocks, "b"), "bucket", CROWDED_BUCKET)
+    differing_bits = F.expr("bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)")
+    apart, both = F.greatest(differing_bits, F.expr("grams_b - grams_a")), F.expr("grams_a + grams_b")
+    possible = joined.where("grams_a < grams_b OR grams_a = grams_b AND id_a < id_b").where(
+        (both - apart) / (both + apart) >= THRESHOLD
+    )
+    return possible.select("id_a", "id_b", "grams_a", "grams_b").distinct()
 
 
 def similar_companies(companies: DataFrame) -> DataFrame:

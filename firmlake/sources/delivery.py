@@ -28,6 +28,8 @@ def find_files(
 
     A dataset without a file is an error, and so is a file that Spark would skip as hidden.
     """
+    if not Files(spark).exists(folder):
+        raise FileNotFoundError(f"there is no delivery at {folder}")
     entries = Files(spark).list_files(folder)
     found = {spec: [entry for entry in entries if entry.name.endswith(f".{spec.suffix}")] for spec in specs}
     missing = [f"{spec.name} (*.{spec.suffix})" for spec, files in found.items() if not files]

@@ -29,8 +29,8 @@ class LiveMunicipalityCounts(StreamJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         if not self._counts.is_started():
-            active = self.extract.active_establishments().select(*ESTABLISHMENT_KEY, "cod_municipio").distinct()
-            self._publish(self._counts.start(active.withColumn("updated", F.lit(False))))
+            active = self.extract.active_establishments().withColumn("updated", F.lit(False))
+            self._publish(self._counts.start(active, count_repeats=False))
         return usable_updates(arrivals).withColumn("updated", F.lit(True)).writeStream.foreachBatch(self.process)
 
     def process(self, updates: DataFrame, batch: int) -> None:

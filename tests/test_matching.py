@@ -28,14 +28,17 @@ def variants(count: int) -> list[str]:
     return sorted(names)
 
 
-@pytest.mark.parametrize("crowded_bucket", [2, 1000])
-def test_similar_names_are_true_and_nearly_complete(spark, crowded_bucket):
+def test_similar_names_are_true_and_nearly_complete(spark):
     names = variants(60)
     truth = {pair: similarity(*pair) for pair in combinations(names, 2) if similarity(*pair) >= 0.8}
-    found = similar_names(frame(spark, "name string", [(name,) for name in names]), crowded_bucket).collect()
+    table = frame(spark, "name string", [(name,) for name in names])
+    found = similar_names(table).collect()
     assert all(truth[row[:2]] == pytest.approx(row.similarity) for row in found)
     assert len(found) == len(set(found)) >= 0.98 * len(truth) > 100
 
+    with_every_bucket_split = similar_names(table, crowded_bucket=1).collect()
+    assert_same_rows(with_every_bucket_split, found)
+
 
 def test_companies_with_equal_names_are_all_paired(spark):
     names = ["Padaria  São João ", *["PADARIA SÃO JOÃO"] * 3, "PADARIA SÃO JOÃO.", "PADARIA SAO JOAO"]

@@ -50,6 +50,8 @@ def test_missing_and_hidden_files_are_errors(spark, tmp_path):
     (tmp_path / "_first.TRI").write_text("1")
     with pytest.raises(FileNotFoundError, match=REASONS.name):
         read_delimited(spark, str(tmp_path), REASONS)
+    with pytest.raises(FileNotFoundError, match="no delivery"):
+        read_delimited(spark, str(tmp_path / "elsewhere"), TRIPLES)
     with pytest.raises(ValueError, match="_first.TRI"):
         read_delimited(spark, str(tmp_path), TRIPLES)
 
