@@ -59,11 +59,13 @@ class MergedEstablishments:
 
 
 def upsert_establishments(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the update log into silver establishments month by month; return the main stored columns."""
+    """Merge the update log into silver establishments, one batch per month; return the main stored columns.
+
+    The order of batches does not matter, so the backlog is merged side by side.
+    """
     extract = Extract(spark, extract_dir)
     table = MergedEstablishments(extract, Layout.at(spark, root))
-    table.start()
-    for month, updates in monthly_batches(read_updates(extract)).items():
-        table.merge(updates, month)
+    merges = [partial(table.merge, updates, month) for month, updates in monthly_batches(read_updates(extract)).items()]
+    run_together(spark, [table.start, *merges])
     shown = ("nome", "st_cadastral", "dt_st_cadastral", "cod_cnaes", "uf", "cod_municipio", "email")
     return table.publish().select(*ESTABLISHMENT_KEY, *shown, "update_id")

@@ -11,7 +11,7 @@ from firmlake.functions.establishments import division
 from firmlake.operators.relate import count_by, lookup
 from firmlake.plans.extract import Extract
 from firmlake.session import run_together
-from firmlake.sources.scratch import materialize, materialize_counted
+from firmlake.sources.scratch import materialize, materialize_measured
 
 # K-means finds only a local optimum, so it is started this many times and the best result is kept.
 STARTS = 4
@@ -34,8 +34,10 @@ def activity_profiles(establishments: DataFrame, min_establishments: int) -> Dat
 
 def segment_municipalities(establishments: DataFrame, segments: int, min_establishments: int) -> DataFrame:
     """Each large enough municipality with its ``segment`` and squared ``distance`` to that segment's mean."""
-    profiles, any_profiles = materialize_counted(activity_profiles(establishments, min_establishments))
-    if not any_profiles:
+    profiles = activity_profiles(establishments, min_establishments)
+    profiles, distinct_profiles = materialize_measured(profiles, F.count_distinct("profile"))
+    segments = min(segments, distinct_profiles)
+    if segments <= 1:
         return profiles.selectExpr("cod_municipio", "establishments", "0 AS segment", "0D AS distance")
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
@@ -51,7 +53,8 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     """Of several starts, the one that uses the most segments and then leaves the least distance."""
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = KMeans(k=segments, seed=seed, maxIter=20, predictionCol="segment").fit(points)
+        # MLlib fails if its seeding finds fewer than k distinct centres; each step finds at least one more.
+        model = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=20, predictionCol="segment").fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return (-used, model.summary.trainingCost), model
 

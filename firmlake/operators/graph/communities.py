@@ -32,8 +32,8 @@ def _move_nodes(arcs: DataFrame, penalty: float, sweeps: int) -> DataFrame:
     """Let every node join the neighbouring community whose ties to it most exceed those expected by chance.
 
     Neighbours that moved at the same time could swap places for ever. So communities are ranked at random,
-    and a sweep allows only moves up that ranking, the next one only moves down. Nodes without a
-    neighbour are finished and left out.
+    and a sweep allows only moves up that ranking, the next one only moves down. A node whose best move is not
+    allowed waits rather than take a worse one. Nodes without a neighbour are finished and left out.
     """
     degrees = arcs.groupBy("source").agg(F.expr("sum(weight) AS degree"), F.expr("bool_or(source != target) AS linked"))
     nodes = materialize(degrees.where("linked").selectExpr("source AS node", "degree", "source AS label"))
@@ -51,6 +51,7 @@ def _move_nodes(arcs: DataFrame, penalty: float, sweeps: int) -> DataFrame:
         gain = F.col("ties") - F.col("degree") * penalty * others
         option_rank, own_rank = F.xxhash64("option"), F.xxhash64("label")
         allowed = option_rank >= own_rank if sweep % 2 == 0 else option_rank <= own_rank
-        best = F.max(F.struct(gain, staying, option_rank, "option"))["option"]
-        nodes = materialize(choices.where(allowed).groupBy("node", "degree").agg(best.alias("label")))
+        outcome = F.when(allowed, F.col("option")).otherwise(F.col("label")).alias("label")
+        best = F.max(F.struct(gain, staying, allowed, option_rank, outcome))["label"]
+        nodes = materialize(choices.groupBy("node", "degree").agg(best.alias("label")))
     return nodes.select("node", "label")

@@ -8,7 +8,7 @@ from firmlake.changes.counts import MaintainedCounts
 from firmlake.changes.updates import is_removal, usable_updates
 from firmlake.operators.relate import descending
 from firmlake.plans.extract import Extract
-from firmlake.register import ACTIVE_CODE, ESTABLISHMENT_KEY
+from firmlake.register import ACTIVE_CODE
 from firmlake.sources.tables import GOLD, STATE, Layout, read_stage, write_single_file
 from firmlake.streaming.job import StreamJob
 from firmlake.streaming.replay import replay_updates

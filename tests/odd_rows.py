@@ -21,6 +21,10 @@ DAYS = ["19000101", "20120229", "20130228", "20130301", "20160229", "20170228",
 BAD_DAYS = [None, "", "0", "00000000", "20190229", "2005-01-03", "18991231", "15821010", "20100104\n", " 20100104"]
 NAMES = ["PADARIA SÃO JOÃO", "Padaria  São João ", "PADARIA SAO JOAO", "AÇÚCAR UNIÃO LTDA", "AÇÚCAR UNIÃO LTDA."]
 BAD_NAMES = [None, "", "  ", "AB", "ﬁ ß İ", "￮", "😀 LOJA", 'LOJA";"02', 'A";"', "LINHA\nDUPLA", "X" * 2000]
+GARBLED_NAMES = [name.encode().decode("latin-1") for name in NAMES]
+
+# Companies with a single establishment, all founded by the same person.
+VENTURES = [f"{number:08d}" for number in range(101, 141)]
 
 # For each column, its usual values and its odd ones.
 ESTABLISHMENT_VALUES = {
@@ -28,7 +32,7 @@ ESTABLISHMENT_VALUES = {
     "cnpj_ordem": (["0001", "0002", "0003"], ["1", ""]),
     "cnpj_verificador": (["36", "17", "06"], ["6", "AB", "36\n"]),
     "identificador_mtz_fil": (["1", "2", "2"], [None, "3", " 1"]),
-    "nome": (NAMES, BAD_NAMES),
+    "nome": (NAMES, BAD_NAMES + GARBLED_NAMES),
     "st_cadastral": (
         ["02", "02", "02", "08", "08", "04", "03", "01"],
         [None, "2", " 02", "AT", "05", "00", "02\n", "٠٢"],
@@ -77,9 +81,9 @@ def write_odd_extract(sample: Path, target: Path, seed: int = 1) -> str:
     """Copy the extract in ``sample`` to ``target`` with odd rows mixed into every table."""
     draw = random.Random(seed)
     additions = {
-        ESTABLISHMENTS.name: [_establishment(draw) for _ in range(700)],
+        ESTABLISHMENTS.name: [_establishment(draw) for _ in range(700)] + _ventures(draw),
         COMPANIES.name: [company(**_values(draw, COMPANY_VALUES)) for _ in range(70)],
-        PARTNERS.name: _partners(draw),
+        PARTNERS.name: _partners(draw) + [person(cnpj, "EVA REIS", "***246810**") for cnpj in VENTURES],
         UPDATES: _updates(draw),
         **{spec.name: _code_list(draw, spec.key) for spec in CODE_LISTS},
     }
@@ -100,6 +104,16 @@ def _establishment(draw: random.Random) -> dict:
     return establishment(**_values(draw, ESTABLISHMENT_VALUES))
 
 
+def _ventures(draw: random.Random) -> list[dict]:
+    """Openings and endings that lie 0, 1, 365 and 366 days apart."""
+    days = ["20120229", "20130228", "20130301", "20160229", "20170228"]
+    lives = ((draw.choice(["02", "04", "08"]), *draw.choices(days, k=2)) for _ in VENTURES)
+    return [
+        establishment(cnpj, st_cadastral=status, dt_inicio=opened, dt_st_cadastral=since)
+        for cnpj, (status, opened, since) in zip(VENTURES, lives, strict=True)
+    ]
+
+
 def _code_list(draw: random.Random, key: str) -> list[dict]:
     codes = [*ACTIVITY_CODES[:4], "0001", "0001", "0002", "0169", "169", "", " 1"]
     return [{key: code, "descricao": draw.choice([None, "açúcar câmbio", "Óleo", " pêlo û"])} for code in codes]

@@ -3,10 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from statistics import fmean
 
 import pytest
 
-from firmlake.network.groups import find_communities
+from firmlake.network.groups import find_communities, partner_communities
 from firmlake.operators.graph.components import connected_components, strong_components
 from firmlake.operators.graph.paths import nearest_source, roots_above
 from firmlake.operators.graph.rank import page_rank
@@ -125,4 +126,11 @@ def test_communities_lie_within_the_economic_groups(odd_extract, odd_db):
     assert_same_rows([row[:3] for row in found], query(odd_db, "FROM ${economic_groups}"))
     sizes = Counter((row.group_id, row.community_id) for row in found)
     assert all(row.community_size == sizes[row.group_id, row.community_id] for row in found)
-    assert max(sizes.values()) < max(row.group_size for row in found)
+
+
+def test_the_largest_group_falls_into_small_closely_knit_communities(spark, medium_dir):
+    found = partner_communities(spark, medium_dir).collect()
+    largest = max(row.group_size for row in found)
+    members = [row for row in found if row.group_size == largest]
+    assert max(row.community_size for row in members) < largest / 3
+    assert fmean(row.cohesion for row in members) > 0.9

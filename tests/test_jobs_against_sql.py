@@ -1,5 +1,7 @@
 """Every job with a fixed result gives the rows of its plain SQL statement, on an extract full of odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firmlake.jobs import JOBS
@@ -108,6 +110,15 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, odd_dir):
+    """The selected jobs, running side by side, because on small tables one job leaves most cores idle."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(JOBS[job], spark.newSession(), odd_dir) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, odd_dir, odd_db, job):
-    assert_matches_sql(JOBS[job](spark, odd_dir), odd_db, plain_sql(STATEMENTS[job]))
+def test_job_matches_its_statement(started, odd_db, job):
+    assert_matches_sql(started[job].result(), odd_db, plain_sql(STATEMENTS[job]))

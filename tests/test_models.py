@@ -92,6 +92,14 @@ def test_segments_explain_the_activity_mixes(spark, folder, medium_dir):
         assert found.distance.sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("profiles", [0, 1, 3])
+def test_fewer_profiles_than_segments_get_one_each(spark, profiles):
+    towns = [establishment(cod_municipio=f"{n}{x}", cod_cnaes=f"{n}000000") for n in range(profiles) for x in "ab"]
+    found = segments.segment_municipalities(silver_establishments(spark, towns), 6, min_establishments=1).collect()
+    assert [row.distance for row in found] == [0] * len(towns)
+    assert sorted(row.segment for row in found) == sorted([*range(profiles)] * 2)
+
+
 def test_the_forecast_beats_repeating_last_year(spark, folder, medium_dir):
     counts = """SELECT upper(uf), printf('2023-%02d', m),
         count(*) FILTER (month(dt_inicio) = m AND year(dt_inicio) = 2023),
