@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.operators.graph.pieces import EDGES_PER_PIECE, lowest_seen, ranked
 from firmlake.operators.relate import lookup
 from firmlake.session import run_together
-from firmlake.sources.scratch import materialize, materialize_counted
+from firmlake.sources.scratch import materialize, materialize_counted, release
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -31,19 +31,30 @@ def name_by_smallest(labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
-    """``(node, component, size)`` for the nodes of undirected two-column edges; a loop keeps a lone node.
+    """``(node, component, size)`` for the nodes of undirected two-column edges; a loop keeps a lone node."""
+    return name_by_smallest(component_labels(edges, edges_per_piece))
+
+
+def component_labels(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
+    """``(node, label)``, the label being some node that stands for the node's connected component.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the lowest-ranked
     node that it is seen to be connected to, under a new random ranking each pass. The graph shrinks by a
     constant factor per pass, so even a long chain takes only logarithmically many.
     """
-    edges, merges = materialize(edges.toDF("source", "target")), []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(lowest_seen(edges, len(merges), edges_per_piece, directed=False)))
+    (edges, remaining), merges = materialize_counted(edges.toDF("source", "target")), []
+    while remaining or not merges:
+        full_pieces = edges.coalesce(remaining // edges_per_piece + 1)
+        merges.append(materialize(lowest_seen(full_pieces, len(merges), edges_per_piece, directed=False)))
+        if remaining < edges_per_piece:
+            break  # One piece held all edges, so every path has been followed.
         between = with_labels_of_ends(edges, merges[-1]).where("source_label != target_label")
-        ends = ("source_label", "target_label")
-        edges = materialize(between.select(F.least(*ends), F.greatest(*ends)).toDF("source", "target").distinct())
-    return name_by_smallest(compose_labels(merges))
+        ends, superseded = ("source_label", "target_label"), edges
+        contracted = between.select(F.least(*ends), F.greatest(*ends)).toDF("source", "target").distinct()
+        edges, remaining = materialize_counted(contracted)
+        release(superseded)
+    release(edges)
+    return compose_labels(merges)
 
 
 def compose_labels(merges: list[DataFrame]) -> DataFrame:
@@ -83,8 +94,9 @@ def _trim(edges: DataFrame, worthwhile: float = 0.2) -> tuple[DataFrame, int]:
     while remaining:
         ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
         sides = ends.groupBy("node").agg((F.min("leaves") != F.max("leaves")).alias("passable"))
-        inner, before = with_labels_of_ends(edges, sides.where("passable")), remaining
+        inner, superseded, before = with_labels_of_ends(edges, sides.where("passable")), edges, remaining
         edges, remaining = materialize_counted(inner.select("source", "target"))
+        release(superseded)
         if before - remaining < worthwhile * before:
             break
     return edges, remaining
@@ -103,6 +115,7 @@ def _lowest_upstream(edges: DataFrame, seed: int, edges_per_piece: int) -> DataF
         heard = lookup(informants, labels.selectExpr("node AS source", "label"), ["source"])
         offers = labels.selectExpr("node", "label", "false AS news").union(heard.selectExpr("target", "label", "true"))
         lowest = offers.groupBy("node").agg(best["label"]["node"].alias("label"), best["news"].alias("news"))
-        labels = materialize(lowest)
+        labels, superseded = materialize(lowest), labels
+        release(superseded)
         if labels.where("news").isEmpty():
             return labels.drop("news")

@@ -35,11 +35,20 @@ def with_position(df: DataFrame, order: Sequence[Column], as_name: str) -> DataF
 def with_running_total(df: DataFrame, groups: Sequence[str], order: str, amount: str) -> DataFrame:
     """Add ``running``, the sum of ``amount`` up to each row of its group, and the group's sum ``overall``.
 
-    ``order`` must be unique within a group, as in a histogram. A large group spans many range slices, which
-    are summed separately and then chained through one subtotal per slice.
+    ``order`` must be unique within a group, as in a histogram.
     """
     sliced = _in_range_slices(df, [*groups, order])
-    parts = [*groups, "_slice"]
+    return with_running_total_by_slices(sliced, groups, F.col("_slice"), [order], amount)
+
+
+def with_running_total_by_slices(
+    df: DataFrame, groups: Sequence[str], slices: Column, order: Sequence[str], amount: str
+) -> DataFrame:
+    """``with_running_total`` for callers who know ``slices`` of similar size that rise with the ``order``.
+
+    A large group spans many slices, which are summed separately and then chained through one subtotal each.
+    """
+    sliced, parts = df.withColumn("_slice", slices), [*groups, "_slice"]
     group = Window.partitionBy(*groups)
     subtotals = sliced.groupBy(*parts).agg(F.sum(amount).alias("_subtotal"))
     offsets = subtotals.select(
@@ -47,7 +56,7 @@ def with_running_total(df: DataFrame, groups: Sequence[str], order: str, amount:
         (F.sum("_subtotal").over(group.orderBy("_slice")) - F.col("_subtotal")).alias("_before"),
         F.sum("_subtotal").over(group).alias("overall"),
     )
-    local = sliced.withColumn("_within", F.sum(amount).over(Window.partitionBy(*parts).orderBy(order)))
+    local = sliced.withColumn("_within", F.sum(amount).over(Window.partitionBy(*parts).orderBy(*order)))
     chained = lookup(local, offsets, parts).withColumn("running", F.col("_before") + F.col("_within"))
     return chained.drop("_slice", "_before", "_within")
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,14 @@ class FileEntry:
     modified: int
 
 
+@dataclass(frozen=True)
+class TransientFolder:
+    """A folder that this application made, and the way to remove it early."""
+
+    path: str
+    remove: Callable[[], object]
+
+
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
     return "/".join([folder.rstrip("/"), *names])
@@ -69,7 +78,7 @@ class Files:
     def version(self, path: str) -> str:
         """A name for what a table holds now: its bytes, its number of files and when it was committed.
 
-        The file system adds these up itself, so a table of a million files costs no more calls than one of ten.
+        HDFS adds these up in one call. An object store lists the files for it, a page at a time.
         """
         system, location = self._open(path)
         if not system.exists(location):
@@ -84,16 +93,16 @@ class Files:
         system, location = self._open(path)
         system.mkdirs(location)
 
-    def make_transient_folder(self, parent: str) -> str:
-        """Create a folder with a new random name, which is removed again when the application ends."""
+    def make_transient_folder(self, parent: str) -> TransientFolder:
+        """Create a folder with a new random name, which is removed when the application ends at the latest."""
         path = join_path(parent, f"firmlake-{uuid.uuid4().hex}")
         system, location = self._open(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return path
+        return TransientFolder(path, lambda: system.delete(location, True))
 
     def move(self, source: str, target: str) -> None:
-        """Move a file to a name that is not yet taken."""
+        """Move a file to a name that is not yet taken. An object store does that by copying it."""
         system, destination = self._open(target)
         system.mkdirs(destination.getParent())
         if system.exists(destination) or not system.rename(self._path_class(source), destination):

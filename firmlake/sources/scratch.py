@@ -6,16 +6,21 @@ size, so that a join broadcasts it only when it really is small.
 
 import re
 import tempfile
+from contextlib import AbstractContextManager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.sources.files import Files, escape_glob, join_path
+from firmlake.session import temporary_settings
+from firmlake.sources.files import Files, TransientFolder, escape_glob, join_path
+
+_FOLDERS: WeakKeyDictionary[DataFrame, TransientFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder that all executors can reach. It is removed when the application ends."""
-    return Files(spark).make_transient_folder(shared_folder(spark))
+    return Files(spark).make_transient_folder(shared_folder(spark)).path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +38,24 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a working table and return a plain scan of it."""
     spark = df.sparkSession
-    path = join_path(scratch_folder(spark), "table")
+    folder = Files(spark).make_transient_folder(shared_folder(spark))
+    path = join_path(folder.path, "table")
     df.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(escape_glob(path))
+    stored = spark.read.schema(df.schema).parquet(escape_glob(path))
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. Only what ``materialize`` returned is ever removed."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark drops a query's shuffle files when it ends instead of at a later garbage collection."""
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, int | float | None]:
