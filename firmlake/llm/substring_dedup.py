@@ -76,20 +76,12 @@ def remove_repeated_passages(
     with prompt_shuffle_cleanup(docs.sparkSession):
         while not found or not passages.isEmpty():
             anchor = window_words if found else min(anchor_words, window_words)
-            runs = materialize(_anchored_runs(passages, window_words, anchor, max(shard_words // 2, 1), len(found)))
-            excerpts, reference_words = materialize_measured(
-                _shared_excerpts(passages, runs, window_words), F.sum(F.when(F.col("own"), F.col("words")))
-            )
+            runs = _shared_runs(_anchored_runs(passages, window_words, anchor, max(shard_words // 2, 1), len(found)))
+            excerpts = materialize(_excerpts(passages, runs, window_words))
             release(runs)
-            shards = (reference_words or 0) // shard_words + 1
-            sharded = excerpts.withColumn("shard", F.pmod("owner", F.lit(shards)))
-            automata, size = materialize_measured(_build_automata(sharded, shards, window_words), F.sum("bytes"))
-            if (size or 0) <= broadcast_bytes:
-                verdicts = materialize(_stream_in_place(sharded, automata, window_words))
-            else:
-                verdicts = materialize(_stream_in_lanes(sharded, automata, window_words, shard_words * LANE_SHARDS))
+            verdicts = _match(excerpts, window_words, shard_words, broadcast_bytes)
             release(excerpts)
-            found.append(automata.select(F.inline("repeats")).union(verdicts.where("text IS NULL").drop("text")))
+            found.append(verdicts.where("text IS NULL"))
             passages = verdicts.where("text IS NOT NULL").drop("end")
 
     spans = reduce(DataFrame.union, found).groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -122,13 +114,23 @@ def _anchored_runs(passages: DataFrame, window: int, anchor_words: int, section_
     return passages.mapInArrow(find_runs, schema)
 
 
-def _shared_excerpts(passages: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The text of the windows whose anchor recurs, as maximal passages with one ``owner``; ``own`` marks the owner's."""
-    section = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT, "section")
+def _shared_runs(all_runs: DataFrame) -> DataFrame:
+    """Store each passage's ``runs`` whose anchor recurs, with its ``owner``; ``own`` marks those of the owner itself.
+
+    Every step is stored, so that the files of one large shuffle are gone before the next one starts.
+    """
+    runs, section = materialize(all_runs), F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT, "section")
     anchors = runs.groupBy("anchor").agg(F.min(section).alias("earliest"), F.sum("sightings").alias("total"))
-    shared = lookup(runs, anchors.where("total > 1"), ["anchor"])
+    recurring = materialize(anchors.where("total > 1"))
     run = F.struct("first", "last", F.xxhash64("earliest").alias("owner"), (F.col("earliest") == section).alias("own"))
-    by_passage = shared.groupBy(PASSAGE).agg(F.sort_array(F.collect_set(run)).alias("runs"))
+    shared = lookup(runs, recurring, ["anchor"])
+    by_passage = materialize(shared.groupBy(PASSAGE).agg(F.sort_array(F.collect_set(run)).alias("runs")))
+    release(runs, recurring)
+    return by_passage
+
+
+def _excerpts(passages: DataFrame, by_passage: DataFrame, window: int) -> DataFrame:
+    """The text under the ``_shared_runs``, as maximal passages with one owner."""
     schema = extended_schema(passages.select(DOCUMENT), "start int, words long, owner long, own boolean, text string")
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +149,20 @@ def _shared_excerpts(passages: DataFrame, runs: DataFrame, window: int) -> DataF
     return lookup(passages, by_passage, PASSAGE).mapInArrow(cut_excerpts, schema)
 
 
+def _match(excerpts: DataFrame, window: int, shard_words: int, broadcast_bytes: int) -> DataFrame:
+    """Store the ``_verdicts`` on the later excerpts, and the spans that the owners repeat themselves."""
+    shards = (excerpts.where("own").agg(F.sum("words")).first()[0] or 0) // shard_words + 1
+    sharded = excerpts.withColumn("shard", F.pmod("owner", F.lit(shards)))
+    automata, size = materialize_measured(_build_automata(sharded, shards, window), F.sum("bytes"))
+    if (size or 0) <= broadcast_bytes:
+        streamed = _stream_in_place(sharded, automata, window)
+    else:
+        streamed = _stream_in_lanes(sharded, automata, window, shard_words * LANE_SHARDS)
+    verdicts = materialize(streamed.unionByName(automata.select(F.inline("repeats")), allowMissingColumns=True))
+    release(automata)
+    return verdicts
+
+
 def _build_automata(excerpts: DataFrame, shards: int, window: int) -> DataFrame:
     """``shard, automaton, bytes, repeats``: each shard's packed automaton, and the spans that repeat inside it."""
     span = extended_schema(excerpts.select(DOCUMENT), "start int, end int")
