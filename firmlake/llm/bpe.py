@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from firmlake.llm.arrays import extended_schema, join_words, map_texts, offsets_
 from firmlake.llm.suffix_automaton import SuffixAutomaton
 
 PIECE_BYTES = 1 << 20
-# Each of a worker's three memos is emptied once it has this many entries.
-MEMO_ENTRIES = 300_000
+# The most entries in each of a worker's three memos.
+MEMO_ENTRIES = 340_000
 
 
 class MergeRules:
@@ -145,6 +146,8 @@ class Vocabulary:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """The ids, four bytes each, of a stretch of text without white space."""
+        if chunk.isascii() and chunk.isalpha() and chunk.islower():
+            return self._by_word.get(chunk) or self._encode_word(chunk)
         packed = []
         for part in self._around_special.split(chunk):
             if part in self._special:
@@ -198,21 +201,26 @@ def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def _remember(memo: dict, key: str | int, value: bytes | bool) -> bytes | bool:
-    """Note a value in a memo of bounded size, unless it belongs to an unusually long word, and return it."""
+    """Note a value in a memo of bounded size, unless it belongs to an unusually long word, and return it.
+
+    Frequent words tend to turn up first, so a full memo forgets its newest quarter.
+    """
     if len(memo) >= MEMO_ENTRIES:
-        memo.clear()
+        for _ in range(MEMO_ENTRIES // 4):
+            memo.popitem()
     if isinstance(key, int) or len(key) <= 40:
         memo[key] = value
     return value
 
 
 def _require_supported(config: dict, library: Tokenizer) -> None:
-    model, splitter = config["model"], library.pre_tokenizer
-    drops_space = splitter and [word for word, _ in splitter.pre_tokenize_str("a \t\né")] == ["a", "Ã©"]
+    model, normalizer, splitter = config["model"], library.normalizer, library.pre_tokenizer
+    words = normalizer and splitter and splitter.pre_tokenize_str(normalizer.normalize_str(f"{ascii_lowercase} \t\né"))
+    drops_space = [word for word, _ in words or []] == [ascii_lowercase, "Ã©"]
     extras = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in config["added_tokens"]:
         extras += [token["normalized"], token["single_word"], re.search(r"\s", token["content"])]
-    plain = library.normalizer and not config["decoder"] and not any(extras)
+    plain = not config["decoder"] and not any(extras)
     if not (model["type"] == "BPE" and model["end_of_word_suffix"] and drops_space and plain):
         raise ValueError("only plain byte-level BPE that marks word ends and drops white space is supported")
 
