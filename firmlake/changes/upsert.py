@@ -5,48 +5,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.changes.updates import is_removal, monthly_batches, newest_per_establishment, read_updates, usable_updates
-from firmlake.operators.relate import lookup, spread_by
+from firmlake.operators.relate import lookup
 from firmlake.plans.extract import Extract
 from firmlake.plans.recipes import conform_establishments, type_establishments
+from firmlake.plans.silver import silver_receipt
 from firmlake.quality.quarantine import rejected_establishments
 from firmlake.register import ESTABLISHMENT_KEY, ESTABLISHMENTS
 from firmlake.session import run_together
 from firmlake.sources.batches import BatchTable
 from firmlake.sources.tables import QUARANTINE, SILVER, STATE, Layout, write_stage
 
+# A batch is numbered by its month and then by its place in that month; this leaves room for one every second.
+BATCHES_PER_MONTH = 10**7
+
 
 class MergedEstablishments:
     """The valid rows of one extract, together with the changes merged since.
 
     A batch touches keys all over the table, so rewriting the affected files would mean rewriting all of
-    them. Merging therefore stores only the batch's winning changes, removals included, and reading lets the
-    newest change of a key stand in for its rows. A merge costs as much as its batch, batches commute, and
-    merging one twice changes nothing. A newly landed extract starts afresh.
+    them. Merging therefore stores only the batch's winning changes, removals included, and publishing lets the
+    newest change of a key stand in for its landed rows, in one pass. Silver is the only full copy. A merge costs
+    as much as its month, batches commute, and merging one twice changes nothing. A new extract starts afresh.
     """
 
     def __init__(self, extract: Extract, layout: Layout) -> None:
-        folder = (STATE, "merged_establishments", extract.version(ESTABLISHMENTS))
+        changes = layout.path(STATE, "merged_establishments", extract.version(ESTABLISHMENTS))
         self._extract = extract
         self._layout = layout
-        self._base = BatchTable(extract.spark, layout.path(*folder, "base"))
-        self._changes = BatchTable(extract.spark, layout.path(*folder, "changes"))
+        self._changes = BatchTable(extract.spark, changes)
         self.quarantine = BatchTable(extract.spark, layout.path(QUARANTINE, "unusable_updates"))
 
-    def start(self) -> None:
-        """Store the extract's valid rows, unless an earlier run has."""
-        if not self._base.batches():
-            self._base.append(conform_establishments(self._extract.landed(ESTABLISHMENTS)))
-
-    def merge(self, updates: DataFrame, batch: int) -> None:
-        """Merge a batch of landed updates under its number, and quarantine those that cannot be used."""
+    def merge(self, updates: DataFrame, month: int) -> None:
+        """Merge a batch of landed updates that arrived in ``month``, and quarantine those that cannot be used."""
         winners = type_establishments(newest_per_establishment(usable_updates(updates)))
         unusable = rejected_establishments(updates.where(~is_removal())).distinct()
-        writes = [partial(self._changes.write, winners, batch), partial(self.quarantine.write, unusable, batch)]
-        run_together(self._extract.spark, writes)
+        additions = [(self._changes, winners), (self.quarantine, unusable)]
+        run_together(self._extract.spark, [partial(_add_unseen, table, rows, month) for table, rows in additions])
 
     def rows(self) -> DataFrame:
         """The table now: the 30 silver columns and the ``update_id`` that a row came from, if any."""
-        base = self._base.read().selectExpr(*ESTABLISHMENTS.columns, "bigint(NULL) AS update_id")
+        valid = conform_establishments(self._extract.landed(ESTABLISHMENTS))
+        base = valid.selectExpr(*ESTABLISHMENTS.columns, "bigint(NULL) AS update_id")
         if not self._changes.batches():
             return base
         newest = newest_per_establishment(self._changes.read())
@@ -54,8 +53,22 @@ class MergedEstablishments:
         return untouched.union(newest.where(~is_removal()).select(*base.columns))
 
     def publish(self) -> DataFrame:
-        """Replace the flat silver table, which the marts read, by the present rows; return them as stored."""
-        return write_stage(spread_by(self.rows(), ["uf"]), self._layout, SILVER, ESTABLISHMENTS.name)
+        """Replace the silver table, which the marts read, by the present rows; return them as stored.
+
+        States are grouped within each file, which spares the rows a second shuffle.
+        """
+        stored = write_stage(self.rows().sortWithinPartitions("uf"), self._layout, SILVER, ESTABLISHMENTS.name)
+        silver_receipt(self._extract, self._layout, ESTABLISHMENTS).issue()
+        return stored
+
+
+def _add_unseen(table: BatchTable, updates: DataFrame, month: int) -> None:
+    """Store the updates that the month's earlier batches lack as its next batch, leaving those batches as they are."""
+    earlier = [batch for batch in table.batches() if batch // BATCHES_PER_MONTH == month]
+    if earlier:
+        updates = updates.join(table.read(earlier), "update_id", "left_anti").select(*updates.columns)
+    if not earlier or not updates.isEmpty():
+        table.write(updates, month * BATCHES_PER_MONTH + len(earlier))
 
 
 def upsert_establishments(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:
@@ -66,6 +79,6 @@ def upsert_establishments(spark: SparkSession, extract_dir: str, root: str | Non
     extract = Extract(spark, extract_dir)
     table = MergedEstablishments(extract, Layout.at(spark, root))
     merges = [partial(table.merge, updates, month) for month, updates in monthly_batches(read_updates(extract)).items()]
-    run_together(spark, [table.start, *merges])
+    run_together(spark, merges)
     shown = ("nome", "st_cadastral", "dt_st_cadastral", "cod_cnaes", "uf", "cod_municipio", "email")
     return table.publish().select(*ESTABLISHMENT_KEY, *shown, "update_id")

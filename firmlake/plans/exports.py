@@ -8,6 +8,7 @@ from firmlake.operators.relate import count_by, descending, spread_by
 from firmlake.plans.extract import Extract
 from firmlake.plans.marts import BY_ACTIVITY
 from firmlake.plans.recipes import conform_establishments
+from firmlake.plans.silver import silver_receipt
 from firmlake.register import ACTIVITIES, ESTABLISHMENTS
 from firmlake.sources.tables import GOLD, SILVER, Layout, write_sorted_files, write_table
 
@@ -42,9 +43,13 @@ def describe_state_folders(stored: DataFrame) -> DataFrame:
 
 def state_partitioned_write(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:
     """Publish silver establishments with one folder per state, and describe what each folder holds."""
-    valid = conform_establishments(Extract(spark, extract_dir).landed(ESTABLISHMENTS))
-    path = Layout.at(spark, root).path(SILVER, ESTABLISHMENTS.name)
-    return describe_state_folders(write_by_state(valid, path))
+    extract, layout = Extract(spark, extract_dir), Layout.at(spark, root)
+    valid = conform_establishments(extract.landed(ESTABLISHMENTS))
+    stored = write_by_state(valid, layout.path(SILVER, ESTABLISHMENTS.name))
+    # Without rows there is no folder and so no schema, which the marts could not read.
+    if not stored.isEmpty():
+        silver_receipt(extract, layout, ESTABLISHMENTS).issue()
+    return describe_state_folders(stored)
 
 
 def sorted_mart_export(

@@ -17,18 +17,16 @@ from firmlake.plans.marts import (
     BY_OPENING_MONTH,
     BY_STATE,
     BY_STATUS,
-    FACT_COLUMNS,
     MARTS,
     Mart,
     build_marts,
 )
-from firmlake.plans.recipes import conform_establishments
-from firmlake.plans.silver import RECIPES, refine
+from firmlake.plans.silver import refine
 from firmlake.register import ESTABLISHMENTS, DatasetSpec
 from firmlake.session import run_for_each, run_together
 from firmlake.sources.files import Files
 from firmlake.sources.receipts import Receipt
-from firmlake.sources.tables import GOLD, SILVER, Layout, log_row_count, read_stage, write_single_file, write_stage
+from firmlake.sources.tables import GOLD, SILVER, Layout, log_row_count, read_stage, write_single_file
 
 
 def silver_inputs(marts: Sequence[Mart]) -> list[DatasetSpec]:
@@ -71,21 +69,12 @@ def _replace_marts(spark: SparkSession, layout: Layout, marts: Sequence[Mart]) -
 
 
 def lake_with_silver(extract: Extract, root: str | None, marts: Sequence[Mart]) -> Layout:
-    """The lake at ``root``, after refining those silver tables behind the marts that are missing or stale.
+    """The lake at ``root``, after refining the marts' silver tables that are missing or stem from another extract.
 
-    A trial lake has no readers but the marts, so of the establishments it gets only their ``FACT_COLUMNS``.
+    A table that was upserted or laid out by state since it was refined from this extract is only read.
     """
-    layout, specs = Layout.at(extract.spark, root), silver_inputs(marts)
-
-    def refine_for_marts(spec: DatasetSpec) -> None:
-        landed = extract.landed(spec)
-        rows = conform_establishments(landed).select(*FACT_COLUMNS) if spec == ESTABLISHMENTS else RECIPES[spec](landed)
-        write_stage(rows, layout, SILVER, spec.name)
-
-    if root is None:
-        run_for_each(extract.spark, refine_for_marts, specs)
-    else:
-        refine(extract, layout, specs, resume=True)
+    layout = Layout.at(extract.spark, root)
+    refine(extract, layout, silver_inputs(marts), resume=True)
     return layout
 
 

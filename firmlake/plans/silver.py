@@ -47,13 +47,18 @@ RECIPES: dict[DatasetSpec, Callable[[DataFrame], DataFrame]] = {
 SILVER_TABLES = tuple(RECIPES)
 
 
+def silver_receipt(extract: Extract, layout: Layout, spec: DatasetSpec) -> Receipt:
+    """The receipt that every writer of a silver table issues, to say which extract the table stems from."""
+    return Receipt(extract.spark, layout, SILVER, spec.name, [extract.version(spec)])
+
+
 def refine_dataset(extract: Extract, layout: Layout, spec: DatasetSpec, resume: bool = False) -> DataFrame:
     """Replace one silver table from its landed table, log the rows read and return the stored rows.
 
     With ``resume``, a table that an earlier run finished from the same landed table stays as it is.
     """
     spark = extract.spark
-    receipt = Receipt(spark, layout, SILVER, spec.name, [extract.version(spec)])
+    receipt = silver_receipt(extract, layout, spec)
     if resume and receipt.holds():
         return read_stage(spark, layout, SILVER, spec.name)
     landed = extract.landed(spec)
