@@ -10,21 +10,26 @@ from firmlake.operators.relate import count_by, lookup
 from firmlake.register import ESTABLISHMENT_KEY
 from firmlake.sources.batches import BatchTable
 from firmlake.sources.files import join_path
+from firmlake.sources.partitions import PartitionedTable, with_bucket
+from firmlake.sources.tables import read_table
 
 
 class MaintainedCounts:
-    """Stored totals per group, backed by a journal of what each establishment contributes to which group.
+    """Stored totals per group, backed by what each establishment now contributes to which group.
 
-    A change that is newer than all the journal knows of its establishment cancels the old contributions and
-    adds its own; any other change is ignored, so late and repeated batches do no harm. The journal entry is
-    the commit point. The totals then catch up from the entries they have not seen, also after a stop.
+    A change that is newer than its establishment's contributions cancels them and adds its own; any other
+    change is ignored, so late and repeated batches do no harm. Contributions lie in buckets of keys, and a batch
+    reads and rewrites only those of its own keys. Its journal entry is the commit point: contributions and totals
+    catch up from it, also after a stop, and then it is never read again.
 
     ``start`` and ``apply`` return the totals: the groups with ``total``, ``initial`` (before any change)
     and ``moved`` (by the last batch). Groups that fell to zero are among them.
     """
 
     def __init__(self, spark: SparkSession, path: str, groups: Sequence[str]) -> None:
+        self._path = path
         self._groups = list(groups)
+        self._contributions = PartitionedTable(spark, join_path(path, "contributions"), "bucket")
         self._journal = BatchTable(spark, join_path(path, "journal"))
         self._totals = BatchTable(spark, join_path(path, "totals"))
 
@@ -34,10 +39,13 @@ class MaintainedCounts:
 
     def start(self, establishments: DataFrame, count_repeats: bool = True) -> DataFrame:
         """Count the given rows, unless an earlier run has. Repeats share one entry, so no key stays hot."""
-        if not self._journal.batches():
+        if not self.is_started():
             no_stamp = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
             folded = count_by(establishments, [*ESTABLISHMENT_KEY, *self._groups], "rows")
-            self._journal.append(self._entries(folded, no_stamp, F.col("rows") if count_repeats else F.lit(1)))
+            entries = self._entries(folded, no_stamp, F.col("rows") if count_repeats else F.lit(1))
+            self._contributions.replace(entries)
+            stored = read_table(entries.sparkSession, join_path(self._path, "contributions"), entries.schema)
+            self._store_totals(stored.select(*self._groups, "weight", "weight", "weight"), 0)
         return self._catch_up()
 
     def apply(self, updates: DataFrame, counts: Column, batch: int | None = None) -> DataFrame:
@@ -46,37 +54,44 @@ class MaintainedCounts:
         A stream passes its ``batch`` number, from 0. A retry then finds its journal entry and gets the same
         ``moved`` as the first attempt, instead of finding nothing left to move.
         """
-        last_entry = self._journal.last_batch()
+        if self._journal.last_batch() > self._totals.last_batch():
+            self._catch_up()
+        last_entry = self._totals.last_batch()
         entry = last_entry + 1 if batch is None else batch + 1
         if entry > last_entry:
             self._journal.write(self._moves(updates, counts), entry)
         return self._catch_up()
 
     def _moves(self, updates: DataFrame, counts: Column) -> DataFrame:
+        """The winning changes, and as ``known`` rows the negated contributions that they replace."""
         weighed = updates.select(*ESTABLISHMENT_KEY, *STAMP, *self._groups, counts.alias("counts"))
         offered = self._entries(newest_per_establishment(weighed), F.struct(*STAMP), F.col("counts"))
-        cancelled = (
-            lookup(self._journal.read(), offered.select(*ESTABLISHMENT_KEY), ESTABLISHMENT_KEY, "left_semi")
-            .groupBy(*ESTABLISHMENT_KEY, *self._groups)
-            .agg(F.max("stamp").alias("stamp"), (-F.sum("weight")).alias("weight"))
-        )
-        both = cancelled.withColumn("known", F.lit(True)).unionByName(offered.withColumn("known", F.lit(False)))
+        buckets = self._contributions.touched_by(with_bucket(updates, ESTABLISHMENT_KEY, self._path))
+        stored = self._contributions.read(buckets, offered)
+        present = lookup(stored, offered.select(*ESTABLISHMENT_KEY), ESTABLISHMENT_KEY, "left_semi")
+        cancelled = present.withColumns({"weight": -F.col("weight"), "known": F.lit(True)})
+        both = cancelled.unionByName(offered.withColumn("known", F.lit(False)))
         stale = F.max(F.struct("stamp", "known")).over(Window.partitionBy(*ESTABLISHMENT_KEY))["known"]
-        moves = both.withColumn("stale", stale).where("NOT stale AND (weight != 0 OR NOT known)")
-        return moves.drop("known", "stale")
+        return both.withColumn("stale", stale).where("NOT stale").drop("stale")
 
     def _entries(self, rows: DataFrame, stamp: Column, weight: Column) -> DataFrame:
-        return rows.select(*ESTABLISHMENT_KEY, *self._groups, stamp.alias("stamp"), weight.cast("long").alias("weight"))
+        columns = [*ESTABLISHMENT_KEY, *self._groups, stamp.alias("stamp"), weight.cast("long").alias("weight")]
+        return with_bucket(rows.select(columns), ESTABLISHMENT_KEY, self._path)
 
     def _catch_up(self) -> DataFrame:
-        seen = self._totals.last_batch()
-        pending = [entry for entry in self._journal.batches() if entry > seen]
-        if not pending:
-            return self._totals.read([seen]).drop("batch")
-        parts = self._journal.read(pending).selectExpr(
-            *self._groups, "weight AS total", "if(batch = 0, weight, 0) AS initial", "weight AS moved"
-        )
-        if seen >= 0:
-            parts = parts.union(self._totals.read([seen]).selectExpr(*self._groups, "total", "initial", "0"))
-        sums = (F.sum(figure).alias(figure) for figure in ("total", "initial", "moved"))
-        return self._totals.write(parts.groupBy(*self._groups).agg(*sums), pending[-1])
+        seen, entry = self._totals.last_batch(), self._journal.last_batch()
+        totals = self._totals.read([seen]).drop("batch")
+        if entry <= seen:
+            return totals
+        moves = self._journal.read([entry])
+        winners = moves.where("NOT known").drop("known", "batch")
+        stored = self._contributions.read(self._contributions.touched_by(winners), winners)
+        unchanged = lookup(stored, winners.select(*ESTABLISHMENT_KEY), ESTABLISHMENT_KEY, "left_anti")
+        self._contributions.replace(unchanged.union(winners))
+        moved = moves.selectExpr(*self._groups, "weight", "0", "weight AS moved")
+        return self._store_totals(moved.union(totals.selectExpr(*self._groups, "total", "initial", "0")), entry)
+
+    def _store_totals(self, parts: DataFrame, entry: int) -> DataFrame:
+        figures = ("total", "initial", "moved")
+        grouped = parts.toDF(*self._groups, *figures).groupBy(*self._groups)
+        return self._totals.write(grouped.agg(*(F.sum(figure).alias(figure) for figure in figures)), entry)

@@ -1,44 +1,51 @@
 """Tables derived key by key from events that may arrive in any order."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from firmlake.operators.relate import lookup
-from firmlake.sources.batches import BatchTable
-from firmlake.sources.files import join_path
+from firmlake.sources.files import Files, join_path
+from firmlake.sources.partitions import PartitionedTable, with_bucket
+from firmlake.sources.tables import read_table
 
 
 class DerivedPerKey:
-    """Keeps ``derive(all events)`` stored, deriving and writing only the keys that a batch touches.
+    """Keeps ``derive(all events)`` published at ``path`` as a plain table, with a folder per ``bucket`` of keys.
 
-    A late event can change any earlier result of its key, so the events are kept. Each batch adds a revision
-    with the complete new rows of its keys, and a key's newest revision is the one that counts. ``derive``
-    must treat keys separately and ignore repeated events; applying a batch twice then changes nothing.
+    A late event can change any earlier result of its key, so the distinct events are kept under ``state_path`` in
+    the same buckets. A batch reads and rewrites only the buckets of its own keys. ``derive`` must treat keys
+    separately; applying a batch twice changes nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        state_path: str,
+        keys: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self._keys = list(keys)
+        self._spark = spark
+        self._path = path
+        self._state_path = state_path
+        self._keys = keys
         self._derive = derive
-        self._events = BatchTable(spark, join_path(path, "events"))
-        self._revisions = BatchTable(spark, join_path(path, "revisions"))
+        self._events = PartitionedTable(spark, join_path(state_path, "events"), "bucket")
+        self._published = PartitionedTable(spark, path, "bucket")
 
     def apply(self, events: DataFrame) -> None:
-        """Store a batch of events and revise their keys, and those of any batch that a stop left unrevised."""
-        self._events.append(events)
-        revised = self._revisions.last_batch()
-        batches = self._events.batches()
-        touched = self._events.read([batch for batch in batches if batch > revised]).select(*self._keys).distinct()
-        their_events = lookup(self._events.read(batches).drop("batch"), touched, self._keys, "left_semi")
-        self._revisions.write(self._derive(their_events), batches[-1])
+        """Store a batch of events and revise their buckets, and any that a stop left unrevised."""
+        files, unrevised = Files(self._spark), join_path(self._state_path, "unrevised")
+        events = with_bucket(events, self._keys, self._state_path)
+        # An empty batch still revises one bucket, so that there is a table to read from the first batch on.
+        buckets = self._events.touched_by(events) | set(json.loads(files.read_line(unrevised) or "[]")) or {0}
+        files.write_line(unrevised, json.dumps(sorted(buckets)))
+        self._events.replace(self._events.read(buckets, events).union(events).distinct())
+        revised = self._derive(self._events.read(buckets, events).drop("bucket"))
+        self._published.replace(with_bucket(revised, self._keys, self._state_path), buckets)
+        files.write_line(unrevised, "[]")
 
     def rows(self) -> DataFrame:
-        """The table now: the stored rows that no later event of their key has superseded."""
-        revised = self._revisions.last_batch()
-        events = self._events.read([batch for batch in self._events.batches() if batch <= revised])
-        last_touched = events.groupBy(*self._keys).agg(F.max("batch").alias("last_touched"))
-        current = lookup(self._revisions.read(), last_touched, self._keys).where("batch >= last_touched")
-        return current.drop("batch", "last_touched")
+        """The published rows."""
+        return read_table(self._spark, self._path).drop("bucket")

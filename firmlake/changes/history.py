@@ -10,7 +10,7 @@ from firmlake.operators.relate import lookup
 from firmlake.operators.rows import keep_one_per_key
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY
-from firmlake.sources.tables import SILVER, Layout
+from firmlake.sources.tables import SILVER, STATE, Layout
 
 TRACKED = ("st_cadastral", "cod_cnaes", "cod_municipio")
 HOUR = (*ESTABLISHMENT_KEY, "hour")
@@ -20,7 +20,8 @@ class StatusHistory:
     """The stored versions of the ``TRACKED`` values, with periods that late updates correct."""
 
     def __init__(self, spark: SparkSession, layout: Layout) -> None:
-        self._table = DerivedPerKey(spark, layout.path(SILVER, "status_history"), ESTABLISHMENT_KEY, versions)
+        paths = (layout.path(layer, "status_history") for layer in (SILVER, STATE))
+        self._table = DerivedPerKey(spark, *paths, ESTABLISHMENT_KEY, versions)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of landed updates, valid or not."""

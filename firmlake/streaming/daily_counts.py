@@ -3,29 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from firmlake.changes.updates import INSERTED, is_removal
 from firmlake.functions.establishments import status_label
-from firmlake.operators.rows import keep_one_per_key
 from firmlake.plans.extract import Extract
 from firmlake.plans.recipes import conform_establishments
-from firmlake.sources.batches import BatchTable
-from firmlake.sources.tables import GOLD, Layout
+from firmlake.sources.partitions import PartitionedTable
+from firmlake.sources.scratch import materialize, release
+from firmlake.sources.tables import GOLD, Layout, read_table
 from firmlake.streaming.job import StreamJob
 from firmlake.streaming.replay import replay_updates
 
 GROUPS = ("change_day", "uf", "status")
+COLUMNS = "change_day date, uf string, status string, updates bigint, openings bigint, late_updates bigint"
 LATE_AFTER_HOURS = 24
 
 
 class DailyStatusCounts(StreamJob):
-    """Counts valid updates per day, state and status. Each batch stores just the counts that it changed."""
+    """Counts valid updates per day, state and status. A batch rewrites just the days that it changed."""
 
     name = "daily_status_counts"
 
     def __init__(self, extract: Extract, layout: Layout) -> None:
         super().__init__(extract, layout)
-        self._counts = BatchTable(self.spark, layout.path(GOLD, self.name))
+        self._counts = PartitionedTable(self.spark, layout.path(GOLD, self.name), "change_day")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         updates = conform_establishments(arrivals.where(~is_removal()), normalize_case=True).select(
@@ -48,11 +50,15 @@ class DailyStatusCounts(StreamJob):
         return counts.writeStream.outputMode("update").foreachBatch(self.process)
 
     def process(self, changed_counts: DataFrame, batch: int) -> None:
-        """Store the new values of the counts that one batch changed."""
-        self._counts.write(changed_counts, batch)
+        """Put the new values of the changed counts in place of the old ones; doing so twice changes nothing."""
+        changed = materialize(changed_counts)
+        same_days = self._counts.read(self._counts.touched_by(changed), changed)
+        self._counts.replace(same_days.join(changed, list(GROUPS), "left_anti").union(changed))
+        release(changed)
 
     def result(self) -> DataFrame:
-        return keep_one_per_key(self._counts.read(), GROUPS, ["batch"], greatest=True).drop("batch")
+        schema = StructType.fromDDL(COLUMNS)
+        return read_table(self.spark, self.layout.path(GOLD, self.name), schema).select(*schema.names)
 
 
 def stream_daily_status_counts(spark: SparkSession, extract_dir: str) -> DataFrame:

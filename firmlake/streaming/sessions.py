@@ -15,7 +15,7 @@ from firmlake.functions.dates import time_slot
 from firmlake.operators.relate import lookup
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY
-from firmlake.sources.tables import GOLD, Layout
+from firmlake.sources.tables import GOLD, STATE, Layout
 from firmlake.streaming.job import StreamJob
 from firmlake.streaming.replay import replay_updates
 
@@ -53,7 +53,8 @@ class FilingSessions(StreamJob):
 
     def __init__(self, extract: Extract, layout: Layout) -> None:
         super().__init__(extract, layout)
-        self._sessions = DerivedPerKey(self.spark, layout.path(GOLD, self.name), ["cnpj"], filing_sessions)
+        paths = (layout.path(layer, self.name) for layer in (GOLD, STATE))
+        self._sessions = DerivedPerKey(self.spark, *paths, ["cnpj"], filing_sessions)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         updates = arrivals.select(*ESTABLISHMENT_KEY, *STAMP, is_removal().alias("removal"))

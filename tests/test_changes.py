@@ -1,6 +1,7 @@
 """Batches of updates that come late, twice, or around a stop."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,22 @@ from firmlake.changes.history import StatusHistory
 from firmlake.changes.mart_refresh import StatusMart
 from firmlake.changes.snapshots import compare_snapshots
 from firmlake.changes.upsert import MergedEstablishments
+from firmlake.plans.exports import state_partitioned_write
+from firmlake.plans.gold import gold_count_by_state, lake_with_silver
+from firmlake.plans.marts import BY_STATE
 from firmlake.register import ESTABLISHMENTS
-from tests.support import establishment, frame, rows_of, stopping_before, update, updates_frame, write_extract
+from firmlake.sources.partitions import PartitionedTable
+from firmlake.sources.tables import SILVER, STATE, read_stage
+from tests.support import (
+    data_files,
+    establishment,
+    frame,
+    rows_of,
+    stopping_before,
+    update,
+    updates_frame,
+    write_extract,
+)
 
 NEWER = [
     update(11, "2024-02-01", cnpj="moves", cod_municipio="0002"),
@@ -34,7 +49,6 @@ def extract(spark, tmp_path):
 def test_late_and_repeated_batches_undo_no_merged_change(spark, extract, lake):
     for number, batch in [(1, NEWER), (2, OLDER), (1, NEWER)]:
         table = MergedEstablishments(extract, lake)
-        table.start()
         table.merge(updates_frame(spark, batch), number)
     stored = table.publish()
     assert stored.columns == [*ESTABLISHMENTS.columns, "update_id"]
@@ -63,13 +77,14 @@ def test_late_updates_correct_the_stored_history(spark, lake):
     def apply(*updates):
         history = StatusHistory(spark, lake)
         history.apply(updates_frame(spark, updates))
+        assert rows_of(spark.read.parquet(lake.path(SILVER, "status_history")).drop("bucket")) == rows_of(history.rows())
         return rows_of(history.rows().select("cnpj", "version_no", "st_cadastral", "valid_from", "valid_to"))
 
     january, february, march = (datetime(2024, month, 1) for month in (1, 2, 3))
     first = [update(1, "2024-01-01", cnpj="a"), update(3, "2024-03-01", cnpj="a"), update(4, "2024-01-01", cnpj="b")]
     assert apply(*first) == [("a", 1, "02", january, None), ("b", 1, "02", january, None)]
 
-    with stopping_before("revisions"):
+    with stopping_before(SILVER):
         apply(update(2, "2024-02-01", cnpj="a", st_cadastral="03"))
     assert apply(update(5, "2024-01-01", "D", cnpj="b")) == [
         ("a", 1, "02", january, february),
@@ -87,3 +102,58 @@ def test_snapshots_differ_by_key_and_column(spark):
         ("edited", "changed", "b,a"),
         ("gone", "removed", None),
     ]
+
+
+def test_two_batches_of_one_month_both_survive_and_a_repeat_stores_nothing(spark, extract, lake):
+    table = MergedEstablishments(extract, lake)
+    for batch in (NEWER[1:2], NEWER[2:3]):
+        table.merge(updates_frame(spark, batch), 202402)
+    files = data_files(lake.root)
+    table.merge(updates_frame(spark, NEWER[1:3]), 202402)
+    assert data_files(lake.root) == files
+    assert {row.cnpj for row in table.publish().collect()} == {"moves", "opens", "stays"}
+    assert spark.read.parquet(*map(str, data_files(lake.path(STATE)))).count() == 2
+
+
+def test_gold_reads_upserted_and_partitioned_silver_until_a_new_extract_lands(spark, extract, lake):
+    def published():
+        return rows_of(gold_count_by_state(spark, extract.folder, lake.root))
+
+    table = MergedEstablishments(extract, lake)
+    table.merge(updates_frame(spark, NEWER), 202402)
+    table.publish()
+    assert published() == [("SP", 4)]
+
+    state_partitioned_write(spark, extract.folder, lake.root)
+    assert published() == [("SP", 5)]
+    assert data_files(lake.path(SILVER, ESTABLISHMENTS.name, "state=SP"))
+
+    write_extract(spark, Path(extract.folder), {ESTABLISHMENTS: [establishment(uf="BA")]})
+    assert published() == [("BA", 1)]
+
+
+def test_a_trial_lake_gets_the_whole_silver_table(spark, extract):
+    layout = lake_with_silver(extract, None, [BY_STATE])
+    assert read_stage(spark, layout, SILVER, ESTABLISHMENTS.name).columns == list(ESTABLISHMENTS.columns)
+
+
+@pytest.mark.parametrize("job", ["mart", "history"])
+def test_a_batch_of_one_key_reads_only_its_bucket_which_does_not_grow(spark, extract, lake, monkeypatch, job):
+    table = StatusMart(extract, lake) if job == "mart" else StatusHistory(spark, lake)
+    if job == "mart":
+        table.start()
+    table.apply(updates_frame(spark, [update(number, "2024-01-01", cnpj=str(number)) for number in range(80)]))
+
+    read, reads = PartitionedTable.read, set()
+
+    def watched(*arguments):
+        rows = read(*arguments)
+        reads.add((len({Path(file).parent for file in rows.inputFiles()}), rows.count()))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", watched)
+    for number in range(3):
+        # The history has to keep every new event, so it is sent a known one again.
+        table.apply(updates_frame(spark, [update(100 + number if job == "mart" else 7, "2024-01-01", cnpj="7")]))
+    ((folders, rows),) = reads
+    assert folders == 1 and rows < 30

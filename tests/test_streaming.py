@@ -79,12 +79,14 @@ def test_each_update_is_cleaned_once_however_late_its_copy(feed):
     ]
 
 
-def test_a_late_update_counts_on_its_own_day(feed):
+def test_a_late_update_counts_on_its_own_day(spark, feed, lake):
     on_time = update(1, "2024-01-01", "I", received_at="2024-01-02")
     feed(DailyStatusCounts, on_time, update(2, "2024-06-30"))
     with stopping_before(GOLD):
         feed(DailyStatusCounts, on_time, update(3, "2024-01-01T23:59", received_at="2024-07-01", uf="sp"))
-    assert rows_of(feed(DailyStatusCounts).result()) == [
+    result = feed(DailyStatusCounts).result()
+    assert rows_of(spark.read.parquet(lake.path(GOLD, DailyStatusCounts.name)).select(result.columns)) == rows_of(result)
+    assert rows_of(result) == [
         (date(2024, 1, 1), "SP", "Ativa", 2, 1, 1),
         (date(2024, 6, 30), "SP", "Ativa", 1, 0, 0),
     ]
@@ -110,13 +112,14 @@ def test_live_counts_publish_decreases_and_ignore_older_updates(spark, feed, lak
     assert published()[0] == ("0001", 1, 1, -1)
 
 
-def test_a_late_update_joins_two_sessions(feed):
+def test_a_late_update_joins_two_sessions(spark, feed, lake):
     first = update(1, "2024-01-01T10:00")
     assert feed(FilingSessions, first, update(2, "2024-01-01T11:00", "D")).result().count() == 2
-    with stopping_before("revisions"):
+    with stopping_before(GOLD):
         feed(FilingSessions, first, update(3, "2024-01-01T10:30", cnpj_ordem="0002"))
     session = ("00000001", datetime(2024, 1, 1, 10), datetime(2024, 1, 1, 11), 3, 2, 1)
     assert rows_of(feed(FilingSessions).result()) == [session]
+    assert rows_of(spark.read.parquet(lake.path(GOLD, FilingSessions.name)).drop("bucket")) == [session]
 
 
 def test_a_closure_may_arrive_before_its_opening(feed):
