@@ -1,45 +1,60 @@
-"""Community detection by the Louvain method (Blondel et al., 2008), with all nodes moving at once."""
+"""Community detection by the Louvain method (Blondel et al., 2008), with all nodes moving at once.
+
+Modularity is measured within each connected group, so how a group splits never depends on the rest of the graph.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.graph.components import both_directions, compose_labels, with_labels_of_ends
-from firmlake.operators.relate import lookup
-from firmlake.sources.scratch import materialize, materialize_counted
+from firmlake.operators.graph.components import (
+    both_directions,
+    component_labels,
+    compose_labels,
+    with_labels_of_ends,
+)
+from firmlake.operators.relate import count_by, lookup
+from firmlake.sources.scratch import materialize, materialize_measured, release
+
+# Two triangles and the edge between them. A group with fewer edges is one community.
+SMALLEST_DIVISIBLE = 7
+SWEEPS_PER_LEVEL = 4
 
 
-def louvain_communities(edges: DataFrame, resolution: float = 1.0, levels: int = 4, sweeps: int = 4) -> DataFrame:
+def louvain_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """``(node, label)`` for the nodes of undirected, loop-free edges, aiming at high modularity.
 
-    At each of at most ``levels``, nodes move between communities for ``sweeps`` passes, and then every
-    community becomes one node of a smaller graph. A higher ``resolution`` gives smaller communities. The
-    result depends only on the edges, not on their order.
+    At each level nodes move between communities, and then every community becomes one node of a smaller graph. A
+    group takes part until no merging of two of its communities would raise its modularity. A higher ``resolution``
+    gives smaller communities. The result depends only on the edges, not on their order.
     """
-    weighted = both_directions(edges.toDF("source", "target")).withColumn("weight", F.lit(1).cast("long"))
-    arcs, total_weight = materialize_counted(weighted)
-    penalty = resolution / max(total_weight, 1)
-    merges = [_move_nodes(arcs, penalty, sweeps)]
-    while len(merges) < levels:
-        between = with_labels_of_ends(arcs, merges[-1]).groupBy("source_label", "target_label").sum("weight")
-        arcs = materialize(between.toDF(*arcs.columns))
-        if arcs.where("source != target").isEmpty():
-            break
-        merges.append(_move_nodes(arcs, penalty, sweeps))
-    return compose_labels(merges)
+    edges = materialize(edges.toDF("source", "target"))
+    degrees = count_by(both_directions(edges), [F.col("source").alias("node")], "degree")
+    grouped = materialize(component_labels(edges).toDF("node", "group").join(degrees, "node"))
+    sizes = grouped.groupBy("group").agg(F.sum("degree").alias("arcs"))
+    everyone = materialize(lookup(grouped, sizes, ["group"]).withColumn("penalty", resolution / F.col("arcs")))
+    release(grouped)
+
+    divisible = F.col("arcs") >= 2 * SMALLEST_DIVISIBLE
+    nodes = everyone.where(divisible).select("node", "group", "penalty", "degree")
+    arcs, merges = both_directions(edges).withColumn("weight", F.lit(1)), []
+    while not merges or not nodes.isEmpty():
+        moved, superseded = _move_nodes(nodes, arcs), (nodes, arcs, edges)
+        merges.append(moved.select("node", "label"))
+        nodes, arcs = _contract(moved, arcs)
+        release(*superseded)
+    return compose_labels(merges).union(everyone.where(~divisible).select("node", "group"))
 
 
-def _move_nodes(arcs: DataFrame, penalty: float, sweeps: int) -> DataFrame:
+def _move_nodes(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     """Let every node join the neighbouring community whose ties to it most exceed those expected by chance.
 
     Neighbours that moved at the same time could swap places for ever. So communities are ranked at random,
     and a sweep allows only moves up that ranking, the next one only moves down. A node whose best move is not
-    allowed waits rather than take a worse one. Nodes without a neighbour are finished and left out.
+    allowed waits rather than take a worse one. What is still to be gained after the sweeps is left to the next level.
     """
-    degrees = arcs.groupBy("source").agg(F.expr("sum(weight) AS degree"), F.expr("bool_or(source != target) AS linked"))
-    nodes = materialize(degrees.where("linked").selectExpr("source AS node", "degree", "source AS label"))
-    links = arcs.where("source != target")
-    for sweep in range(sweeps):
-        to_neighbours = lookup(links, nodes.selectExpr("node AS target", "label AS option"), ["target"])
+    nodes = nodes.withColumn("label", F.col("node"))
+    for sweep in range(SWEEPS_PER_LEVEL):
+        to_neighbours = lookup(arcs, nodes.selectExpr("node AS target", "label AS option"), ["target"])
         to_own = nodes.selectExpr("node", "label AS option", "0L AS weight")
         options = to_own.union(to_neighbours.select("source", "option", "weight"))
         ties = options.groupBy("node", "option").agg(F.sum("weight").alias("ties"))
@@ -48,10 +63,27 @@ def _move_nodes(arcs: DataFrame, penalty: float, sweeps: int) -> DataFrame:
 
         staying = F.col("option") == F.col("label")
         others = F.col("volume") - F.when(staying, F.col("degree")).otherwise(0)
-        gain = F.col("ties") - F.col("degree") * penalty * others
+        gain = F.col("ties") - F.col("degree") * F.col("penalty") * others
         option_rank, own_rank = F.xxhash64("option"), F.xxhash64("label")
         allowed = option_rank >= own_rank if sweep % 2 == 0 else option_rank <= own_rank
         outcome = F.when(allowed, F.col("option")).otherwise(F.col("label")).alias("label")
-        best = F.max(F.struct(gain, staying, allowed, option_rank, outcome))["label"]
-        nodes = materialize(choices.groupBy("node", "degree").agg(best.alias("label")))
-    return nodes.select("node", "label")
+        best = F.max(F.struct(gain, staying.alias("content"), allowed, option_rank, outcome))
+        chosen = choices.groupBy("node", "group", "penalty", "degree").agg(
+            best["label"].alias("label"), best["content"].alias("content")
+        )
+        superseded, (nodes, restless) = nodes, materialize_measured(chosen, F.count_if(~F.col("content")))
+        release(superseded)
+        if not restless:
+            break
+    return nodes
+
+
+def _contract(moved: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The communities as nodes, of those groups in which two of them would gain by merging, and their arcs."""
+    between = with_labels_of_ends(arcs, moved.select("node", "label")).where("source_label != target_label")
+    arcs = materialize(between.groupBy("source_label", "target_label").sum("weight").toDF(*arcs.columns))
+    nodes = moved.groupBy(F.col("label").alias("node"), "group", "penalty").agg(F.sum("degree").alias("degree"))
+    ends = with_labels_of_ends(arcs, nodes.select("node", F.struct("group", "penalty", "degree")))
+    # The margin outweighs rounding, so that the next level is sure to see the gain too.
+    gaining = ends.where("weight > 1.000001 * source_label.degree * source_label.penalty * target_label.degree")
+    return materialize(lookup(nodes, gaining.select("source_label.group").distinct(), ["group"], "left_semi")), arcs

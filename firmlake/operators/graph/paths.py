@@ -1,5 +1,6 @@
 """Shortest paths from many sources at once."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from firmlake.operators.pairs import fan_out_join
 from firmlake.operators.relate import lookup
 from firmlake.sources.batches import BatchTable
-from firmlake.sources.scratch import materialize, materialize_measured, scratch_folder
+from firmlake.sources.scratch import materialize, materialize_counted, materialize_measured, release, scratch_folder
+
+# After this many passes a search drops what is settled and bridges the chains that are left.
+PASSES_PER_PHASE = 12
 
 
 def roots_above(edges: DataFrame) -> DataFrame:
@@ -50,21 +54,45 @@ def _jump_to_anchors(only_children: DataFrame) -> DataFrame:
             "steps + coalesce(further, 0) AS steps",
             "beyond IS NOT NULL AS moved",
         )
-        pointers, moved = materialize_measured(jumped, F.count_if("moved"))
+        superseded, (pointers, moved) = pointers, materialize_measured(jumped, F.count_if("moved"))
+        release(superseded)
         if moved in (0, moved_before):
             return pointers.where("NOT moved").drop("moved")
         moved_before = moved
 
 
+class _BestSoFar:
+    """The least ``costs`` offered for each key. A pass stores only what it improves, and nothing is rewritten."""
+
+    def __init__(self, start: DataFrame, keys: Sequence[str], costs: Sequence[str]) -> None:
+        self._keys, self._costs = keys, costs
+        self._passes = BatchTable(start.sparkSession, scratch_folder(start.sparkSession))
+        self.improved = self._passes.append(start.toDF(*keys, *costs))
+
+    def offer(self, rows: DataFrame) -> None:
+        """Compare the rows with what is known of just their keys, and note those that are better as ``improved``."""
+        offers = materialize(self._least(rows.toDF(*self._keys, *self._costs)))
+        known = lookup(self._passes.read().drop("batch"), offers.select(*self._keys), self._keys, "left_semi")
+        both = known.withColumn("fresh", F.lit(False)).union(offers.withColumn("fresh", F.lit(True)))
+        self.improved = self._passes.append(self._least(both, "fresh").where("fresh").drop("fresh"))
+        release(offers)
+
+    def rows(self) -> DataFrame:
+        """One row per key."""
+        return self._least(self._passes.read())
+
+    def _least(self, rows: DataFrame, *ties: str) -> DataFrame:
+        least = F.min(F.struct(*self._costs, *ties)).alias("least")
+        return rows.groupBy(*self._keys).agg(least).select(*self._keys, "least.*")
+
+
 def _shortest_paths(roots: DataFrame, shortcuts: DataFrame) -> DataFrame:
     """Relax the weighted ``shortcuts`` from all roots at once until no path gets shorter."""
-    paths = materialize(roots.selectExpr("node", "node AS root", "0L AS depth", "true AS fresh"))
-    while not (frontier := paths.where("fresh").withColumnRenamed("node", "anchor")).isEmpty():
-        longer = lookup(shortcuts, frontier, ["anchor"]).selectExpr("node", "root", "depth + steps", "true")
-        both = paths.withColumn("fresh", F.lit(False)).union(longer)
-        shortest = both.groupBy("node", "root").agg(F.min(F.struct("depth", "fresh")).alias("best"))
-        paths = materialize(shortest.select("node", "root", "best.*"))
-    return paths.drop("fresh")
+    paths = _BestSoFar(roots.selectExpr("node", "node AS root", "0L"), ["node", "root"], ["depth"])
+    while not paths.improved.isEmpty():
+        longer = fan_out_join(shortcuts, paths.improved.withColumnRenamed("node", "anchor"), "anchor")
+        paths.offer(longer.selectExpr("node", "root", "depth + steps"))
+    return materialize(paths.rows())
 
 
 def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -73,15 +101,47 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     ``memberships`` are ``(circle, node)`` rows, and all nodes of a circle are one hop apart. The search goes
     from nodes to their circles and on to those circles' nodes, so a circle's members are never paired. Both
     half-steps are stored, so once they are small they are broadcast and the memberships stay unshuffled.
+
+    A search that outlasts a phase is following long chains. It drops the nodes whose distance is final and from
+    then on also takes ``_leaps``, which cross a chain in logarithmically many passes.
     """
-    spark = memberships.sparkSession
-    memberships, by_hops = materialize(memberships.toDF("circle", "node")), BatchTable(spark, scratch_folder(spark))
-    smallest_source = F.min("source").alias("source")
-    levels = [by_hops.write(sources.toDF("node").selectExpr("node", "node AS source"), 0)]
-    while not levels[-1].isEmpty():
-        circles = materialize(lookup(memberships, levels[-1], ["node"]).groupBy("circle").agg(smallest_source))
-        reached = lookup(memberships, circles, ["circle"]).groupBy("node").agg(smallest_source)
-        # Hops are mutual, so a neighbour that is already known lies in one of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:])
-        levels.append(by_hops.write(reached.join(known, "node", "left_anti"), len(levels)))
-    return by_hops.read().selectExpr("node", "int(batch) AS hops", "source")
+    memberships, leaps, passes = materialize(memberships.toDF("circle", "node")), None, 0
+    nearest = _BestSoFar(sources.toDF("node").selectExpr("node", "0", "node AS source"), ["node"], ["hops", "source"])
+    while not nearest.improved.isEmpty():
+        if passes and passes % PASSES_PER_PHASE == 0:
+            settled = nearest.rows().where(F.col("hops") < passes).select("node")
+            superseded, memberships = memberships, materialize(lookup(memberships, settled, ["node"], "left_anti"))
+            release(superseded)
+            leaps = _leaps(memberships)
+        entered = lookup(memberships, nearest.improved, ["node"]).groupBy("circle")
+        circles = materialize(entered.agg(F.min(F.struct("hops", "source")).alias("via")))
+        offers = lookup(memberships, circles, ["circle"]).selectExpr("node", "via.hops + 1", "via.source")
+        if leaps is not None:
+            offers = offers.union(lookup(leaps, nearest.improved, ["node"]).selectExpr("end", "hops + steps", "source"))
+        nearest.offer(offers)
+        release(circles)
+        passes += 1
+    return nearest.rows()
+
+
+def _leaps(memberships: DataFrame) -> DataFrame:
+    """Paths of 1, 2, 4, ... ``steps`` from a ``node`` to an ``end`` along chains of two-node circles.
+
+    Pointer jumping doubles a path wherever it ends in a node with just two neighbours. A path remembers the node
+    that it enters ``first`` and the one that it leaves ``last``, so that it never turns back.
+    """
+    ends = memberships.groupBy("circle").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n"))
+    arcs = ends.where("n = 2 AND a != b").selectExpr("stack(2, a, b, b, a) AS (node, end)").distinct()
+    neighbours = arcs.groupBy("node").agg((F.count("*") == 2).alias("passable"))
+    single = lookup(arcs, neighbours, ["node"]).selectExpr("*", "end AS first", "node AS last", "1 AS steps")
+    level, count = materialize_counted(single)
+    levels = [level]
+    # With fewer paths left than the doubled length, doubling could only go round and round a ring.
+    while count >= 2 ** len(levels):
+        onward = level.where("passable").selectExpr("node AS end", "first AS next", "end AS far", "last AS before_far")
+        doubled = lookup(level, onward, ["end"]).where("next != last")
+        level, count = materialize_counted(
+            doubled.selectExpr("node", "far", "passable", "first", "before_far", "2 * steps").toDF(*level.columns)
+        )
+        levels.append(level)
+    return reduce(DataFrame.union, levels)

@@ -13,6 +13,7 @@ from firmlake.operators.graph.paths import nearest_source, roots_above
 from firmlake.operators.graph.rank import page_rank
 from firmlake.register import PARTNERS
 from firmlake.session import temporary_settings
+from firmlake.sources.batches import BatchTable
 from tests.support import assert_same_rows, frame, owns, person, query, rows_of
 
 
@@ -134,3 +135,28 @@ def test_the_largest_group_falls_into_small_closely_knit_communities(spark, medi
     members = [row for row in found if row.group_size == largest]
     assert max(row.community_size for row in members) < largest / 3
     assert fmean(row.cohesion for row in members) > 0.9
+
+
+def test_two_joined_cliques_split_however_many_unrelated_pairs_there_are(spark):
+    cliques = [[f"{clique}{member:07d}" for member in range(6)] for clique in (1, 2)]
+    partners = [owns(*pair) for members in cliques for pair in combinations(members, 2)]
+    partners += [owns(cliques[0][-1], cliques[1][0]), *(owns(f"5{pair:07d}", f"6{pair:07d}") for pair in range(2000))]
+    found = find_communities(frame(spark, PARTNERS.schema, partners), 1.0).where("group_size > 2")
+    assert rows_of(found.select("cnpj", "community_id")) == [(cnpj, group[0]) for group in cliques for cnpj in group]
+
+
+def test_long_chains_and_rings_take_few_passes(spark, monkeypatch):
+    links, sources = [*pairwise(range(1000)), *ring(range(2000, 2101)), *ring(range(3000, 3009)), (500, 4000)], [0, 2000]
+    passes, append = [], BatchTable.append
+    monkeypatch.setattr(BatchTable, "append", lambda table, rows: passes.append(rows) or append(table, rows))
+    memberships = frame(spark, "circle int, node int", [(n, node) for n, link in enumerate(links) for node in link])
+    found = nearest_source(memberships, frame(spark, "node int", [(source,) for source in sources]))
+    expected = [(node, node, 0) for node in range(1000)] + [(4000, 501, 0)]
+    assert_same_rows(rows_of(found), expected + [(2000 + n, min(n, 101 - n), 2000) for n in range(101)])
+    assert len(passes) < 30
+
+
+def test_a_junction_passes_on_more_roots_than_one_task_is_given(spark):
+    links = [*((root, -1) for root in range(1200)), (-1, -3), (-2, -3), (-3, -4)]
+    below = rows_of(roots_above(frame(spark, "parent int, child int", links)).where("node = -4"))
+    assert below == [(-4, -2, 2), *((-4, root, 3) for root in range(1200))]
