@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.relate import count_by, lookup
-from firmlake.sources.scratch import materialize, materialize_measured
+from firmlake.session import shuffle_partitions
+from firmlake.sources.scratch import materialize, materialize_measured, release
+
+# Working rows of larger sets are too many to shuffle, and each has little left to grow into.
+SPREAD_UP_TO = 2
 
 
 def distinct_baskets(df: DataFrame, items: Column) -> tuple[DataFrame, int]:
@@ -23,15 +27,36 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> dict[i
 
     A working row is one frequent set within one basket, with the basket's later ``items`` that may extend
     it. Working rows outnumber both baskets and counts, so they are never stored but derived again for each size.
+    A long basket is a few bytes that grow into millions of rows, so working rows are dealt out by their set before
+    they grow.
     """
-    working, members, found = baskets, [], {}
+    singles = baskets.select(F.explode("items").alias("item1"), "copies")
+    found = {1: materialize(_frequent(singles, ["item1"], min_baskets))}
+    working, members = _without_rare_items(baskets, found[1]), []
     for size in range(1, max_size + 1):
         extended = working.select(*members, "items", "copies", F.posexplode("items").alias("place", f"item{size}"))
         members = [*members, f"item{size}"]
-        counts = extended.groupBy(*members).agg(F.sum("copies").alias("baskets"))
-        found[size] = counts.where(F.col("baskets") >= min_baskets)
-        if size < max_size:
-            found[size] = materialize(found[size])
-            later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-            working = lookup(extended, found[size], members, "left_semi").withColumn("items", later_items)
+        if size > 1:
+            frequent = _frequent(extended, members, min_baskets)
+            found[size] = materialize(frequent) if size < max_size else frequent
+            extended = lookup(extended, found[size], members, "left_semi")
+        later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+        working = extended.withColumn("items", later_items).where(F.size("items") > 0)
+        if size <= SPREAD_UP_TO:
+            working = working.repartition(shuffle_partitions(baskets.sparkSession), *members, "items")
     return found
+
+
+def _frequent(rows: DataFrame, members: list[str], min_baskets: int) -> DataFrame:
+    return rows.groupBy(*members).agg(F.sum("copies").alias("baskets")).where(F.col("baskets") >= min_baskets)
+
+
+def _without_rare_items(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The baskets cut down to their frequent items and folded again. Storing them first makes their numbers stable."""
+    numbered = materialize(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    items = numbered.select("basket", "copies", F.explode("items").alias("item1"))
+    kept = lookup(items, frequent, ["item1"], "left_semi").groupBy("basket", "copies")
+    cut_down = kept.agg(F.sort_array(F.collect_list("item1")).alias("items")).where(F.size("items") > 1)
+    folded = materialize(cut_down.groupBy("items").agg(F.sum("copies").alias("copies")))
+    release(numbered)
+    return folded
