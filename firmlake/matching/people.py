@@ -22,14 +22,11 @@ from firmlake.operators.pairs import fan_out_join
 from firmlake.operators.relate import lookup
 from firmlake.plans.extract import Extract
 from firmlake.register import PARTNERS, PERSON_PARTNER
-from firmlake.sources.scratch import materialize, materialize_counted
+from firmlake.sources.scratch import materialize
 
 # Connecting words that are left out of Portuguese names at will.
 PARTICLES = ("DA", "DAS", "DE", "DO", "DOS")
 
-# Digits are a filler if more names use them than this many, plus this many times their fair share.
-FILLER_NAMES = 50
-
 # Names may differ by one edit per this many characters, and by two at most.
 CHARACTERS_PER_EDIT = 12
 
@@ -69,19 +66,15 @@ def resolve_people(partners: DataFrame) -> DataFrame:
 def _records(partners: DataFrame) -> DataFrame:
     """The distinct records with their cleaned name, usable digits, age bands as bits, and profile."""
     age_bit = F.expr("if(faixa_etaria RLIKE '^[1-9]$', shiftleft(1, try_cast(faixa_etaria AS int)), NULL)")
-    records, record_count = materialize_counted(
+    records = materialize(
         partners.where(F.col("identificador_socio") == PERSON_PARTNER)
         .groupBy(*PERSON)
         .agg(F.count("*").alias("partner_rows"), F.bit_or(age_bit).alias("ages"))
         .withColumns({"name": cleaned_name("nome_socio"), "digits": visible_digits("cnpj_cpf_socio")})
     )
-    uses = records.groupBy("digits").agg(F.count_distinct("name").alias("filler_uses"))
-    fillers = uses.where(F.col("filler_uses") > FILLER_NAMES * (1 + record_count / 10**6))
-    usable_digits = F.when(F.col("filler_uses").isNull(), F.col("digits"))
     # Without a name there is nothing to match on, so such a record is a profile of its own.
     profile = F.coalesce(F.concat(F.coalesce("digits", F.lit("")), F.lit("|"), "name"), F.to_json(F.struct(*PERSON)))
-    screened = lookup(records, materialize(fillers), ["digits"], "left").withColumn("digits", usable_digits)
-    return screened.withColumn("profile", profile)
+    return records.withColumn("profile", profile)
 
 
 def _side(profiles: DataFrame, key: str, name: str) -> DataFrame:

@@ -80,3 +80,11 @@ def test_every_personal_partner_record_is_resolved_once(spark, odd_dir, odd_db):
     found = partner_identity_resolution(spark, odd_dir).collect()
     assert_same_rows([(*row[:2], row.partner_rows) for row in found], query(odd_db, records))
     assert all(row.person_id for row in found)
+
+
+def test_variants_merge_however_many_other_names_share_their_digits(spark):
+    variants = ["JOAO CARLOS SILVA", "JOAO C SILVA", "JOAO CARLOS SYLVA"]
+    others = [f"PESSOA{number} NUMERO{number}" for number in range(600)]
+    partners = [person("1", name, "***123456**") for name in variants + others]
+    found = resolve_people(frame(spark, PARTNERS.schema, partners)).where("nome_socio LIKE 'JOAO%'")
+    assert found.select("person_name", "variants").distinct().collect() == [("JOAO CARLOS SYLVA", 3)]
