@@ -2,47 +2,66 @@
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.establishments import division
 from firmlake.functions.text import is_digits, without_accents
 from firmlake.models.common import is_test, store_examples
+from firmlake.operators.relate import count_by, lookup
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY, ESTABLISHMENTS
+from firmlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The model knows the most common words, of those in at least MIN_NAMES names; rarer ones are brand names.
-VOCABULARY_SIZE = 2**16
-MIN_NAMES = 5
-
-# Part of every name, so that the model always knows at least one word.
-ANY_NAME = "*"
+# A word's divisions are smoothed towards their overall shares as if by this many names, so a brand name says little.
+SMOOTHING_NAMES = 10
 
 
 def name_words(name: str) -> Column:
     """The distinct words of a name, in lower case and without accents."""
     words = F.regexp_extract_all(without_accents(F.lower(name)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_append(F.array_distinct(words), ANY_NAME)
+    return F.sort_array(F.array_distinct(words))
 
 
 def predict_divisions(landed: DataFrame) -> DataFrame:
-    """Every named establishment with its coded ``division``, if well formed, and the one its name suggests."""
+    """Every named establishment with its coded ``division``, if well formed, and the one its name suggests.
+
+    A name without a known word gets the commonest division, or an empty one if there is nothing to learn from.
+    """
     coded = F.when(is_digits("cod_cnaes", 7), division()).alias("division")
     named = landed.where(F.trim("nome") != "").select(*ESTABLISHMENT_KEY, "nome", is_test(), coded)
-    examples, training, training_rows = store_examples(named.withColumn("words", name_words("nome")), "division")
+    examples, training, _ = store_examples(named.withColumn("words", name_words("nome")), "division")
+    # A division has two digits, so these are a hundred rows at most.
+    sizes = dict(sorted(count_by(training, ["division"], "names").collect(), key=lambda row: (-row.names, row.division)))
+    sizes = sizes or {"": 1}
+    best = materialize(_best_divisions(examples, training, sizes))
+    predicted = F.lit(list(sizes))[F.coalesce("best", F.lit(0))].alias("predicted_division")
+    return lookup(examples, best, ["words"], "left").select(*named.columns, predicted)
+
+
+def _best_divisions(examples: DataFrame, training: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """For each set of ``words`` with a known one, the place in ``sizes`` of its likeliest division.
+
+    The model is a table with a row for every word, which names join, so the vocabulary may have any size.
+    """
+    divisions, shares = F.lit(list(sizes)), F.lit([size / sum(sizes.values()) for size in sizes.values()])
+    counts = count_by(training.select(F.explode("words").alias("word"), "division"), ["word", "division"], "names")
+    by_word = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("division", "names"))).alias("names"))
+
+    def log_lift(code: Column, share: Column) -> Column:
+        return F.coalesce(F.log1p(F.col("names")[code] / (SMOOTHING_NAMES * share)), F.lit(0.0))
 
-    divisions = StringIndexer(inputCol="division", outputCol="label").fit(training)
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(MIN_NAMES, training_rows)
+    model = materialize(by_word.select("word", F.zip_with(divisions, shares, log_lift).alias("lifts")))
+    uses = lookup(examples.select("words").distinct().withColumn("word", F.explode("words")), model, ["word"])
+    scores = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("word", "lifts"))),
+        F.transform(shares, lambda share: F.log(share)),
+        lambda sums, use: F.zip_with(sums, use["lifts"], lambda total, lift: total + lift),
     )
-    model = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.3)]).fit(divisions.transform(training))
-    as_code = IndexToString(inputCol="prediction", outputCol="predicted_division", labels=divisions.labels)
-    return as_code.transform(model.transform(examples)).select(*named.columns, "predicted_division")
+    scored = uses.groupBy("words").agg(scores.alias("scores"))
+    return scored.selectExpr("words", "int(array_position(scores, array_max(scores))) - 1 AS best")
 
 
 def held_out_accuracy(predicted: DataFrame) -> float | None:

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.establishments import division
-from firmlake.models.common import hashed_features, is_test, log_capital, store_examples
+from firmlake.models.common import (
+    MAX_ITERATIONS,
+    hashed_features,
+    is_test,
+    log_capital,
+    report_iterations,
+    store_examples,
+)
 from firmlake.operators.rows import keep_one_per_key
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY, ESTABLISHMENTS
@@ -32,9 +39,14 @@ def estimate_capital(companies: DataFrame, landed_establishments: DataFrame) ->
     described = companies.join(first_sites, "cnpj", "left").select(
         "cnpj", is_test(), log_capital(), *(feature.alias(name) for name, feature in features.items())
     )
-    examples, training, _ = store_examples(described, "log_capital")
-    regression = LinearRegression(labelCol="log_capital", solver="l-bfgs", regParam=0.05, maxIter=30, tol=1e-4)
+    examples, training, training_rows = store_examples(described, "log_capital")
+    if not training_rows:
+        return examples.selectExpr("cnpj", "is_test", "log_capital", "0D AS predicted_log_capital")
+    regression = LinearRegression(
+        labelCol="log_capital", solver="l-bfgs", regParam=0.05, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
     model = Pipeline(stages=[hashed_features(list(features)), regression]).fit(training)
+    report_iterations("the capital estimate", model.stages[-1].summary.totalIterations)
     return model.transform(examples).selectExpr("cnpj", "is_test", "log_capital", "prediction AS predicted_log_capital")
 
 

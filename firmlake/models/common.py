@@ -1,5 +1,6 @@
 """The held-out split and the feature encoding that the models share."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from firmlake.sources.scratch import materialize_measured
 
+log = logging.getLogger(__name__)
+
 HASHED_FEATURES = 2**14
+MAX_ITERATIONS = 100
 
 
 def is_test() -> Column:
@@ -21,10 +25,16 @@ def store_examples(examples: DataFrame, label: str) -> tuple[DataFrame, DataFram
     for_training = ~F.col("is_test") & F.col(label).isNotNull()
     stored, training_rows = materialize_measured(examples, F.count_if(for_training))
     if not training_rows:
-        raise ValueError(f"there is no row to learn {label} from")
+        log.warning("there is no row to learn %s from, so every prediction is the same", label)
     return stored, stored.where(for_training), training_rows
 
 
+def report_iterations(model_name: str, iterations: int) -> None:
+    """Warn if a fit was ended by ``MAX_ITERATIONS`` rather than by converging."""
+    if iterations >= MAX_ITERATIONS:
+        log.warning("%s had not converged after %d iterations", model_name, iterations)
+
+
 def hashed_features(columns: Sequence[str]) -> FeatureHasher:
     """Encode text columns as categories and the others as numbers, in a vector of fixed size.
 

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.establishments import division, is_active
-from firmlake.models.common import hashed_features, is_test, log_capital, store_examples
+from firmlake.models.common import (
+    MAX_ITERATIONS,
+    hashed_features,
+    is_test,
+    log_capital,
+    report_iterations,
+    store_examples,
+)
 from firmlake.operators.relate import lookup
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY
@@ -42,16 +49,23 @@ def score_early_closure(establishments: DataFrame, companies: DataFrame, extract
         closed_early.cast("double").alias("closed_early"),
         *(feature.alias(name) for name, feature in features.items()),
     )
-    examples, training, _ = store_examples(described, "closed_early")
-    regression = LogisticRegression(labelCol="closed_early", family="binomial", regParam=0.03, maxIter=30, tol=1e-4)
+    examples, training, training_rows = store_examples(described, "closed_early")
+    identity = [*ESTABLISHMENT_KEY, "is_test", F.col("closed_early").cast("boolean")]
+    if not training_rows:
+        return examples.select(*identity, F.lit(0.5).alias("risk"))
+    regression = LogisticRegression(
+        labelCol="closed_early", family="binomial", regParam=0.03, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
     model = Pipeline(stages=[hashed_features(list(features)), regression]).fit(training)
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(examples).select(*ESTABLISHMENT_KEY, "is_test", F.col("closed_early").cast("boolean"), risk)
+    report_iterations("the early closure model", model.stages[-1].summary.totalIterations)
+    return model.transform(examples).select(*identity, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
 def held_out_auc(scored: DataFrame) -> float:
-    """The area under the ROC curve on the test rows."""
+    """The area under the ROC curve on the test rows; not a number without any."""
     tested = scored.where("is_test").select("risk", F.col("closed_early").cast("double"))
+    if tested.isEmpty():
+        return float("nan")
     return BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="closed_early").evaluate(tested)
 
 

@@ -14,8 +14,8 @@ from firmlake.sources.scratch import materialize
 # How much a year's evidence counts relative to the year after it.
 LEVEL_MEMORY, PATTERN_MEMORY = 0.7, 0.85
 
-# Yearly growth factors beyond these come from too little history rather than from the economy.
-MIN_GROWTH, MAX_GROWTH = 0.75, 1.5
+# Added to the openings on both sides of the growth factor, so that a thin history draws it towards 1.
+PRIOR_OPENINGS = 20
 
 
 def forecast_openings(establishments: DataFrame, year: int) -> DataFrame:
@@ -54,9 +54,9 @@ def _level_per_opening(history: DataFrame) -> Column:
     years = history.withColumn("span", history.agg(F.max("years_ago")).scalar())
     later = F.sum(F.when(F.col("years_ago") < F.col("span"), _discounted(PATTERN_MEMORY)))
     earlier = F.sum(F.when(F.col("years_ago") > 1, _discounted(PATTERN_MEMORY) / PATTERN_MEMORY))
-    growth = F.least(F.greatest(F.coalesce(later / earlier, F.lit(1.0)), F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
-    ratio = LEVEL_MEMORY / growth
-    return years.agg(ratio * (1 - F.pow(ratio, F.max("span"))) / (1 - ratio)).scalar()
+    ratio = LEVEL_MEMORY * (F.zeroifnull(earlier) + PRIOR_OPENINGS) / (F.zeroifnull(later) + PRIOR_OPENINGS)
+    series = F.try_divide(ratio * (1 - F.pow(ratio, F.max("span"))), 1 - ratio)
+    return years.agg(F.coalesce(series, F.max("span"))).scalar()
 
 
 def openings_forecast(spark: SparkSession, extract_dir: str, year: int = 2023) -> DataFrame:

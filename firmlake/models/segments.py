@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.establishments import division
+from firmlake.models.common import MAX_ITERATIONS, report_iterations
 from firmlake.operators.relate import count_by, lookup
 from firmlake.plans.extract import Extract
 from firmlake.session import run_together
@@ -54,7 +55,9 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
         # MLlib fails if its seeding finds fewer than k distinct centres; each step finds at least one more.
-        model = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=20, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment")
+        model = k_means.fit(points)
+        report_iterations("a start of k-means", model.summary.numIter)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return (-used, model.summary.trainingCost), model
 

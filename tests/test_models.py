@@ -145,3 +145,26 @@ def test_every_company_gets_a_shell_score(spark, odd_dir):
     everyone = "SELECT cnpj, razao_social FROM ${valid_companies}"
     scored = checked_against(shell_scores.shell_company_scores(spark, odd_dir), odd_dir, everyone)
     assert all(scored[name].between(0, 1).all() for name in ["score", *shell_scores.WEIGHTS])
+
+
+def test_a_vocabulary_of_any_size_is_learnt(spark):
+    names = spark.range(140_000).selectExpr(
+        "if(id < 70000, '00000001', '00000005') AS cnpj",
+        "'0001' AS cnpj_ordem",
+        "concat('WORD', id % 70000) AS nome",
+        "concat(10 + id % 7, '00000') AS cod_cnaes",
+    )
+    assert activity_from_name.held_out_accuracy(activity_from_name.predict_divisions(names)) == 1
+
+
+@pytest.mark.parametrize("cnpjs", [[], ["00000005"]], ids=["empty", "held out only"])
+def test_without_training_rows_the_models_predict_a_constant(spark, cnpjs):
+    sites = [establishment(cnpj, nome="LOJA") for cnpj in cnpjs]
+    landed, companies = frame(spark, ESTABLISHMENTS.schema, sites), silver_companies(spark, map(company, cnpjs))
+    results = {
+        "": activity_from_name.predict_divisions(landed),
+        0.0: capital.estimate_capital(companies, landed),
+        0.5: early_closure.score_early_closure(silver_establishments(spark, sites), companies, 2023),
+    }
+    for constant, result in results.items():
+        assert [row[-1] for row in result.collect()] == [constant] * len(cnpjs)
