@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.conditions import first_that_holds
 from firmlake.register import RECORD_TABLES, DatasetSpec
 from firmlake.session import run_together
-from firmlake.sources.archive import RECORD_LINES, read_archive
+from firmlake.sources.archive import RECORD_LINES, delivered_lines
 from firmlake.sources.delivery import dataset_of, decode_line, has_unclosed_quote, parse_lines
 from firmlake.sources.scratch import materialize
 from firmlake.sources.tables import BRONZE, QUARANTINE, Layout, write_stage
@@ -26,9 +26,9 @@ def describe_files(lines: DataFrame) -> DataFrame:
     return sizes.select("file_name", dataset_of("file_name").alias("dataset"), *sizes.columns[1:])
 
 
-def delivery_manifest(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """List every file of an archived delivery, showing those that landing would ignore."""
-    return describe_files(read_archive(spark, archive_dir))
+def delivery_manifest(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    """List every file of a delivery or of its archive, showing those that landing would ignore."""
+    return describe_files(delivered_lines(spark, delivery_dir))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -71,6 +71,6 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
     return run_together(lines.sparkSession, jobs)[0]
 
 
-def malformed_line_quarantine(spark: SparkSession, archive_dir: str, root: str | None = None) -> DataFrame:
+def malformed_line_quarantine(spark: SparkSession, delivery_dir: str, root: str | None = None) -> DataFrame:
     """Land the record files strictly, holding back lines that lenient landing would silently pad or cut."""
-    return land_strictly(read_archive(spark, archive_dir, [RECORD_LINES]), Layout.at(spark, root))
+    return land_strictly(delivered_lines(spark, delivery_dir, [RECORD_LINES], numbered=True), Layout.at(spark, root))

@@ -12,7 +12,7 @@ from firmlake.functions.establishments import division
 from firmlake.plans.extract import Extract
 from firmlake.plans.recipes import is_valid_establishment
 from firmlake.register import ESTABLISHMENTS
-from firmlake.sources.archive import RECORD_LINES, archived_records, read_archive
+from firmlake.sources.archive import RECORD_LINES, archived_records, delivered_lines
 
 # The customary readings of the population stability index.
 SHIFTED_FROM, DIFFERENT_FROM = 0.1, 0.25
@@ -59,7 +59,10 @@ def measure_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the establishments of an archived delivery with the landed ones, before they replace them."""
-    delivered = archived_records(read_archive(spark, folder, [RECORD_LINES]), ESTABLISHMENTS)
-    return measure_drift(Extract(spark, folder).landed(ESTABLISHMENTS), delivered)
+def delivery_drift(spark: SparkSession, delivery_dir: str, extract_dir: str = "") -> DataFrame:
+    """Compare the establishments of a delivery or its archive with the landed ones, before they replace them.
+
+    Without an ``extract_dir``, the landed tables lie beside the delivery.
+    """
+    delivered = archived_records(delivered_lines(spark, delivery_dir, [RECORD_LINES]), ESTABLISHMENTS)
+    return measure_drift(Extract(spark, extract_dir or delivery_dir).landed(ESTABLISHMENTS), delivered)

@@ -2,13 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import quote, unquote, unquote_plus
+from urllib.parse import quote, unquote, unquote_plus, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.operators.ranking import with_running_total_by_slices
 from firmlake.register import DatasetSpec
-from firmlake.sources.delivery import dataset_of, decode_line, parse_lines
+from firmlake.sources.delivery import dataset_of, decode_line, line_bytes, parse_lines
 from firmlake.sources.files import Files, escape_glob, join_path
 from firmlake.sources.scratch import scratch_folder
 
@@ -23,8 +24,34 @@ def read_archive(spark: SparkSession, folder: str, tables: Sequence[str] = (RECO
     return spark.read.schema(LINE_SCHEMA).parquet(*paths)
 
 
+def delivered_lines(
+    spark: SparkSession, folder: str, tables: Sequence[str] = (RECORD_LINES, LIST_LINES), numbered: bool = False
+) -> DataFrame:
+    """``file_name, raw_bytes`` of a delivery, whether ``folder`` holds its archive or the files themselves.
+
+    ``numbered`` adds ``line_id``. For files that is the line's number in its file, which costs a shuffle. Spark
+    passes over files whose name starts with ``_`` or ``.``.
+    """
+    files = Files(spark)
+    if files.exists(join_path(folder, f"{RECORD_LINES}.parquet")):
+        return read_archive(spark, folder, tables).drop(*([] if numbered else ["line_id"]))
+    text = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
+    depth = urlsplit(files.uri(folder)).path.rstrip("/").count("/")
+    within = F.regexp_replace("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    lines = text.select(
+        F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        line_bytes().alias("raw_bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+    if not numbered:
+        return lines.drop("split")
+    ordered = lines.withColumns({"order": F.monotonically_increasing_id(), "one": F.lit(1)})
+    counted = with_running_total_by_slices(ordered, ["file_name"], F.col("split"), ["order"], "one")
+    return counted.selectExpr("running AS line_id", "file_name", "raw_bytes")
+
+
 def archived_records(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """A dataset as it would land, parsed straight from the archived lines."""
+    """A dataset as it would land, parsed straight from the ``delivered_lines``."""
     own = lines.where(dataset_of("file_name", [spec]).isNotNull() & (F.length("raw_bytes") > 0))
     return parse_lines(own, decode_line("raw_bytes"), spec)
 

@@ -59,10 +59,13 @@ def stream_delimited(spark: SparkSession, folder: str, spec: DatasetSpec, files_
 
 
 def _parse_text(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    return parse_lines(lines.where(~F.col("value").isin("", "\r")), decode_line(line_bytes()), spec)
+
+
+def line_bytes() -> Column:
+    """The bytes of a line from Spark's text reader, without the carriage return of a Windows line end."""
     raw = F.col("value").cast("binary")
-    without_return = F.when(F.col("value").endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1))
-    filled = lines.where(~F.col("value").isin("", "\r"))
-    return parse_lines(filled, decode_line(without_return.otherwise(raw)), spec)
+    return F.when(F.col("value").endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
 
 
 def decode_line(raw_bytes: Column | str) -> Column:
