@@ -7,18 +7,17 @@ here shows what one step alone keeps or makes of the landed values.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.conditions import all_of
 from firmlake.operators import columns, relate, rows
 from firmlake.plans.extract import Extract
-from firmlake.plans.recipes import DATE_COLUMNS, PUBLISHED_LETTER_MAP, conform_code_list
+from firmlake.plans.recipes import DATE_COLUMNS, PUBLISHED_LETTER_MAP, conform_code_list, establishment_rules
 from firmlake.register import (
     ACTIVITIES,
     CLOSED_LABEL,
     COMPANIES,
     ESTABLISHMENT_KEY,
     ESTABLISHMENTS,
-    FIRST_PLAUSIBLE_YEAR,
     MUNICIPALITIES,
-    STATES,
     STATUS_LABELS,
 )
 
@@ -27,6 +26,12 @@ def _establishment_columns(spark: SparkSession, extract_dir: str, *names: str) -
     return Extract(spark, extract_dir).landed(ESTABLISHMENTS).select(*ESTABLISHMENT_KEY, *names)
 
 
+def _passing(landed: DataFrame, *violations: str) -> DataFrame:
+    """The rows that pass silver's own rules against the named violations."""
+    rules = establishment_rules()
+    return landed.where(all_of(rules[violation] for violation in violations))
+
+
 def companies_named_by_position(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The landed companies under the column names that their positions give them."""
     return Extract(spark, extract_dir).landed(COMPANIES)
@@ -59,13 +64,12 @@ def establishments_with_required_values(spark: SparkSession, extract_dir: str) -
 
 def establishments_with_two_digit_status(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The landed establishments whose status is well formed."""
-    landed = _establishment_columns(spark, extract_dir, "st_cadastral")
-    return rows.keep_matching(landed, "st_cadastral", "[0-9]{2}")
+    return _passing(_establishment_columns(spark, extract_dir, "st_cadastral"), "bad_status")
 
 
 def establishments_in_a_state(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The landed establishments that lie in one of the 27 states, however its code is capitalised."""
-    return rows.keep_members(_establishment_columns(spark, extract_dir, "uf"), "uf", STATES)
+    return _passing(_establishment_columns(spark, extract_dir, "uf"), "bad_state")
 
 
 def dates_as_read(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -75,8 +79,8 @@ def dates_as_read(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def establishments_with_plausible_dates(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The landed establishments whose opening and status dates both lie in 1900 or later."""
-    dated = dates_as_read(spark, extract_dir)
-    return rows.keep_from_year(dated, ["dt_st_cadastral", "dt_inicio"], FIRST_PLAUSIBLE_YEAR)
+    landed = _establishment_columns(spark, extract_dir, *DATE_COLUMNS)
+    return columns.parse_compact_date(_passing(landed, "bad_start_date", "bad_status_date"), DATE_COLUMNS)
 
 
 def opening_months(spark: SparkSession, extract_dir: str) -> DataFrame:
