@@ -58,7 +58,7 @@ class TurnList:
 
 @dataclass(frozen=True)
 class ChatLayout:
-    """Records with all of ``paths`` are the turns of ``parts``, in order. In a path, ``[]`` stands for list elements."""
+    """Records with all of ``paths`` are the turns of ``parts``, in order. In a path, ``[]`` means list elements."""
 
     name: str
     paths: Sequence[str]

@@ -13,7 +13,7 @@ ROWS_AT_ONCE = 256
 
 
 class ChatTemplate:
-    """Writes a turn as ``opening, role, separator, text, closing``: by default ``<|user|>``, a new line, text, ``</s>``.
+    """Writes a turn as ``opening, role, separator, text, closing``: by default ``<|user|>``, line end, text, ``</s>``.
 
     No role or text can forge a marker. Wherever a ``control`` string occurs in one, with any backslashes between
     its characters, one more backslash goes after its first character, and reading takes one away. All other text

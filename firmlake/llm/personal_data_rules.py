@@ -52,7 +52,8 @@ IMPERSONAL_CUES = "version release build commit checksum sha digest isbn doi ord
 GIVEN_NAMES = """
     alice ana andreas anna antonio barbara camille carlos carmen daniel david elizabeth emma francisco hans james jane
     javier jean jennifer joão john josé juan julia klaus laura linda lucas luis manuel maria marie mary michael michel
-    nathalie patricia paul paulo pedro peter pierre richard robert sabine sarah sophie stefan susan thomas ursula william
+    nathalie patricia paul paulo pedro peter pierre richard robert sabine sarah sophie stefan susan thomas
+    ursula william
 """
 SURNAMES = """
     almeida becker bernard brown costa davis doe dubois durand fernández ferreira fischer garcía gonzález johnson jones

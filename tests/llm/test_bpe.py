@@ -52,7 +52,8 @@ def test_random_merges_with_ties_and_unreachable_tokens_encode_as_merging_one_by
 def test_random_unicode_encodes_as_in_the_library_even_with_tiny_memos(vocabulary, by_library, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 50)
     chance = random.Random(1)
-    common = [*" \t\n\u00a0\u0301aeΣİ1.'", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "ing"]
+    common = [*" \t\n\u00a0\u0301aeΣİ1.'", "'s", "'LL"]
+    common += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "ing"]
     rare = [chr(chance.choice([chance.randrange(0x3000), chance.randrange(0xE000, 0x20000)])) for _ in range(2000)]
     texts = ["".join(chance.choices(common * 200 + rare, k=chance.randrange(30))) for _ in range(2000)]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [by_library(text)[0] for text in texts]

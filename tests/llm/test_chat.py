@@ -10,9 +10,15 @@ from tests.support import frame, rows_of
 # All conversations in this module are made up for the tests.
 EXCHANGE = [("user", "Hi"), ("assistant", "Ho")]
 CONVERSIONS = [
-    ({"messages": [{"role": "user", "content": "Hi"}, {"content": "Ho", "role": "assistant"}], "prompt": "x"}, EXCHANGE),
+    (
+        {"messages": [{"role": "user", "content": "Hi"}, {"content": "Ho", "role": "assistant"}], "prompt": "x"},
+        EXCHANGE,
+    ),
     ({"messages": [{"role": "user", "content": [{"text": "H"}, {"image": 1}, {"text": "i"}]}]}, EXCHANGE[:1]),
-    ({"messages": [{"role": None, "content": '[{"text": 1}]'}, {"role": "tool"}]}, [("", '[{"text": 1}]'), ("tool", "")]),
+    (
+        {"messages": [{"role": None, "content": '[{"text": 1}]'}, {"role": "tool"}]},
+        [("", '[{"text": 1}]'), ("tool", "")],
+    ),
     ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Ho"}]}, EXCHANGE),
     ({"dialog": {"turns": [{"role": "user", "text": "Hi"}]}, "meta": {"deep": [[{"a": 1}]]}}, EXCHANGE[:1]),
     ({"instruction": "Add", "input": "1 1", "output": 2}, [("user", "Add\n\n1 1"), ("assistant", "2")]),

@@ -48,7 +48,8 @@ def base_spans(text: str) -> list[tuple]:
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(0)
-    parts = [*"@. -+_()é😀\n019", "a@b.c", "x_y", "255", "256", "0001", "1.2.3.4", "4111 1111 1111 1111", "+49 30 1234567"]
+    parts = [*"@. -+_()é😀\n019", "a@b.c", "x_y", "255", "256", "0001", "1.2.3.4"]
+    parts += ["4111 1111 1111 1111", "+49 30 1234567"]
     tangles = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(1500)]
     long_runs = ["7" * 200_000, "1 " * 100_000, "+1" + " " * 100_000, "a@b" + ".c" * 50_000, "é 1.2.3.4 " * 3000]
     rows = [*enumerate(tangles + long_runs), *odd_documents(), (None, "a@b.c_d@e.f"), (7, "1.1.1.1"), (7, "1.1.1.1")]
@@ -59,7 +60,12 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
 
 def test_the_labelers_add_private_spans_without_python_and_leave_harmless_text_alone(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: plans.append(plan_of(w._df)) or write(w, *a, **k))
+
+    def note_plan_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
     texts = [*PRIVATE, *HARMLESS, "x" * 300_000 + " @"]
     found = find_personal_data(documents(spark, enumerate(texts)))
     spans = {texts[i]: [(s.kind, texts[i][s.start : s.end]) for s in spans] for i, spans in found.collect() if spans}
