@@ -34,8 +34,8 @@ def predict_divisions(landed: DataFrame) -> DataFrame:
     named = landed.where(F.trim("nome") != "").select(*ESTABLISHMENT_KEY, "nome", is_test(), coded)
     examples, training, _ = store_examples(named.withColumn("words", name_words("nome")), "division")
     # A division has two digits, so these are a hundred rows at most.
-    sizes = dict(sorted(count_by(training, ["division"], "names").collect(), key=lambda row: (-row.names, row.division)))
-    sizes = sizes or {"": 1}
+    counted = count_by(training, ["division"], "names").collect()
+    sizes = dict(sorted(counted, key=lambda row: (-row.names, row.division))) or {"": 1}
     best = materialize(_best_divisions(examples, training, sizes))
     predicted = F.lit(list(sizes))[F.coalesce("best", F.lit(0))].alias("predicted_division")
     return lookup(examples, best, ["words"], "left").select(*named.columns, predicted)
@@ -48,7 +48,8 @@ def _best_divisions(examples: DataFrame, training: DataFrame, sizes: dict[str, i
     """
     divisions, shares = F.lit(list(sizes)), F.lit([size / sum(sizes.values()) for size in sizes.values()])
     counts = count_by(training.select(F.explode("words").alias("word"), "division"), ["word", "division"], "names")
-    by_word = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("division", "names"))).alias("names"))
+    by_division = F.map_from_entries(F.collect_list(F.struct("division", "names")))
+    by_word = counts.groupBy("word").agg(by_division.alias("names"))
 
     def log_lift(code: Column, share: Column) -> Column:
         return F.coalesce(F.log1p(F.col("names")[code] / (SMOOTHING_NAMES * share)), F.lit(0.0))

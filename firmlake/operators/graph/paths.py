@@ -130,7 +130,7 @@ def _leaps(memberships: DataFrame) -> DataFrame:
     Pointer jumping doubles a path wherever it ends in a node with just two neighbours. A path remembers the node
     that it enters ``first`` and the one that it leaves ``last``, so that it never turns back.
     """
-    ends = memberships.groupBy("circle").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n"))
+    ends = memberships.groupBy("circle").agg(F.min("node"), F.max("node"), F.count("*")).toDF("circle", "a", "b", "n")
     arcs = ends.where("n = 2 AND a != b").selectExpr("stack(2, a, b, b, a) AS (node, end)").distinct()
     neighbours = arcs.groupBy("node").agg((F.count("*") == 2).alias("passable"))
     single = lookup(arcs, neighbours, ["node"]).selectExpr("*", "end AS first", "node AS last", "1 AS steps")

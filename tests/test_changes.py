@@ -77,7 +77,8 @@ def test_late_updates_correct_the_stored_history(spark, lake):
     def apply(*updates):
         history = StatusHistory(spark, lake)
         history.apply(updates_frame(spark, updates))
-        assert rows_of(spark.read.parquet(lake.path(SILVER, "status_history")).drop("bucket")) == rows_of(history.rows())
+        plainly_read = spark.read.parquet(lake.path(SILVER, "status_history"))
+        assert rows_of(plainly_read.drop("bucket")) == rows_of(history.rows())
         return rows_of(history.rows().select("cnpj", "version_no", "st_cadastral", "valid_from", "valid_to"))
 
     january, february, march = (datetime(2024, month, 1) for month in (1, 2, 3))

@@ -146,7 +146,8 @@ def test_two_joined_cliques_split_however_many_unrelated_pairs_there_are(spark):
 
 
 def test_long_chains_and_rings_take_few_passes(spark, monkeypatch):
-    links, sources = [*pairwise(range(1000)), *ring(range(2000, 2101)), *ring(range(3000, 3009)), (500, 4000)], [0, 2000]
+    links = [*pairwise(range(1000)), *ring(range(2000, 2101)), *ring(range(3000, 3009)), (500, 4000)]
+    sources = [0, 2000]
     passes, append = [], BatchTable.append
     monkeypatch.setattr(BatchTable, "append", lambda table, rows: passes.append(rows) or append(table, rows))
     memberships = frame(spark, "circle int, node int", [(n, node) for n, link in enumerate(links) for node in link])

@@ -112,7 +112,8 @@ def test_exact_repeats_are_no_conflict(spark, extract_dir):
 
 def test_the_star_keeps_unlisted_codes(spark, extract_dir):
     star = star_schema_export(spark, extract_dir)
-    shown = star.select("place_key", "municipio", "activity_key", "atividade", "status", "opening_year", "establishments")
+    dimensions = ["place_key", "municipio", "activity_key", "atividade"]
+    shown = star.select(*dimensions, "status", "opening_year", "establishments")
     assert rows_of(shown) == [(1, "VILA", 1, None, "Ativa", 2010, 3), (2, None, 1, None, "Baixada", 2010, 1)]
 
 

@@ -85,7 +85,8 @@ def test_a_late_update_counts_on_its_own_day(spark, feed, lake):
     with stopping_before(GOLD):
         feed(DailyStatusCounts, on_time, update(3, "2024-01-01T23:59", received_at="2024-07-01", uf="sp"))
     result = feed(DailyStatusCounts).result()
-    assert rows_of(spark.read.parquet(lake.path(GOLD, DailyStatusCounts.name)).select(result.columns)) == rows_of(result)
+    plainly_read = spark.read.parquet(lake.path(GOLD, DailyStatusCounts.name))
+    assert rows_of(plainly_read.select(result.columns)) == rows_of(result)
     assert rows_of(result) == [
         (date(2024, 1, 1), "SP", "Ativa", 2, 1, 1),
         (date(2024, 6, 30), "SP", "Ativa", 1, 0, 0),
