@@ -27,7 +27,7 @@ FOLDER_HELP = {
     "old": "folder with the earlier landed extract",
     "new": "folder with the later landed extract",
 }
-VALUE_READERS = {int: int, float: float, date: date.fromisoformat}
+VALUE_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def land(args: argparse.Namespace) -> None:
