@@ -14,6 +14,7 @@ import pickle
 import re
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_lowercase
 
@@ -31,6 +32,12 @@ PIECE_BYTES = 1 << 20
 # The most entries in each of a worker's three memos.
 MEMO_ENTRIES = 340_000
 
+# Byte-level vocabularies write a visible Latin-1 byte as its own character, and number the others from 256.
+HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_OF_STAND_IN = dict(enumerate(HIDDEN_BYTES, 256))
+# Where white space is kept, it leads a word, so no word continues from a visible character into a space.
+BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+
 
 class MergeRules:
     """The merges of a vocabulary, each making a new token. Tokens are numbered in the order in which they are made."""
@@ -109,7 +116,7 @@ class MergeRules:
 
 
 class Vocabulary:
-    """A ``tokenizer.json`` with byte-level BPE that marks word ends and drops white space.
+    """A ``tokenizer.json`` with byte-level BPE that either keeps all white space, or drops it and marks word ends.
 
     The file's own normaliser and pre-tokeniser find the words, so that even rare characters are classed as the
     ``tokenizers`` library classes them. Its model is not used. Special tokens inside a text keep their ids.
@@ -118,10 +125,12 @@ class Vocabulary:
     def __init__(self, path: str) -> None:
         description = Path(path).read_text(encoding="utf-8")
         config, library = json.loads(description), Tokenizer.from_str(description)
-        _require_supported(config, library)
-        model = config["model"]
+        model, keeps_space = config["model"], _keeps_space(config)
+        if not (_is_plain_bpe(config) and (keeps_space or _marks_word_ends(config, library))):
+            raise ValueError("only plain byte-level BPE that keeps white space or marks word ends is supported")
+        self._split = _split_before_spaces if keeps_space else split_words
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self._word_end = model["end_of_word_suffix"]
+        self._word_end = model["end_of_word_suffix"] or ""
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -131,13 +140,15 @@ class Vocabulary:
         self._rules = MergeRules(alphabet, merges)
         self._ids = [model["vocab"][token] for token in self._rules.tokens]
         by_id = {number: token for token, number in (model["vocab"] | self._special).items()}
-        self.tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
+        if keeps_space:
+            by_id = {number: self._bytes_of(token) for number, token in by_id.items()}
+        self.tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
         self._by_chunk: dict[str, bytes] = {}
         self._by_word: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        chunks, offsets = split_words(texts)
+        chunks, offsets = self._split(texts)
         coded, known = chunks.dictionary_encode(), self._by_chunk.get
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         packed = pa.array([known(chunk) or self._encode_chunk(chunk) for chunk in distinct], pa.large_binary())
@@ -145,7 +156,7 @@ class Vocabulary:
         return pa.ListArray.from_arrays(pa.array(bounds[offsets] // 4, pa.int32()), data.view(np.int32))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        """The ids, four bytes each, of a stretch of text without white space."""
+        """The ids, four bytes each, of a stretch of text that no word reaches out of."""
         if chunk.isascii() and chunk.isalpha() and chunk.islower():
             return self._by_word.get(chunk) or self._encode_word(chunk)
         packed = []
@@ -153,7 +164,8 @@ class Vocabulary:
             if part in self._special:
                 packed.append(array("i", [self._special[part]]).tobytes())
             else:
-                for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(part)):
+                normalized = self._normalizer.normalize_str(part) if self._normalizer else part
+                for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized):
                     packed.append(self._by_word.get(word) or self._encode_word(word))
         return _remember(self._by_chunk, chunk, b"".join(packed))
 
@@ -161,6 +173,9 @@ class Vocabulary:
         tokens = self._rules.encode([*word[:-1], word[-1] + self._word_end])
         return _remember(self._by_word, word, array("i", [self._ids[token] for token in tokens]).tobytes())
 
+    def _bytes_of(self, token: str) -> bytes:
+        return token.encode() if token in self._special else token.translate(BYTE_OF_STAND_IN).encode("latin-1")
+
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` for every whole text; ``with_decoded`` adds what ``decode_ids`` would, in the same pass.
@@ -179,9 +194,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = F
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, decoded``: the tokens of ``ids`` joined by spaces, as for any tokenizer file without a decoder.
+    """``doc_id, decoded``: the original text if the vocabulary keeps white space, or else its tokens joined by spaces.
 
-    Null and unknown ids are skipped, and a null list counts as empty.
+    Null and unknown ids are skipped, and a null list counts as empty. A character that lacks bytes becomes U+FFFD.
     """
     tokens, schema = vocabulary.tokens, extended_schema(encoded.select("doc_id"), "decoded string")
 
@@ -197,7 +212,15 @@ def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     spelled, offsets = tokens.take(ids.flatten()), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
     if spelled.null_count:
         offsets = offsets_of(spelled.is_valid().to_numpy(zero_copy_only=False))[offsets]
-    return join_words(spelled.drop_null(), offsets)
+    if tokens.type == pa.string():
+        return join_words(spelled.drop_null(), offsets)
+    data, bounds = utf8_bytes(spelled.drop_null())
+    return pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds[offsets])], pa.string())
+
+
+def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    lists = pa.array([BEFORE_SPACE.split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+    return lists.values, lists.offsets.to_numpy()
 
 
 def _remember(memo: dict, key: str | int, value: bytes | bool) -> bytes | bool:
@@ -213,16 +236,26 @@ def _remember(memo: dict, key: str | int, value: bytes | bool) -> bytes | bool:
     return value
 
 
-def _require_supported(config: dict, library: Tokenizer) -> None:
-    model, normalizer, splitter = config["model"], library.normalizer, library.pre_tokenizer
-    words = normalizer and splitter and splitter.pre_tokenize_str(normalizer.normalize_str(f"{ascii_lowercase} \t\né"))
-    drops_space = [word for word, _ in words or []] == [ascii_lowercase, "Ã©"]
-    extras = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+def _is_plain_bpe(config: dict) -> bool:
+    extras = [config["model"].get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in config["added_tokens"]:
         extras += [token["normalized"], token["single_word"], re.search(r"\s", token["content"])]
-    plain = not config["decoder"] and not any(extras)
-    if not (model["type"] == "BPE" and model["end_of_word_suffix"] and drops_space and plain):
-        raise ValueError("only plain byte-level BPE that marks word ends and drops white space is supported")
+    return config["model"]["type"] == "BPE" and not any(extras)
+
+
+def _keeps_space(config: dict) -> bool:
+    splitter, decoder = config["pre_tokenizer"] or {}, config["decoder"] or {}
+    changes = [config["normalizer"], splitter.get("add_prefix_space"), config["model"].get("end_of_word_suffix")]
+    changes += [token["lstrip"] or token["rstrip"] for token in config["added_tokens"]]
+    byte_level = splitter.get("type") == decoder.get("type") == "ByteLevel"
+    return byte_level and splitter.get("use_regex", True) and not any(changes)
+
+
+def _marks_word_ends(config: dict, library: Tokenizer) -> bool:
+    normalizer, splitter = library.normalizer, library.pre_tokenizer
+    words = normalizer and splitter and splitter.pre_tokenize_str(normalizer.normalize_str(f"{ascii_lowercase} \t\né"))
+    drops_space = [word for word, _ in words or []] == [ascii_lowercase, "Ã©"]
+    return drops_space and bool(config["model"]["end_of_word_suffix"]) and not config["decoder"]
 
 
 class _WithItsCode:

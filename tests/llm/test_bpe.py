@@ -1,3 +1,4 @@
+import json
 import random
 from pathlib import Path
 
@@ -7,19 +8,30 @@ from tokenizers import Tokenizer
 
 from firmlake.llm import bpe
 from firmlake.llm.bpe import MergeRules, Vocabulary, decode_ids, encode_texts
-from firmlake.llm.queries import token_digests
+from firmlake.llm.queries import TOKENIZER_FILE, token_digests
 from tests.llm.corpora import documents, odd_documents, sha256
 from tests.support import frame, in_order, rows_of
 
+LOSSLESS_FILE = "byte_bpe_50k.json"
+
+
+@pytest.fixture(scope="module", params=[TOKENIZER_FILE, LOSSLESS_FILE])
+def either_path(tokenizer_path, request):
+    return str(Path(tokenizer_path).with_name(request.param))
+
 
 @pytest.fixture(scope="module")
-def vocabulary(tokenizer_path):
-    return Vocabulary(tokenizer_path)
+def vocabulary(either_path):
+    return Vocabulary(either_path)
 
 
 @pytest.fixture(scope="module")
-def by_library(tokenizer_path):
-    library = Tokenizer.from_file(tokenizer_path)
+def by_library(either_path):
+    return library_codec(either_path)
+
+
+def library_codec(path: str):
+    library = Tokenizer.from_file(path)
 
     def encode_and_decode(text: str | None) -> tuple[list[int], str]:
         ids = library.encode(text or "", add_special_tokens=False).ids
@@ -72,13 +84,28 @@ def test_decoding_skips_null_and_unknown_ids(spark, vocabulary, by_library):
     assert rows_of(decode_ids(stored, vocabulary)) == [(1, decoded), (2, ""), (3, "")]
 
 
-def test_the_sample_corpus_has_the_digests_of_the_library(spark, small_dir, small_db, by_library):
+def test_the_sample_corpus_has_the_digests_of_the_library(spark, small_dir, small_db, tokenizer_path):
+    by_library = library_codec(tokenizer_path)
     texts = small_db.execute("SELECT doc_id, text FROM documents").fetchall()
     encoded = [(doc_id, *by_library(text)) for doc_id, text in texts]
     expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, ids, text in encoded]
     assert rows_of(token_digests(spark, small_dir)) == in_order(expected)
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(tokenizer_path):
-    with pytest.raises(ValueError, match="marks word ends"):
-        Vocabulary(str(Path(tokenizer_path).with_name("byte_bpe_50k.json")))
+def test_a_vocabulary_that_keeps_white_space_gives_the_texts_back(spark, tokenizer_path):
+    lossless = Vocabulary(str(Path(tokenizer_path).with_name(LOSSLESS_FILE)))
+    rows = list(enumerate(["", " Two  spaces\t\n \u00a0 é ", "a  <|endoftext|> 😀", "".join(map(chr, range(256)))]))
+    assert rows_of(decode_ids(encode_texts(documents(spark, rows).coalesce(1), lossless), lossless)) == rows
+
+    cut_short = lossless.encode(pa.array(["a😀"])).to_pylist()[0][:-1]
+    stored = frame(spark, "doc_id long, ids array<int>", [(1, cut_short)])
+    assert rows_of(decode_ids(stored, lossless)) == [(1, "a\ufffd")]
+
+
+@pytest.mark.parametrize("part, option, value", [("model", "dropout", 0.1), ("pre_tokenizer", "use_regex", False)])
+def test_a_tokenizer_whose_ids_would_differ_is_refused(tokenizer_path, tmp_path, part, option, value):
+    config = json.loads(Path(tokenizer_path).with_name(LOSSLESS_FILE).read_bytes())
+    config[part][option] = value
+    (tmp_path / "changed.json").write_text(json.dumps(config))
+    with pytest.raises(ValueError, match="only plain byte-level BPE"):
+        Vocabulary(str(tmp_path / "changed.json"))
