@@ -5,45 +5,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firmlake.changes.updates import CHANGED, INSERTED
+from firmlake.functions.dates import time_slot
+from firmlake.plans.extract import Extract
 from firmlake.register import CLOSED_CODE, ESTABLISHMENT_KEY
-from firmlake.sources.tables import GOLD, read_stage
+from firmlake.sources.tables import GOLD, Layout, read_stage
 from firmlake.streaming.job import StreamJob
 from firmlake.streaming.replay import replay_updates
 
 QUICK_HOURS = 30 * 24
-
-# Adaptive execution cannot split a stream's hot key, so each establishment's closures are spread over this
-# many join keys, and its openings are copied to all of them. A checkpoint depends on the number.
 SALTS = 8
 
 
-def quick_closures(updates: DataFrame) -> DataFrame:
+def quick_closures(updates: DataFrame, salts: int = SALTS) -> DataFrame:
     """Pair each opening with the closures of its establishment that take effect within ``QUICK_HOURS`` of it."""
-    kind = F.col("change_kind")
+    pairs = candidate_pairs(updates, salts)
+    quick = pairs.where(f"closed_at BETWEEN opened_at AND opened_at + INTERVAL {QUICK_HOURS} HOURS")
+    return quick.select("opening_id", "closure_id", *ESTABLISHMENT_KEY, "cod_municipio", "opened_at", "closed_at")
+
+
+def candidate_pairs(updates: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Each opening beside its establishment's closures in the same or the next time slot of ``QUICK_HOURS``.
+
+    However long a busy establishment's log grows, an event thus meets only those of two slots. Adaptive execution
+    cannot split a stream's hot key, so the closures of a slot are also spread over ``salts`` join keys, and the
+    openings are copied to all of them.
+    """
+    kind, seconds = F.col("change_kind"), QUICK_HOURS * 3600
+    opening_slot = time_slot("opened_at", seconds)
     openings = (
         updates.where(kind == INSERTED)
         .selectExpr("update_id AS opening_id", *ESTABLISHMENT_KEY, "cod_municipio", "changed_at AS opened_at")
         .dropDuplicates(["opening_id"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .withColumn("slot", F.explode(F.array(opening_slot, opening_slot + 1)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     closures = (
         updates.where((kind == CHANGED) & (F.col("st_cadastral") == CLOSED_CODE))
         .selectExpr("update_id AS closure_id", *ESTABLISHMENT_KEY, "changed_at AS closed_at")
         .dropDuplicates(["closure_id"])
-        .withColumn("salt", F.pmod(F.hash("closure_id"), SALTS))
+        .withColumns({"slot": time_slot("closed_at", seconds), "salt": F.pmod(F.hash("closure_id"), salts)})
     )
-    pairs = openings.join(closures, [*ESTABLISHMENT_KEY, "salt"])
-    quick = pairs.where(f"closed_at BETWEEN opened_at AND opened_at + INTERVAL {QUICK_HOURS} HOURS")
-    return quick.select("opening_id", "closure_id", *ESTABLISHMENT_KEY, "cod_municipio", "opened_at", "closed_at")
+    return openings.join(closures, [*ESTABLISHMENT_KEY, "slot", "salt"])
 
 
 class QuickClosures(StreamJob):
-    """Joins the stream with itself, so that either side may come first; Spark's file sink appends each alert once."""
+    """Joins the stream with itself, so that either side may come first; Spark's file sink appends each alert once.
+
+    More ``salts`` spread a busy establishment over more tasks and keep more state. A checkpoint depends on the number.
+    """
 
     name = "quick_closures"
 
+    def __init__(self, extract: Extract, layout: Layout, salts: int = SALTS) -> None:
+        super().__init__(extract, layout)
+        self._salts = salts
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return quick_closures(arrivals).writeStream.format("parquet").option("path", self.layout.path(GOLD, self.name))
+        alerts = quick_closures(arrivals, self._salts)
+        return alerts.writeStream.format("parquet").option("path", self.layout.path(GOLD, self.name))
 
     def result(self) -> DataFrame:
         return read_stage(self.spark, self.layout, GOLD, self.name)

@@ -1,6 +1,6 @@
 """Streaming jobs that are stopped in the middle of a batch and started again."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,13 +12,14 @@ from firmlake.streaming.arriving_files import ArrivingFiles
 from firmlake.streaming.clean_updates import CleanUpdates
 from firmlake.streaming.daily_counts import DailyStatusCounts
 from firmlake.streaming.live_counts import LiveMunicipalityCounts
-from firmlake.streaming.quick_closures import QuickClosures
+from firmlake.streaming.quick_closures import QuickClosures, candidate_pairs, quick_closures
 from firmlake.streaming.sessions import FilingSessions
 from tests.support import (
     establishment,
     rows_of,
     stopping_before,
     update,
+    updates_frame,
     write_delivered_file,
     write_extract,
     write_rows,
@@ -130,3 +131,15 @@ def test_a_closure_may_arrive_before_its_opening(feed):
     opening = update(1, "2024-01-01", "I")
     alerts = feed(QuickClosures, opening, opening, closures[0]).result()
     assert rows_of(alerts.select("opening_id", "closure_id")) == [(1, 2), (1, 5)]
+
+
+def test_a_busy_establishment_is_paired_slot_by_slot(spark):
+    days = [str(date(2020, 1, 1) + timedelta(days=10 * number)) for number in range(150)]
+    openings = [update(number, day, "I") for number, day in enumerate(days)]
+    closures = [update(1000 + number, day, st_cadastral="08") for number, day in enumerate(days)]
+    updates = updates_frame(spark, openings + closures)
+    expected = [(first, 1000 + last) for first in range(150) for last in range(first, min(first + 4, 150))]
+    assert sorted(rows_of(quick_closures(updates).select("opening_id", "closure_id"))) == expected
+
+    per_join_key = [pairs for *_, pairs in rows_of(candidate_pairs(updates).groupBy("slot", "salt").count())]
+    assert sum(per_join_key) < 2 * len(expected) and max(per_join_key) < len(expected) / 20
