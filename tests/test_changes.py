@@ -153,7 +153,7 @@ def test_a_batch_of_one_key_reads_only_its_bucket_which_does_not_grow(spark, ext
         return rows
 
     monkeypatch.setattr(PartitionedTable, "read", watched)
-    for number in range(3):
+    for number in range(20):
         # The history has to keep every new event, so it is sent a known one again.
         table.apply(updates_frame(spark, [update(100 + number if job == "mart" else 7, "2024-01-01", cnpj="7")]))
     ((folders, rows),) = reads

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.network.groups import find_communities, partner_communities
 from firmlake.operators.graph.components import connected_components, strong_components
@@ -161,3 +162,11 @@ def test_a_junction_passes_on_more_roots_than_one_task_is_given(spark):
     links = [*((root, -1) for root in range(1200)), (-1, -3), (-2, -3), (-3, -4)]
     below = rows_of(roots_above(frame(spark, "parent int, child int", links)).where("node = -4"))
     assert below == [(-4, -2, 2), *((-4, root, 3) for root in range(1200))]
+
+
+def test_what_a_junction_with_many_roots_passes_on_is_spread_over_tasks(spark):
+    links = [*((root, 0) for root in range(1, 4001)), *((0, -leaf) for leaf in range(1, 51))]
+    below = roots_above(frame(spark, "parent int, child int", links)).where("node < 0")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = [rows for _, rows in rows_of(below.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 4000 * 50 and max(per_task) < sum(per_task) / 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from firmlake.analytics.lifecycle import shift_share
 from firmlake.changes.movements import arrival_delays, before_and_after, count_moves, count_transitions
 from firmlake.network.succession import find_successors
+from firmlake.operators import itemsets
 from firmlake.operators.itemsets import distinct_baskets, frequent_sets
 from firmlake.plans import silver, steps
 from firmlake.plans.star import star_schema_export
@@ -141,11 +142,14 @@ def test_a_folder_of_files_and_its_archive_give_the_same_findings(spark, tmp_pat
         assert_same_rows(of_files, of_archive)
 
 
-def test_long_baskets_are_dealt_out_before_they_grow(spark):
+def test_long_baskets_are_dealt_out_before_they_grow(spark, monkeypatch):
+    grown, frequent = [], itemsets._frequent
+    monkeypatch.setattr(itemsets, "_frequent", lambda rows, *rest: grown.append(rows) or frequent(rows, *rest))
     rows = spark.range(3, numPartitions=1).selectExpr("array_append(sequence(1L, 20L), 100 + id) AS codes")
     found = frequent_sets(distinct_baskets(rows, F.col("codes"))[0], min_baskets=3, max_size=4)
     assert [sets.count() for sets in found.values()] == [comb(20, size) for size in found]
     assert plan_of(found[4]).count("REPARTITION_BY_NUM") == 2
+    assert max(rows for _, rows in rows_of(grown[-1].groupBy(F.spark_partition_id()).count())) < comb(20, 4) / 4
 
 
 def test_only_working_tables_are_ever_released(spark, extract_dir):
