@@ -1,21 +1,23 @@
 """Turning chat and instruction records of many layouts into canonical turns.
 
-A record's fingerprint is the hash of its nested field paths. Each distinct fingerprint selects, once, the first
-layout whose paths it has. A layout is plain data that says which fields make which turns, and is applied as a
-column expression. A new dataset thus needs a new entry, and ``layout_census`` shows which paths still lack one.
+A record's fingerprint is the hash of its nested field paths, and selects the first layout whose paths it has. A
+layout is plain data that says which fields make which turns, and is applied as a column expression. A new dataset
+thus needs a new entry, and ``layout_census`` shows which paths still lack one.
+
+Converting is one scan without a shuffle, so it does not matter how many records share a fingerprint.
 """
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.conditions import code_label, first_that_holds
-from firmlake.operators.relate import count_by, lookup
-from firmlake.sources.scratch import materialize
+from firmlake.functions.conditions import code_label
+from firmlake.operators.relate import count_by
 
 
 @dataclass(frozen=True)
@@ -97,9 +99,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[ChatLayout] = LAYOUTS)
     A null role or text becomes empty. A record that is null, is no JSON or fits no layout keeps its row, with null
     turns. Other columns are ignored, null and repeated ids pass through, and an empty table gives no rows.
     """
-    selected = materialize(layout_census(records, layouts).where("layout IS NOT NULL").select("fingerprint", "layout"))
-    fingerprinted = _with_fingerprint(records.select("conv_id", "record"))
-    matched = lookup(fingerprinted, selected, ["fingerprint"], "left")
+    matched = _with_shape(records.select("conv_id", "record"), layouts)
     turns = [
         F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("parsed")) for part in layout.parts)))
         for layout in layouts
@@ -110,9 +110,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[ChatLayout] = LAYOUTS)
 
 def layout_census(records: DataFrame, layouts: Sequence[ChatLayout] = LAYOUTS) -> DataFrame:
     """``fingerprint, paths, records, layout`` for each shape of ``record``; the layout is null if none fits."""
-    fits = {layout.name: F.size(F.array_except(F.lit(list(layout.paths)), "paths")) == 0 for layout in layouts}
-    shapes = count_by(_with_fingerprint(records.select("record")), ["fingerprint", "paths"], "records")
-    return shapes.withColumn("layout", first_that_holds(fits))
+    shapes = count_by(_with_shape(records.select("record"), layouts), ["fingerprint", "paths", "layout"], "records")
+    return shapes.select("fingerprint", "paths", "records", "layout")
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
@@ -145,13 +144,23 @@ def _paths_below(value: object, path: str) -> Iterator[str]:
             yield from _paths_below(element, f"{path}[]")
 
 
-def _with_fingerprint(records: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<string>")
-    def paths_of(texts: pa.Array) -> pa.Array:
-        return pa.array([field_paths(text.as_py()) for text in texts], pa.list_(pa.string()))
+def _with_shape(records: DataFrame, layouts: Sequence[ChatLayout]) -> DataFrame:
+    """Add ``fingerprint, paths, layout``. The layouts are searched once for each fingerprint of a batch."""
+    needs = [(layout.name, set(layout.paths)) for layout in layouts]
+    shape = pa.struct({"fingerprint": pa.string(), "paths": pa.list_(pa.string()), "layout": pa.string()})
+
+    @F.arrow_udf("struct<fingerprint: string, paths: array<string>, layout: string>")
+    def shapes_of(texts: pa.Array) -> pa.Array:
+        shapes, selected = [], {}
+        for text in texts:
+            paths = field_paths(text.as_py())
+            fingerprint = sha256("\n".join(paths).encode()).hexdigest()
+            if fingerprint not in selected:
+                selected[fingerprint] = next((name for name, needed in needs if needed.issubset(paths)), None)
+            shapes.append((fingerprint, paths, selected[fingerprint]))
+        return pa.array(shapes, shape)
 
-    with_paths = records.withColumn("paths", paths_of("record"))
-    return with_paths.withColumn("fingerprint", F.sha2(F.array_join("paths", "\n"), 256))
+    return records.withColumn("shape", shapes_of("record")).select(*records.columns, "shape.*")
 
 
 def _get(variant: Column, path: str, kind: str = "string") -> Column:

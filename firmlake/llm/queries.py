@@ -22,7 +22,6 @@ from firmlake.llm.simhash import find_near_copies
 from firmlake.llm.substring_dedup import remove_repeated_passages
 from firmlake.llm.vector_search import to_integer_vector, top_inner_products
 from firmlake.sources.files import join_path
-from firmlake.sources.scratch import materialize
 from firmlake.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -121,9 +120,9 @@ def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format JSON records of any known layout, store the output, and report digests of what is read back from it."""
+    """Format JSON records of any known layout, and report digests of what is read back from the output."""
     template = ChatTemplate()
-    read_back = read_chats(materialize(format_chats(canonical_turns(records), template)), template)
+    read_back = read_chats(format_chats(canonical_turns(records), template), template)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read_back.select(
         "conv_id",

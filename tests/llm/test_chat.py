@@ -5,7 +5,7 @@ from firmlake.llm.chat_layouts import canonical_turns, field_paths, gather_turns
 from firmlake.llm.chat_template import ChatTemplate, format_chats, read_chats
 from firmlake.llm.queries import chat_digests
 from tests.llm.corpora import sha256, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 # All conversations in this module are made up for the tests.
 EXCHANGE = [("user", "Hi"), ("assistant", "Ho")]
@@ -47,6 +47,12 @@ def test_a_fingerprint_depends_on_the_paths_alone(spark):
     assert rows_of(census.select("records", "layout")) == [(1, None), (2, "prompt_completion")]
 
 
+def test_records_are_converted_in_one_pass_without_a_shuffle(spark):
+    exchanges = spark.range(9).selectExpr("id AS conv_id", "to_json(struct(id AS prompt, id AS completion)) AS record")
+    plan = plan_of(canonical_turns(exchanges), "simple")
+    assert plan.count("shapes_of(") == 1 and "Exchange" not in plan
+
+
 def test_no_text_or_role_can_forge_a_marker():
     chance, template = random.Random(0), ChatTemplate()
     parts = [*"<>|/s\\\n[]😀", "<|", "|>", "</s>", "<s>", "[INST]", "[/INST]", "<</SYS>>", "<\\/s>", "assistant"]
