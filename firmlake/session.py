@@ -15,15 +15,21 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 9
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs that work in passes or batches run the same plans again and again. With Spark's cache of 100 classes, and
+    # with a class loader per session, their generated code would be compiled and warmed up anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "firmlake") -> SparkSession:
-    """Get a session with adaptive execution on; master, memory and credentials come from the deployment."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    """Get a session with the ``SESSION_SETTINGS``; master, memory and credentials come from the deployment."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from firmlake.plans.extract import Extract
-from firmlake.session import temporary_settings
+from firmlake.session import SESSION_SETTINGS, temporary_settings
 from firmlake.sources.tables import Layout
 from tests.odd_rows import write_odd_extract
 from tests.support import open_duckdb
@@ -15,12 +15,11 @@ from tests.support import open_duckdb
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny jobs, whose time goes into compiling rather than into running code.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
