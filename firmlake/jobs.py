@@ -9,7 +9,7 @@ from firmlake.changes import history, mart_refresh, movements, restatement, upse
 from firmlake.matching import company_names, people
 from firmlake.models import activity_from_name, capital, early_closure, forecast, segments, shell_scores
 from firmlake.network import groups, ownership, succession
-from firmlake.plans import bronze, exports, full_run, gold, silver, star, steps
+from firmlake.plans import bronze, directories, exports, full_run, gold, silver, star, steps
 from firmlake.quality import (
     contradictions,
     deliveries,
@@ -50,6 +50,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         exports.state_partitioned_write,
         exports.sorted_mart_export,
         star.star_schema_export,
+        directories.company_contact_directory,
+        directories.company_documents_export,
     ),
     "Single cleaning steps": (
         steps.companies_named_by_position,

@@ -17,6 +17,7 @@ from firmlake.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+DELIVERIES = "deliveries"
 QUARANTINE = "quarantine"
 STATE = "state"
 
@@ -25,8 +26,8 @@ STATE = "state"
 class Layout:
     """Tables live at ``<root>/<layer>/<name>``; the root is any path or URI that Spark can open.
 
-    Besides the three data layers there are ``quarantine`` for rejected rows and ``state`` for what
-    incremental jobs must remember between runs.
+    Besides the three data layers there are ``deliveries`` for archives and their findings, ``quarantine`` for
+    rejected rows and ``state`` for what incremental jobs must remember between runs.
     """
 
     root: str
@@ -81,6 +82,13 @@ def write_single_file(df: DataFrame, path: str, order: Sequence[Column | str]) -
     return write_sorted_files(df, path, order, files=1)
 
 
+def write_json_lines(df: DataFrame, path: str) -> DataFrame:
+    """Replace an export by UTF-8 JSON files, a row per line with its nulls spelt out, and return the stored rows."""
+    refuse_to_overwrite_input(df, path)
+    df.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
+    return df.sparkSession.read.json(escape_glob(path), df.schema, mode="FAILFAST")
+
+
 def refuse_to_overwrite_input(df: DataFrame, path: str) -> None:
     """Fail if ``df`` reads from ``path``: Spark would clear the folder first and then miss its input."""
     files = Files(df.sparkSession)

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -167,6 +167,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     def agree(ours: object, theirs: object) -> bool:
         if isinstance(ours, float) and theirs is not None:
             return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
+        if isinstance(ours, list) and isinstance(theirs, list):
+            return [item.asDict() if isinstance(item, Row) else item for item in ours] == theirs or ours == theirs
         return ours == theirs
 
     actual, expected = in_order(actual), in_order(expected)

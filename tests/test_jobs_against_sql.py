@@ -29,6 +29,8 @@ STATEMENTS = {
     "files_to_gold_full_run": "delivered_count_by_municipality",
     "sorted_mart_export": "activity_ranking",
     "star_schema_export": "joined_star",
+    "company_contact_directory": "company_contacts",
+    "company_documents_export": "company_documents",
     "companies_named_by_position": "landed_companies",
     "chosen_company_rows": "chosen_company_rows",
     "companies_with_a_name": "companies_with_a_name",
