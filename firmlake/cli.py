@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from firmlake.changes.snapshots import compare_extracts
 from firmlake.jobs import JOB_GROUPS, JOBS, STREAMS
-from firmlake.plans import bronze, gold, silver
+from firmlake.plans import acceptance, bronze, gold, silver
 from firmlake.plans.extract import Extract
 from firmlake.plans.full_run import refresh_marts, run_all
 from firmlake.plans.marts import MARTS
@@ -30,6 +30,15 @@ FOLDER_HELP = {
 VALUE_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
+def accept(args: argparse.Namespace) -> None:
+    """Archive and check a delivery, and replace bronze only if all of it passes."""
+    limits = args.max_malformed, args.max_unmatched
+    report = acceptance.accept_delivery(build_session(), args.delivery, args.root, *limits).orderBy("dataset")
+    report.show()
+    if failed := [row.dataset for row in report.where("NOT passed").collect()]:
+        raise SystemExit(f"the delivery was refused because of {', '.join(failed)}; bronze is unchanged")
+
+
 def land(args: argparse.Namespace) -> None:
     """Replace bronze tables from the delivered files."""
     bronze.land(build_session(), args.delivery, Layout(args.root), _chosen(CATALOGUE, args.only))
@@ -104,6 +113,10 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--only", nargs="+", choices=names, metavar="TABLE", help="some of %(choices)s")
         return added
 
+    gate = command(accept, "delivery", "root")
+    for fault, share in (("malformed", acceptance.MAX_MALFORMED), ("unmatched", acceptance.MAX_UNMATCHED)):
+        purpose = f"share of a dataset's lines that may be {fault}, %(default)s by default"
+        gate.add_argument(f"--max-{fault}", type=float, default=share, metavar="SHARE", help=purpose)
     stage(land, CATALOGUE, "delivery", "root")
     stage(refine, silver.SILVER_TABLES, "root")
     stage(publish, MARTS, "root")

@@ -1,5 +1,6 @@
 """Checks on a delivery before it is landed: which files it holds, and which lines are malformed."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from firmlake.sources.delivery import dataset_of, decode_line, has_unclosed_quot
 from firmlake.sources.scratch import materialize
 from firmlake.sources.tables import BRONZE, QUARANTINE, Layout, write_stage
 
+FAULT_COLUMNS = ("line_id", "file_name", "reason", "field_count", "line_text")
+
 
 def describe_files(lines: DataFrame) -> DataFrame:
     """One row per delivered file: the dataset it feeds (null if it is ignored), its lines and its bytes."""
@@ -31,17 +34,17 @@ def delivery_manifest(spark: SparkSession, delivery_dir: str) -> DataFrame:
     return describe_files(delivered_lines(spark, delivery_dir))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Decode the non-empty lines of the record files and give each a ``reason``, null if it is sound."""
+def check_lines(lines: DataFrame, specs: Sequence[DatasetSpec] = RECORD_TABLES) -> DataFrame:
+    """Decode the non-empty lines of the datasets' files and give each a ``reason``, null if it is sound."""
     decoded = lines.where(F.length("raw_bytes") > 0).select(
         "line_id",
         "file_name",
-        dataset_of("file_name", RECORD_TABLES).alias("dataset"),
+        dataset_of("file_name", specs).alias("dataset"),
         decode_line("raw_bytes").alias("line_text"),
     )
     separators = F.regexp_replace("line_text", '"[^"]*"?|[^";]+', "")
     counted = decoded.where(F.col("dataset").isNotNull()).withColumn("field_count", F.length(separators) + 1)
-    width = F.coalesce(*(F.when(F.col("dataset") == spec.name, len(spec.columns)) for spec in RECORD_TABLES))
+    width = F.coalesce(*(F.when(F.col("dataset") == spec.name, len(spec.columns)) for spec in specs))
     faults = {
         "unclosed_quote": has_unclosed_quote(F.col("line_text")),
         "too_few_fields": F.col("field_count") < width,
@@ -64,8 +67,7 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
 
     def quarantine_faulty_lines() -> DataFrame:
         faulty = routed.where(F.col("destination") == QUARANTINE)
-        report = faulty.select("line_id", "file_name", "reason", "field_count", "line_text")
-        return write_stage(report, layout, QUARANTINE, "lines")
+        return write_stage(faulty.select(*FAULT_COLUMNS), layout, QUARANTINE, "lines")
 
     jobs = [quarantine_faulty_lines, *(partial(land_sound_lines, spec) for spec in RECORD_TABLES)]
     return run_together(lines.sparkSession, jobs)[0]

@@ -1,48 +1,83 @@
-"""Deliveries archived as tables of ``(line_id, file_name, raw_bytes)``, and restoring them as files."""
+"""Archiving deliveries as tables of ``(line_id, file_name, raw_bytes)``, and restoring them as files."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import quote, unquote, unquote_plus, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.operators.ranking import with_running_total_by_slices
 from firmlake.register import DatasetSpec
 from firmlake.sources.delivery import dataset_of, decode_line, line_bytes, parse_lines
 from firmlake.sources.files import Files, escape_glob, join_path
-from firmlake.sources.scratch import scratch_folder
+from firmlake.sources.scratch import materialize, release, scratch_folder
+from firmlake.sources.tables import write_table
 
 RECORD_LINES = "delivery_lines"
 LIST_LINES = "delivery_list_lines"
 LINE_SCHEMA = "line_id bigint, file_name string, raw_bytes binary"
+# Paths that Spark takes for its own bookkeeping or for unfinished uploads.
+HIDDEN_PATH = r"(^|/)[._]|\._COPYING_(/|$)"
+
+
+def is_archive(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a delivery's archive rather than its files."""
+    return Files(spark).exists(_table_path(folder, RECORD_LINES))
 
 
 def read_archive(spark: SparkSession, folder: str, tables: Sequence[str] = (RECORD_LINES, LIST_LINES)) -> DataFrame:
-    """The archived lines of the given tables in ``folder``."""
-    paths = [escape_glob(join_path(folder, f"{table}.parquet")) for table in tables]
+    """The archived lines of the given tables in ``folder``. The code lists need not have a table of their own."""
+    files = Files(spark)
+    present = [table for table in tables if table != LIST_LINES or files.exists(_table_path(folder, table))]
+    paths = [escape_glob(_table_path(folder, table)) for table in present or [RECORD_LINES]]
     return spark.read.schema(LINE_SCHEMA).parquet(*paths)
 
 
+def write_archive(spark: SparkSession, delivery_dir: str, folder: str) -> DataFrame:
+    """Archive the ``file_lines`` of a delivery in ``folder``, and return them as stored.
+
+    ``line_id`` counts from 1 through the files in name order. It follows from the number of lines in each file split,
+    so only a row per split is sorted, and the lines themselves are not.
+    """
+    lines = materialize(file_lines(spark, delivery_dir).withColumn("order", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("order").alias("last"))
+    shift = F.sum("lines").over(Window.orderBy("file_name", "split")) - F.col("last")
+    shifts = materialize(splits.select("file_name", "split", shift.alias("shift")))
+    numbered = lines.join(shifts, ["file_name", "split"]).withColumn("line_id", F.col("order") + F.col("shift"))
+    stored = write_table(numbered.select("line_id", "file_name", "raw_bytes"), _table_path(folder, RECORD_LINES))
+    release(lines, shifts)
+    return stored
+
+
+def file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, raw_bytes, split`` for each line of each file below ``folder``; ``split`` rises within a file.
+
+    Line ends, Windows ones too, and a file's byte order mark are not part of a line, and compressed files are unpacked.
+    Spark passes over names that start with ``_`` or ``.``, so such strays are read from copies under other names.
+    """
+    files, lines = Files(spark), _visible_lines(spark, folder)
+    hidden = [entry.name for entry in files.walk(folder) if entry.size and re.search(HIDDEN_PATH, entry.name)]
+    if not hidden:
+        return lines
+    copies = scratch_folder(spark)
+    for number, name in enumerate(hidden):
+        files.copy(join_path(folder, name), join_path(copies, str(number)))
+    strays = _visible_lines(spark, copies).withColumn("file_name", F.lit(hidden)[F.col("file_name").cast("int")])
+    return lines.where(~F.col("file_name").rlike(HIDDEN_PATH)).union(strays)
+
+
 def delivered_lines(
     spark: SparkSession, folder: str, tables: Sequence[str] = (RECORD_LINES, LIST_LINES), numbered: bool = False
 ) -> DataFrame:
     """``file_name, raw_bytes`` of a delivery, whether ``folder`` holds its archive or the files themselves.
 
-    ``numbered`` adds ``line_id``. For files that is the line's number in its file, which costs a shuffle. Spark
-    passes over files whose name starts with ``_`` or ``.``.
+    ``numbered`` adds ``line_id``. For files that is the line's number in its file, which costs a shuffle.
     """
-    files = Files(spark)
-    if files.exists(join_path(folder, f"{RECORD_LINES}.parquet")):
+    if is_archive(spark, folder):
         return read_archive(spark, folder, tables).drop(*([] if numbered else ["line_id"]))
-    text = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
-    depth = urlsplit(files.uri(folder)).path.rstrip("/").count("/")
-    within = F.regexp_replace("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    lines = text.select(
-        F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        line_bytes().alias("raw_bytes"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
+    lines = file_lines(spark, folder)
     if not numbered:
         return lines.drop("split")
     ordered = lines.withColumns({"order": F.monotonically_increasing_id(), "one": F.lit(1)})
@@ -56,18 +91,18 @@ def archived_records(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     return parse_lines(own, decode_line("raw_bytes"), spec)
 
 
-def restore_delivery(lines: DataFrame) -> str:
+def restore_delivery(lines: DataFrame, whole_files: bool = False) -> str:
     """Lay archived lines out as the delivered files, bytes unchanged, in a new scratch folder; return it.
 
     A file that is too large for one task comes out as numbered pieces, ``00000.<name>``, ``00001.<name>``
-    and so on, which land exactly like the whole file.
+    and so on, which land exactly like the whole file. With ``whole_files`` one task writes it, however large.
     """
     spark = lines.sparkSession
     files, scratch = Files(spark), scratch_folder(spark)
     written, delivery = join_path(scratch, "written"), join_path(scratch, "delivery")
+    named = lines.withColumn("file", F.url_encode("file_name"))
     (
-        lines.withColumn("file", F.url_encode("file_name"))
-        .hint("rebalance", "file")
+        (named.repartition("file") if whole_files else named.hint("rebalance", "file"))
         .sortWithinPartitions("file", "line_id")
         .select("file", F.col("raw_bytes").cast("string"))
         .write.partitionBy("file")
@@ -86,6 +121,21 @@ def restore_delivery(lines: DataFrame) -> str:
     return delivery
 
 
+def _table_path(folder: str, table: str) -> str:
+    return join_path(folder, f"{table}.parquet")
+
+
+def _visible_lines(spark: SparkSession, folder: str) -> DataFrame:
+    text = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
+    depth = urlsplit(Files(spark).uri(folder)).path.rstrip("/").count("/")
+    within = F.regexp_replace("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    return text.select(
+        F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        line_bytes().alias("raw_bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+
+
 def _safe_segment(segment: str) -> str:
     """Escape a name from the data so that it can neither leave the folder nor be hidden from Spark."""
     escaped = quote(segment, safe="")

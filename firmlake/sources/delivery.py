@@ -79,7 +79,12 @@ def has_unclosed_quote(line: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, line: Column, spec: DatasetSpec) -> DataFrame:
-    """Split the text ``line`` into the dataset's columns.
+    """Split the text ``line`` into the dataset's columns, as ``line_fields`` does."""
+    return lines.select(line_fields(line, spec).alias("fields")).select("fields.*")
+
+
+def line_fields(line: Column, spec: DatasetSpec) -> Column:
+    """The text ``line`` as a struct of the dataset's columns.
 
     Empty fields are null, short lines are padded, surplus fields are dropped, and an unclosed quote runs to
     the end of its line.
@@ -87,8 +92,7 @@ def parse_lines(lines: DataFrame, line: Column, spec: DatasetSpec) -> DataFrame:
     # The CSV parser would take an opening quote at the very end of a cut line for the field's value.
     cut_after_quote = (line.endswith(';"') | (line == '"')) & has_unclosed_quote(line)
     closed = F.when(cut_after_quote, F.concat(line, F.lit('"'))).otherwise(line)
-    fields = F.from_csv(closed, spec.schema.simpleString(), CSV_OPTIONS)
-    return lines.select(fields.alias("fields")).select("fields.*")
+    return F.from_csv(closed, spec.schema.simpleString(), CSV_OPTIONS)
 
 
 def dataset_of(file_name: Column | str, specs: Iterable[DatasetSpec] = CATALOGUE) -> Column:

@@ -3,14 +3,14 @@
 import re
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True, order=True)
 class FileEntry:
-    """A file directly inside a listed folder."""
+    """A file, named by its path within a listed folder."""
 
     name: str
     size: int
@@ -40,6 +40,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _open(self, path: str):
@@ -65,6 +66,18 @@ class Files:
             if status.isFile()
         )
 
+    def walk(self, folder: str) -> list[FileEntry]:
+        """The files at any depth below a folder, by their path within it."""
+        system, location = self._open(folder)
+        entries = []
+        for status in system.listStatus(location):
+            name = status.getPath().getName()
+            if status.isFile():
+                entries.append(FileEntry(name, status.getLen(), status.getModificationTime()))
+            else:
+                entries += [replace(entry, name=f"{name}/{entry.name}") for entry in self.walk(join_path(folder, name))]
+        return sorted(entries)
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below a folder that match a glob pattern, sorted."""
         system, location = self._open(join_path(escape_glob(folder), pattern))
@@ -108,6 +121,10 @@ class Files:
         if system.exists(destination) or not system.rename(self._path_class(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file within this process, which suits small ones only."""
+        self._file_util.copy(*self._open(source), *self._open(target), False, self._configuration)
+
     def write_line(self, path: str, line: str) -> None:
         """Store one short line of ASCII text as a file."""
         system, location = self._open(path)
