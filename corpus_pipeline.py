@@ -77,7 +77,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole ``row``. The id is widened so that it is never null or ambiguous."""
     content = F.xxhash64(*(F.xxhash64(name) for name in ("text", "lang", "source") if name in docs.columns))
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", content.alias("content"))
-    return docs.select(key.alias("doc_id"), "text", "source", F.struct("*").alias("row"))
+    # Stored decisions come back with nullable fields. Left to the join, this cast would cost the texts another shuffle.
+    as_stored = docs.select(key).schema[0].dataType.toNullable()
+    return docs.select(key.cast(as_stored).alias("doc_id"), "text", "source", F.struct("*").alias("row"))
 
 
 def _rows_of(keyed: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from firmlake.llm.queries import read_corpus_table
+from firmlake.session import temporary_settings
 from tests.llm.corpora import documents, odd_documents, prose, words_of
 from tests.llm.test_mixing import shared_out
 from tests.llm.test_simhash import grouped_plainly, plain_fingerprint
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 COPIES = [(1, prose(1, 2000)), (2, prose(1, 2000).replace(" ", "\n")), (3, prose(1, 2000).upper())]
 ROWS = [*COPIES, *odd_documents()]
@@ -73,6 +76,14 @@ def test_every_odd_row_is_encoded(spark, small_dir):
     assert rows_of(encoded.selectExpr("doc_id", "n_tokens > 0")) == in_order((i, bool(words_of(t))) for i, t in ROWS)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_applying_a_stage_shuffles_the_texts_once(spark, small_dir, name, stage):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(stage(spark, read_corpus_table(spark, small_dir), small_dir))
+    # In a plan, the row struct is ``row#12``, whereas a row number is ``row#12L``.
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|first|text)#\d+\b", plan)) == 1
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, small_dir, name, stage):
     assert stage(spark, table(spark, []), small_dir).isEmpty()
