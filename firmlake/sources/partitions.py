@@ -15,12 +15,16 @@ class PartitionedTable:
 
     Spark writes the new folders aside and swaps them in when the job commits, so the new rows may be computed from
     the old ones, and a job that stops before then changes nothing.
+
+    Tasks share out the rows by size. With ``small_folders``, whose size the caller knows to be bounded, they share
+    out the folders instead, because there the time goes into opening files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, column: str, small_folders: bool = False) -> None:
         self._spark = spark
         self._path = path
         self._column = column
+        self._small_folders = small_folders
 
     def touched_by(self, rows: DataFrame) -> set:
         """The partitions that the rows belong to; there are only as many as there are folders."""
@@ -42,12 +46,17 @@ class PartitionedTable:
             return files.glob(self._folder(partition), "part-*")
 
         before = {partition: listing(partition) for partition in partitions}
-        writer = spread_by(rows, [self._column]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._share_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path, partitionBy=self._column)
         for partition in partitions:
             if listing(partition) == before[partition]:
                 rows.drop(self._column).limit(0).write.parquet(self._folder(partition), mode="overwrite")
 
+    def _share_out(self, rows: DataFrame) -> DataFrame:
+        if self._small_folders:
+            return rows.repartition(shuffle_partitions(self._spark), self._column)
+        return spread_by(rows, [self._column])
+
     def _folder(self, partition: object) -> str:
         return join_path(self._path, f"{self._column}={partition}")
 

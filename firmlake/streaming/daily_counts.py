@@ -27,7 +27,7 @@ class DailyStatusCounts(StreamJob):
 
     def __init__(self, extract: Extract, layout: Layout) -> None:
         super().__init__(extract, layout)
-        self._counts = PartitionedTable(self.spark, layout.path(GOLD, self.name), "change_day")
+        self._counts = PartitionedTable(self.spark, layout.path(GOLD, self.name), "change_day", small_folders=True)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         updates = conform_establishments(arrivals.where(~is_removal()), normalize_case=True).select(
