@@ -73,14 +73,22 @@ class _BestSoFar:
         """Compare the rows with what is known of just their keys, and note those that are better as ``improved``."""
         offers = materialize(self._least(rows.toDF(*self._keys, *self._costs)))
         known = lookup(self._passes.read().drop("batch"), offers.select(*self._keys), self._keys, "left_semi")
-        both = known.withColumn("fresh", F.lit(False)).union(offers.withColumn("fresh", F.lit(True)))
-        self.improved = self._passes.append(self._least(both, "fresh").where("fresh").drop("fresh"))
+        self._note_improvements(known, offers)
         release(offers)
 
+    def offer_next_level(self, rows: DataFrame) -> None:
+        """``offer`` for an undirected search that has gone hop by hop, and so can meet only its last two levels."""
+        last_levels = self._passes.read(self._passes.batches()[-2:]).drop("batch")
+        self._note_improvements(last_levels, rows.toDF(*self._keys, *self._costs))
+
     def rows(self) -> DataFrame:
         """One row per key."""
         return self._least(self._passes.read())
 
+    def _note_improvements(self, known: DataFrame, offers: DataFrame) -> None:
+        both = known.withColumn("fresh", F.lit(False)).union(offers.withColumn("fresh", F.lit(True)))
+        self.improved = self._passes.append(self._least(both, "fresh").where("fresh").drop("fresh"))
+
     def _least(self, rows: DataFrame, *ties: str) -> DataFrame:
         least = F.min(F.struct(*self._costs, *ties)).alias("least")
         return rows.groupBy(*self._keys).agg(least).select(*self._keys, "least.*")
@@ -116,9 +124,11 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         entered = lookup(memberships, nearest.improved, ["node"]).groupBy("circle")
         circles = materialize(entered.agg(F.min(F.struct("hops", "source")).alias("via")))
         offers = lookup(memberships, circles, ["circle"]).selectExpr("node", "via.hops + 1", "via.source")
-        if leaps is not None:
-            offers = offers.union(lookup(leaps, nearest.improved, ["node"]).selectExpr("end", "hops + steps", "source"))
-        nearest.offer(offers)
+        if leaps is None:
+            nearest.offer_next_level(offers)
+        else:
+            leapt = lookup(leaps, nearest.improved, ["node"]).selectExpr("end", "hops + steps", "source")
+            nearest.offer(offers.union(leapt))
         release(circles)
         passes += 1
     return nearest.rows()
