@@ -26,9 +26,10 @@ def clean_phone(area_code: Column | str, number: Column | str) -> Column:
 
 
 def clean_email(email: Column | str) -> Column:
-    """The address trimmed, A to Z lower-cased; null without a name, a single ``@`` and a later point, or with a space."""
+    """The address trimmed, A to Z lower-cased; null unless it has a name, one ``@``, a later point and no space."""
     trimmed = F.trim(email)
-    return F.when(matches(trimmed, r"[^@ ]++@[^@ .]*+\.[^@ ]*+"), F.translate(trimmed, ascii_uppercase, ascii_lowercase))
+    usable = matches(trimmed, r"[^@ ]++@[^@ .]*+\.[^@ ]*+")
+    return F.when(usable, F.translate(trimmed, ascii_uppercase, ascii_lowercase))
 
 
 def company_contacts(establishments: DataFrame) -> DataFrame:
