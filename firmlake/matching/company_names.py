@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import normal_form
+from firmlake.operators.buckets import ENTRIES_PER_SHARD, shared_buckets
 from firmlake.operators.pairs import fan_out_join
 from firmlake.operators.relate import count_by, lookup
 from firmlake.plans.extract import Extract
-from firmlake.sources.scratch import materialize
+from firmlake.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 THRESHOLD = 0.8
 
@@ -25,7 +26,8 @@ BANDS, HASHES_PER_BAND = 24, 7
 CROWDED_BUCKET = 500
 
 # What stands for a name in the shuffles.
-SUMMARY = ("id", "grams", "low_bits", "high_bits")
+SUMMARY = ("id", "grams", "bits")
+PAIR = ("id_a", "id_b", "grams_a", "grams_b")
 
 
 def trigrams(name: Column | str) -> Column:
@@ -36,11 +38,11 @@ def trigrams(name: Column | str) -> Column:
 def signature(name: str) -> Column:
     """For a name of at least three characters: its number of trigrams, a bitmap of them, and a bucket per band.
 
-    Each trigram flips one of the 128 bits, so two names differ in at least as many trigrams as bits.
+    Each trigram flips one of the 64 bits, so two names differ in at least as many trigrams as bits.
     """
 
     # Defined here so that it is shipped to the executors whole, whether or not they have this package.
-    @F.pandas_udf("grams int, low_bits bigint, high_bits bigint, buckets array<bigint>")
+    @F.pandas_udf("grams int, bits bigint, buckets array<bigint>")
     def sign(names: pd.Series) -> pd.DataFrame:
         def mixed(values: np.ndarray) -> np.ndarray:
             for _ in range(2):
@@ -54,8 +56,7 @@ def signature(name: str) -> Column:
         runs = runs[runs.index + 2 < np.repeat(np.cumsum(lengths), lengths)].drop_duplicates()
         grams, starts = runs["gram"].to_numpy(), runs["row"].searchsorted(np.arange(len(names)))
 
-        bits, half = np.uint64(1) << (grams & np.uint64(63)), grams >> np.uint64(63)
-        low, high = (np.bitwise_xor.reduceat(bits * (half == side), starts).view(np.int64) for side in (0, 1))
+        bits = np.bitwise_xor.reduceat(np.uint64(1) << (grams & np.uint64(63)), starts).view(np.int64)
 
         multipliers = mixed(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
         keys = np.zeros((BANDS, len(names)), np.uint64)
@@ -63,18 +64,17 @@ def signature(name: str) -> Column:
             band = number // HASHES_PER_BAND
             keys[band] = mixed(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))
         buckets = list(np.ascontiguousarray(keys.T).view(np.int64))
-        return pd.DataFrame({"grams": np.bincount(runs["row"]), "low_bits": low, "high_bits": high, "buckets": buckets})
+        return pd.DataFrame({"grams": np.bincount(runs["row"]), "bits": bits, "buckets": buckets})
 
     return sign(name)
 
 
 def similar_names(names: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """``(name_a, name_b, similarity)`` for pairs of the distinct names in column ``name`` that reach the threshold."""
-    numbered = names.select(F.monotonically_increasing_id().alias("id"), "name", signature("name").alias("signature"))
-    signed = materialize(numbered.select("id", "name", "signature.*"))
-    pairs = _candidates(_blocks(signed, crowded_bucket))
+    numbered, count = materialize_counted(names.select(F.monotonically_increasing_id().alias("id"), "name"))
+    pairs = _candidates(numbered, count, crowded_bucket)
     for side in ("a", "b"):
-        pairs = lookup(pairs, signed.selectExpr(f"id AS id_{side}", f"name AS {side}"), [f"id_{side}"])
+        pairs = lookup(pairs, numbered.toDF(f"id_{side}", side), [f"id_{side}"])
     common = F.size(F.array_intersect(trigrams("a"), trigrams("b")))
     checked = pairs.select(
         F.least("a", "b").alias("name_a"),
@@ -84,46 +84,75 @@ def similar_names(names: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Dat
     return checked.where(F.col("similarity") >= THRESHOLD)
 
 
-def _blocks(signed: DataFrame, crowded_bucket: int) -> DataFrame:
-    """The names of each bucket that has several. Only a name that ``leads`` can be the shorter one of a pair."""
-    entries = signed.select(F.explode("buckets").alias("bucket"), *SUMMARY)
-    shared_buckets = materialize(count_by(entries, ["bucket"], "names").where("names > 1"))
-    shared = materialize(lookup(entries, shared_buckets, ["bucket"]))
-    small = shared.where(F.col("names") <= crowded_bucket).select("bucket", *SUMMARY, F.lit(True).alias("leads"))
-    crowded = shared.where(F.col("names") > crowded_bucket)
-    if crowded.isEmpty():
-        return small
-    rarest = _rarest_trigrams(signed.join(crowded, "id", "left_semi"))
-    return materialize(small.union(crowded.join(rarest, "id").select(F.xxhash64("bucket", "gram"), *SUMMARY, "leads")))
+def _candidates(names: DataFrame, count: int, crowded_bucket: int) -> DataFrame:
+    """The pairs of ``count`` numbered names that share a bucket and pass the exact filters.
 
-
-def _rarest_trigrams(names: DataFrame) -> DataFrame:
-    """``(id, gram, leads)``: trigrams by which buckets can be split without separating a true pair.
+    Small buckets are paired as they are. Crowded ones are split by rare trigrams first, and the parts that are
+    still crowded go through a join that spreads them over tasks.
+    """
+    signed = names.select("id", signature("name").alias("signature")).selectExpr("id", "signature.*", "true AS leads")
+    whole = _pair_small_buckets(signed, count * BANDS, crowded_bucket)
+    if whole.where("crowded").isEmpty():
+        return whole.select(*PAIR).distinct()
+    split = _pair_split_buckets(whole.where("crowded"), names, crowded_bucket)
+    rest = split.where("crowded").selectExpr("bucket", *(f"{column}_a" for column in SUMMARY), "leads")
+    others = rest.selectExpr("bucket", *(f"{column}_a AS {column}_b" for column in SUMMARY))
+    joined = fan_out_join(rest.where("leads"), others, "bucket", CROWDED_BUCKET).where(_may_be_similar())
+    paired = whole.union(split).where("NOT crowded")
+    candidates = materialize(paired.select(*PAIR).union(joined.select(*PAIR)).distinct())
+    release(whole, split)
+    return candidates
+
+
+def _pair_small_buckets(signed: DataFrame, entries: int, crowded_bucket: int) -> DataFrame:
+    """The possible pairs of each small bucket, and one row for each name of a ``crowded`` one.
+
+    Only a name that ``leads`` can be the shorter one of a pair.
+    """
+    pairs = shared_buckets(signed, entries, crowded_bucket)
+    for side in ("a", "b"):
+        pairs = pairs.withColumn(side, F.explode("members"))
+    pairs = pairs.withColumns({f"{column}_{side}": F.col(side)[column] for side in ("a", "b") for column in SUMMARY})
+    crowded, leads = F.col("crowded"), F.col("a.leads")
+    kept = pairs.where(crowded | leads & _may_be_similar()).withColumn("id_b", F.when(~crowded, F.col("id_b")))
+    return materialize(kept.select("bucket", "crowded", *PAIR, "bits_a", leads))
+
+
+def _pair_split_buckets(crowded: DataFrame, names: DataFrame, crowded_bucket: int) -> DataFrame:
+    """``_pair_small_buckets`` for the parts into which their names' rarest trigrams split the crowded buckets."""
+    summary = [F.col(f"{column}_a").alias(column) for column in SUMMARY]
+    memberships = crowded.groupBy(*summary).agg(F.collect_set("bucket").alias("buckets"))
+    members, grams = materialize_measured(memberships.join(names, "id"), F.sum("grams"))
+    entries = crowded.agg(F.sum(F.floor(F.col("grams_a") * (1 - THRESHOLD)) + 1)).first()[0]
+    tasks = max(grams // ENTRIES_PER_SHARD + 1, names.sparkSession.sparkContext.defaultParallelism)
+    parts = F.transform("buckets", lambda bucket: F.xxhash64(bucket, "gram")).alias("buckets")
+    signed = _rarest_trigrams(members, tasks).select(*SUMMARY, parts, "leads")
+    paired = _pair_small_buckets(signed, entries, crowded_bucket)
+    release(members)
+    return paired
+
+
+def _rarest_trigrams(names: DataFrame, tasks: int) -> DataFrame:
+    """Add ``gram`` and ``leads``: trigrams by which buckets can be split without separating a true pair.
 
     With trigrams ordered from rare to common, the first that two similar names share comes early in both, or
     too few would be left to share. In the shorter name it comes earlier still (Xiao et al., 2008).
     """
-    grams = names.select("id", "grams", F.explode(trigrams("name")).alias("gram"))
-    with_rarity = lookup(grams, materialize(count_by(grams, ["gram"], "uses")), ["gram"])
+    gram = F.explode(trigrams("name")).alias("gram")
+    rarity = materialize(count_by(names.select(gram), ["gram"], "uses"))
+    # Names are dealt out before they are cut up, so the window need not shuffle a row per trigram.
+    with_rarity = lookup(names.repartition(tasks, "id").select("*", gram), rarity, ["gram"])
     place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "gram"))
     size, left = F.col("grams"), F.col("left")
     early = with_rarity.withColumn("left", size - place + 1).where((left / size >= THRESHOLD) & (F.col("uses") > 1))
-    return early.select("id", "gram", (left / (2 * size - left) >= THRESHOLD).alias("leads"))
+    return early.withColumn("leads", left / (2 * size - left) >= THRESHOLD)
 
 
-def _candidates(blocks: DataFrame) -> DataFrame:
-    """The pairs of a block whose sizes and bitmaps allow the threshold. The join emits no others."""
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.selectExpr("bucket", *(f"{column} AS {column}_{suffix}" for column in SUMMARY))
-
-    joined = fan_out_join(side(blocks.where("leads"), "a"), side(blocks, "b"), "bucket", CROWDED_BUCKET)
-    differing_bits = F.expr("bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)")
-    apart, both = F.greatest(differing_bits, F.expr("grams_b - grams_a")), F.expr("grams_a + grams_b")
-    possible = joined.where("grams_a < grams_b OR grams_a = grams_b AND id_a < id_b").where(
-        (both - apart) / (both + apart) >= THRESHOLD
-    )
-    return possible.select("id_a", "id_b", "grams_a", "grams_b").distinct()
+def _may_be_similar() -> Column:
+    """Whether name ``a`` is the shorter one of a pair whose sizes and bitmaps allow the threshold."""
+    apart, both = F.expr("greatest(bit_count(bits_a ^ bits_b), grams_b - grams_a)"), F.expr("grams_a + grams_b")
+    in_order = F.expr("grams_a < grams_b OR grams_a = grams_b AND id_a < id_b")
+    return in_order & ((both - apart) / (both + apart) >= THRESHOLD)
 
 
 def similar_companies(companies: DataFrame) -> DataFrame:
@@ -132,8 +161,12 @@ def similar_companies(companies: DataFrame) -> DataFrame:
     named = materialize(normalised.where(F.length("name") >= 3))
     names = count_by(named, ["name"], "companies")
     pairs = similar_names(names.select("name")).union(names.where("companies > 1").select("name", "name", F.lit(1.0)))
+    pairs = materialize(pairs)
+    paired_names = pairs.selectExpr("stack(2, name_a, name_b) AS name").distinct()
+    matched = materialize(lookup(named, paired_names, ["name"], "left_semi"))
+    release(named)
     for side in ("a", "b"):
-        pairs = fan_out_join(pairs, named.toDF(f"name_{side}", side), f"name_{side}")
+        pairs = fan_out_join(pairs, matched.toDF(f"name_{side}", side), f"name_{side}")
     once = pairs.where("name_a != name_b OR a < b")
     return once.selectExpr("least(a, b) AS cnpj_a", "greatest(a, b) AS cnpj_b", "similarity")
 

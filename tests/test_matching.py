@@ -2,14 +2,16 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from firmlake.matching.company_names import similar_companies, similar_names
 from firmlake.matching.people import partner_identity_resolution, resolve_people
+from firmlake.operators.buckets import shared_buckets
 from firmlake.register import PARTNERS
+from firmlake.sources import scratch
 from tests.support import assert_same_rows, company, frame, person, query, silver_companies
 
 
@@ -40,6 +42,27 @@ def test_similar_names_are_true_and_nearly_complete(spark):
     assert_same_rows(with_every_bucket_split, found)
 
 
+def test_the_working_tables_of_name_matching_are_hardly_larger_than_the_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    names = spark.range(20_000).selectExpr("md5(string(id)) AS name")
+    assert similar_names(names).isEmpty()
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2 * 32 * 20_000
+
+
+def test_small_buckets_come_whole_and_a_crowded_one_is_spread_over_tasks(spark):
+    rows = spark.range(3000, numPartitions=6).selectExpr(
+        "id", "array(xxhash64('all'), xxhash64('three', id div 3), xxhash64('alone', id)) AS buckets"
+    )
+    found = shared_buckets(rows, 20_000_000, crowded_bucket=3).selectExpr("*", "spark_partition_id() AS task").collect()
+    small = sorted(sorted(member.id for member in row.members) for row in found if not row.crowded)
+    assert small == [[first, first + 1, first + 2] for first in range(0, 3000, 3)]
+
+    crowded = [row for row in found if row.crowded]
+    assert sorted(row.members for row in crowded) == [[(number,)] for number in range(3000)]
+    assert len({row.bucket for row in crowded}) == 1
+    assert max(Counter(row.task for row in crowded).values()) < 3000 / 2
+
+
 def test_companies_with_equal_names_are_all_paired(spark):
     names = ["Padaria  São João ", *["PADARIA SÃO JOÃO"] * 3, "PADARIA SÃO JOÃO.", "PADARIA SAO JOAO"]
     names += ["AB", "ab", " ", "", "abc", "ABC", "😀😁😂", "😀😁😂", "X" * 2000, "XXX", "A\nB", "a\nb"]
