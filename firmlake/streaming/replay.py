@@ -47,8 +47,11 @@ def _replay(job_class: type[StreamJob], extract: Extract, staged: Sequence[str])
     files, layout = Files(spark), Layout(scratch_folder(spark))
     job, inbox = job_class(extract, layout), layout.path("inbox")
     per_batch = math.ceil(len(staged) / BATCHES)
+    # Every task reports a metric for every state store of the stream, so the reports grow with the square of their
+    # number. Stores keep their state on disk, and more of them than cores would only wait for each other.
+    state_partitions = min(len(staged), shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     for arriving in (staged[:per_batch], staged[per_batch:]):
         for path in arriving:
             files.move(path, join_path(inbox, path.rsplit("/", 1)[1]))
-        job.catch_up(inbox, per_batch, state_partitions=min(len(staged), shuffle_partitions(spark)))
+        job.catch_up(inbox, per_batch, state_partitions)
     return job.result()

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from firmlake.changes.updates import UPDATE_SCHEMA
+from firmlake.changes.updates import UPDATE_SCHEMA, UPDATES
 from firmlake.register import ESTABLISHMENTS, MUNICIPALITIES
+from firmlake.session import SHUFFLE_PARTITIONS, temporary_settings
 from firmlake.sources.tables import GOLD, STATE, read_stage
+from firmlake.streaming import replay
 from firmlake.streaming.arriving_files import ArrivingFiles
 from firmlake.streaming.clean_updates import CleanUpdates
 from firmlake.streaming.daily_counts import DailyStatusCounts
@@ -143,3 +145,18 @@ def test_a_busy_establishment_is_paired_slot_by_slot(spark):
 
     per_join_key = [pairs for *_, pairs in rows_of(candidate_pairs(updates).groupBy("slot", "salt").count())]
     assert sum(per_join_key) < 2 * len(expected) and max(per_join_key) < len(expected) / 20
+
+
+def test_a_replay_of_many_files_keeps_one_state_partition_per_core(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(10 * cores)
+    openings = [update(2 * number, "2024-01-01", "I", cnpj=str(number)) for number in numbers]
+    closures = [update(2 * number + 1, "2024-01-20", cnpj=str(number), st_cadastral="08") for number in numbers]
+    write_rows(tmp_path / "extract" / f"{UPDATES}.parquet", UPDATE_SCHEMA, openings + closures)
+    monkeypatch.setattr(replay, "SMALLEST_FILE_BYTES", 1)
+    monkeypatch.setattr(replay, "scratch_folder", lambda _: str(tmp_path))
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(2 * cores)}):
+        alerts = replay.replay_updates(QuickClosures, spark, str(tmp_path / "extract"))
+    assert sorted(rows_of(alerts.select("opening_id", "closure_id"))) == [(2 * n, 2 * n + 1) for n in numbers]
+    stores = tmp_path / STATE / QuickClosures.name / "checkpoint" / "state" / "0"
+    assert len(list(stores.glob("[0-9]*"))) == cores
