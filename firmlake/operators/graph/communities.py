@@ -3,6 +3,9 @@
 Modularity is measured within each connected group, so how a group splits never depends on the rest of the graph.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +15,28 @@ from firmlake.operators.graph.components import (
     compose_labels,
     with_labels_of_ends,
 )
+from firmlake.operators.graph.pieces import EDGES_PER_PIECE
 from firmlake.operators.relate import count_by, lookup
-from firmlake.sources.scratch import materialize, materialize_measured, release
+from firmlake.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 # Two triangles and the edge between them. A group with fewer edges is one community.
 SMALLEST_DIVISIBLE = 7
 SWEEPS_PER_LEVEL = 4
 
+# A merge must gain by this factor. It outweighs rounding, so that the next level is sure to see the gain too.
+MARGIN = 1.000001
 
-def louvain_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+
+def louvain_communities(edges: DataFrame, resolution: float = 1.0, arcs_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
     """``(node, label)`` for the nodes of undirected, loop-free edges, aiming at high modularity.
 
     At each level nodes move between communities, and then every community becomes one node of a smaller graph. A
     group takes part until no merging of two of its communities would raise its modularity. A higher ``resolution``
     gives smaller communities. The result depends only on the edges, not on their order.
+
+    Around a hub only a few communities merge per level, so a group can need very many levels when little is left of
+    it. A level therefore takes joins only for groups of more than ``arcs_per_piece`` arcs. The others are dealt to
+    tasks, which take them through all their remaining levels by the same rules.
     """
     edges = materialize(edges.toDF("source", "target"))
     degrees = count_by(both_directions(edges), [F.col("source").alias("node")], "degree")
@@ -38,9 +49,18 @@ def louvain_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     nodes = everyone.where(divisible).select("node", "group", "penalty", "degree")
     arcs, merges = both_directions(edges).withColumn("weight", F.lit(1)), []
     while not merges or not nodes.isEmpty():
-        moved, superseded = _move_nodes(nodes, arcs), (nodes, arcs, edges)
-        merges.append(moved.select("node", "label"))
-        nodes, arcs = _contract(moved, arcs)
+        placed, count = materialize_counted(lookup(arcs, nodes.selectExpr("node AS source", "group"), ["source"]))
+        large = materialize(count_by(placed, ["group"], "arcs").where(F.col("arcs") > arcs_per_piece))
+        small_nodes, small_arcs = (lookup(rows, large, ["group"], "left_anti") for rows in (nodes, placed))
+        merges.append(materialize(_finish_groups(small_nodes, small_arcs, count // EDGES_PER_PIECE + 1)))
+        superseded = (nodes, arcs, edges, placed, large)
+        if large.isEmpty():
+            release(*superseded)
+            break
+        nodes, arcs = (lookup(rows, large, ["group"], "left_semi") for rows in (nodes, placed))
+        moved = _move_nodes(nodes, arcs.drop("group"))
+        merges[-1] = merges[-1].union(moved.select("node", "label"))
+        nodes, arcs = _contract(moved, arcs.drop("group"))
         release(*superseded)
     return compose_labels(merges).union(everyone.where(~divisible).select("node", "group"))
 
@@ -84,6 +104,63 @@ def _contract(moved: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
     arcs = materialize(between.groupBy("source_label", "target_label").sum("weight").toDF(*arcs.columns))
     nodes = moved.groupBy(F.col("label").alias("node"), "group", "penalty").agg(F.sum("degree").alias("degree"))
     ends = with_labels_of_ends(arcs, nodes.select("node", F.struct("group", "penalty", "degree")))
-    # The margin outweighs rounding, so that the next level is sure to see the gain too.
-    gaining = ends.where("weight > 1.000001 * source_label.degree * source_label.penalty * target_label.degree")
+    gaining = ends.where(f"weight > {MARGIN} * source_label.degree * source_label.penalty * target_label.degree")
     return materialize(lookup(nodes, gaining.select("source_label.group").distinct(), ["group"], "left_semi")), arcs
+
+
+def _finish_groups(nodes: DataFrame, arcs: DataFrame, fewest_pieces: int) -> DataFrame:
+    """``(node, label)`` after all further levels of ``_move_nodes`` and ``_contract``, for groups that fit a task."""
+
+    # Defined here so that they are shipped to the executors whole, whether or not those have this package.
+    def summed(sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        ends, numbers = np.unique(sources << 32 | targets, return_inverse=True)
+        return ends >> 32, ends & 0xFFFFFFFF, np.bincount(numbers, weights)
+
+    def move(
+        degree: np.ndarray, penalty: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        labels = everyone = np.arange(len(degree))
+        choosers, weights = np.append(everyone, sources), np.append(np.zeros(len(degree)), weights)
+        for sweep in range(SWEEPS_PER_LEVEL):
+            node, option, ties = summed(choosers, np.append(labels, labels[targets]), weights)
+            starts, staying = np.searchsorted(node, everyone), option == labels[node]
+            others = np.bincount(labels, degree)[option] - staying * degree[node]
+            gain = ties - degree[node] * penalty[node] * others
+            allowed = option >= labels[node] if sweep % 2 == 0 else option <= labels[node]
+            best = gain == np.maximum.reduceat(gain, starts)[node]
+            preference = np.where(best, (2 * staying + allowed) << 32 | option, -1)
+            chosen = preference == np.maximum.reduceat(preference, starts)[node]
+            labels = np.where(allowed[chosen], option[chosen], labels)
+        return labels
+
+    def finish(own_nodes: pa.Table, own_arcs: pa.Table) -> pa.Table:
+        # Nodes are numbered by rank, and contraction keeps that order.
+        own_nodes = own_nodes.sort_by("rank")
+        names, weights = own_nodes["node"].combine_chunks(), own_arcs["weight"].to_numpy()
+        sources, targets = (np.asarray(pc.index_in(own_arcs[end], names), np.int64) for end in ("source", "target"))
+        group = own_nodes["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        degree, penalty = own_nodes["degree"].to_numpy(), own_nodes["penalty"].to_numpy()
+        present, merges = np.arange(len(names)), []
+        while len(present):
+            labels = move(degree, penalty, sources, targets, weights)
+            moved = present[labels] != present
+            merges.append((present[moved], present[labels[moved]]))
+            sources, targets, weights = summed(labels[sources], labels[targets], weights)
+            degree, between = np.bincount(labels, degree, len(present)), sources != targets
+            gaining = between & (weights > MARGIN * degree[sources] * penalty[sources] * degree[targets])
+            goes_on = (degree > 0) & np.isin(group, group[sources[gaining]])
+            numbers, kept = np.cumsum(goes_on) - 1, between & goes_on[sources]
+            sources, targets, weights = numbers[sources[kept]], numbers[targets[kept]], weights[kept]
+            present, group, degree, penalty = (values[goes_on] for values in (present, group, degree, penalty))
+        final = np.arange(len(names))
+        for movers, labels in reversed(merges):
+            final[movers] = final[labels]
+        return pa.table({"node": names, "label": names.take(final)})
+
+    pieces = max(fewest_pieces, nodes.sparkSession.sparkContext.defaultParallelism)
+    dealt_nodes, dealt_arcs = (
+        rows.withColumn("piece", F.pmod(F.hash("group"), pieces)).repartitionById(pieces, "piece").groupBy("piece")
+        for rows in (nodes.withColumn("rank", F.xxhash64("node")), arcs)
+    )
+    node_type = nodes.schema["node"].dataType.simpleString()
+    return dealt_nodes.cogroup(dealt_arcs).applyInArrow(finish, f"node {node_type}, label {node_type}")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.network.groups import find_communities, partner_communities
+from firmlake.operators.graph import communities
 from firmlake.operators.graph.components import connected_components, strong_components
 from firmlake.operators.graph.paths import nearest_source, roots_above
 from firmlake.operators.graph.rank import page_rank
@@ -146,6 +147,22 @@ def test_two_joined_cliques_split_however_many_unrelated_pairs_there_are(spark):
     assert rows_of(found.select("cnpj", "community_id")) == [(cnpj, group[0]) for group in cliques for cnpj in group]
 
 
+def test_a_small_group_around_a_hub_takes_no_level_of_joins(spark, monkeypatch):
+    cliques = [range(first, first + 6) for first in range(0, 78, 6)]
+    links = [pair for members in cliques for pair in combinations(members, 2)]
+    links += [(0, members[0]) for members in cliques[1:]]
+    monkeypatch.setattr(communities, "_move_nodes", lambda *_: pytest.fail("the group fits a task"))
+    found = defaultdict(list)
+    for node, label in rows_of(communities.louvain_communities(frame(spark, "source int, target int", links))):
+        found[label].append(node)
+    assert sorted(map(sorted, found.values())) == list(map(list, cliques))
+
+
+def test_communities_are_the_same_whether_joins_or_tasks_find_them(edges):
+    by_joins, by_both, by_tasks = (rows_of(communities.louvain_communities(edges, 1.0, arcs)) for arcs in (0, 40, 1000))
+    assert by_joins == by_both == by_tasks and len(by_joins) == len(NODES)
+
+
 def test_long_chains_and_rings_take_few_passes(spark, monkeypatch):
     links = [*pairwise(range(1000)), *ring(range(2000, 2101)), *ring(range(3000, 3009)), (500, 4000)]
     sources = [0, 2000]
