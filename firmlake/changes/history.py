establishment_status_history: derive ordinary logs in one shuffle

Symptom: Maintaining the history shuffled about 20 times the size of the update log.
Evidence: Every batch sent all stored events of its buckets through five shuffles (moments, hours, hour summaries, both sides of a join), 35 of a full batch's 58 MB. Only a very busy establishment needs its log split by the hour.
Fix: Count the events per establishment first. Logs of up to 10,000 events share one shuffle and sort; longer ones are still shared out by the hour. No broadcast is forced.
Effect: at 1 GB of input CPU 1120 -> 771 s, shuffle 2.79 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 170 -> 42 MB; at 6 GB of input CPU 2750 -> 1811 s, shuffle 19.06 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 4.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 252 -> 201 MB; with hot keys, at 1 GB of input CPU 1062 -> 753 s, shuffle 2.80 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 170 -> 42 MB.

@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from firmlake.changes.derived import DerivedPerKey
 from firmlake.changes.updates import STAMP, UPDATE_HEADER, is_removal, monthly_batches, read_updates
 from firmlake.functions.dates import time_slot
-from firmlake.operators.relate import lookup
+from firmlake.operators.relate import count_by, lookup
 from firmlake.operators.rows import keep_one_per_key
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY
+from firmlake.sources.scratch import materialize
 from firmlake.sources.tables import SILVER, STATE, Layout
 
 TRACKED = ("st_cadastral", "cod_cnaes", "cod_municipio")
 HOUR = (*ESTABLISHMENT_KEY, "hour")
+TURN = (*ESTABLISHMENT_KEY, "changed_at", "state")
+
+# About the hours of a year: a task may sort that many rows of one establishment even when they are hourly summaries.
+LONGEST_WHOLE_LOG = 10_000
 
 
 class StatusHistory:
@@ -33,23 +38,53 @@ class StatusHistory:
         return self._table.rows()
 
 
-def versions(events: DataFrame) -> DataFrame:
+def versions(events: DataFrame, longest_whole_log: int = LONGEST_WHOLE_LOG) -> DataFrame:
     """Turn stamped states (null for a removal) into numbered periods, one from each turn to the next.
 
-    A turn is a moment whose state differs from the one before. So that no task sorts a busy establishment's
-    whole log, turns are found hour by hour, and one summary row per hour links the hours together.
+    A turn is a moment whose state differs from the one before. An establishment's log is sorted whole, which takes
+    one shuffle, unless it has over ``longest_whole_log`` events. Then its hours are shared out, which takes five.
     """
-    moments = keep_one_per_key(events, [*ESTABLISHMENT_KEY, "changed_at"], ["update_id"], greatest=True)
-    candidates = _turns_within_hours(moments.withColumn("hour", time_slot("changed_at", 3600)))
-    turns = lookup(candidates, _link_hours(candidates), HOUR).where("starts_with_turn OR NOT opens_hour")
-    valid_to = F.coalesce("next_turn", "turn_after_hour")
+    sizes = count_by(events, ESTABLISHMENT_KEY, "events")
+    # Stored, so that the planner knows how few they are and need not shuffle the events to set theirs apart.
+    busy = materialize(sizes.where(F.col("events") > longest_whole_log).drop("events"))
+    short_logs, long_logs = (lookup(events, busy, ESTABLISHMENT_KEY, how) for how in ("left_anti", "left_semi"))
+    turns = _turns_of_whole_logs(short_logs).unionByName(_turns_hour_by_hour(long_logs))
     return turns.where(F.col("state").isNotNull()).select(
         *ESTABLISHMENT_KEY,
-        (F.col("versions_at_start") + F.col("versions_since_start")).cast("int").alias("version_no"),
+        F.col("version_no").cast("int"),
         "state.*",
         F.col("changed_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def _moments(events: DataFrame) -> DataFrame:
+    """The event that counts at each moment of an establishment. One without a time has no place in a history."""
+    timed = events.where(F.col("changed_at").isNotNull())
+    return keep_one_per_key(timed, [*ESTABLISHMENT_KEY, "changed_at"], ["update_id"], greatest=True)
+
+
+def _turns_of_whole_logs(events: DataFrame) -> DataFrame:
+    """The turns, numbered and with their ends. The choice of moments and the windows share one shuffle and sort."""
+    timeline = Window.partitionBy(*ESTABLISHMENT_KEY).orderBy("changed_at")
+    moments = _moments(events.repartition(*ESTABLISHMENT_KEY))
+    turns = moments.withColumn("same", F.lag("state").over(timeline).eqNullSafe(F.col("state"))).where("NOT same")
+    return turns.select(
+        *TURN,
+        F.count("state").over(timeline).alias("version_no"),
+        F.lead("changed_at").over(timeline).alias("valid_to"),
+    )
+
+
+def _turns_hour_by_hour(events: DataFrame) -> DataFrame:
+    """The same without a task that sorts a whole log: one summary row per hour links the hours together."""
+    candidates = _turns_within_hours(_moments(events).withColumn("hour", time_slot("changed_at", 3600)))
+    turns = lookup(candidates, _link_hours(candidates), HOUR).where("starts_with_turn OR NOT opens_hour")
+    return turns.select(
+        *TURN,
+        (F.col("versions_at_start") + F.col("versions_since_start")).alias("version_no"),
+        F.coalesce("next_turn", "turn_after_hour").alias("valid_to"),
     )
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from firmlake.changes.history import StatusHistory
+from firmlake.changes.history import StatusHistory, versions
 from firmlake.changes.mart_refresh import StatusMart
 from firmlake.changes.snapshots import compare_snapshots
 from firmlake.changes.upsert import MergedEstablishments
@@ -94,6 +94,34 @@ def test_late_updates_correct_the_stored_history(spark, lake):
     ]
 
 
+@pytest.mark.parametrize("longest_whole_log", [0, 3, 100], ids=["by hour", "mixed", "whole"])
+def test_odd_logs_give_the_same_versions_whole_or_by_the_hour(spark, longest_whole_log):
+    # Made-up events, 25 minutes apart, so that turns fall at the start of hours and within them.
+    at = [datetime(2024, 1, 1, *divmod(25 * step, 60)) for step in range(7)]
+    active, closed, blank = ({"status": status} for status in ("02", "08", None))
+    rows = [
+        *[("a", "1", at[step], step, state) for step, state in enumerate([None, active, active, active, None, blank])],
+        *[("a", "1", at[6], 8, closed)] * 2,
+        ("a", "1", at[6], 7, active),
+        ("a", "1", None, 9, active),
+        ("b", "1", None, 10, active),
+        ("b", "1", at[0], None, closed),
+        ("b", "1", at[0], 11, active),
+        ("only removed", "1", at[0], 12, None),
+        *[(None, None, at[step], 13, state) for step, state in [(0, active), (0, closed), (1, closed), (3, active)]],
+    ]
+    schema = "cnpj string, cnpj_ordem string, changed_at timestamp_ntz, update_id long, state struct<status string>"
+    assert rows_of(versions(frame(spark, schema, rows), longest_whole_log)) == [
+        (None, None, 1, "08", at[0], at[3], False),
+        (None, None, 2, "02", at[3], None, True),
+        ("a", "1", 1, "02", at[1], at[4], False),
+        ("a", "1", 2, None, at[5], at[6], False),
+        ("a", "1", 3, "08", at[6], None, True),
+        ("b", "1", 1, "02", at[0], None, True),
+    ]
+    assert versions(frame(spark, schema, []), longest_whole_log).isEmpty()
+
+
 def test_snapshots_differ_by_key_and_column(spark):
     old = [("same", "x", None), ("same", "y", None), ("gone", "x", "x"), ("edited", None, "x"), ("blank", None, None)]
     new = [("same", "x", None), ("come", None, None), ("edited", "", "y"), ("blank", None, None)]

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firmlake.changes.history import versions
 from firmlake.jobs import JOBS
 from firmlake.operators.relate import attach_names, count_by, lookup, spread_by
 from firmlake.plans.marts import BY_MUNICIPALITY, MARTS, build_marts
 from firmlake.plans.recipes import CHECKED_COLUMNS
 from firmlake.register import ACTIVITIES, ESTABLISHMENTS, MUNICIPALITIES
 from firmlake.session import temporary_settings
+from firmlake.sources.scratch import materialize
 from tests.support import plan_of
 
 ROWS = 120_000
@@ -46,6 +48,29 @@ def test_spreading_splits_a_large_group(skewed):
     assert largest_task_share(spread_by(skewed, ["key"])) < 0.1
 
 
+def status_events(rows):
+    """Made-up events, a minute apart, each of which opens a version of the establishment ``key``."""
+    return rows.selectExpr(
+        "string(key) AS cnpj",
+        "string(key % 2) AS cnpj_ordem",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-01') AS changed_at",
+        "id AS update_id",
+        "struct(id) AS state",
+    )
+
+
+def test_short_logs_become_versions_in_one_shuffle(spark):
+    history = versions(materialize(status_events(spark.range(1000).selectExpr("id", "id % 100 AS key"))))
+    assert len(history.collect()) == 1000
+    executed = plan_of(history, "simple").partition("Initial Plan")[0]
+    assert executed.count("Exchange hashpartitioning") == 1
+
+
+def test_a_long_log_is_shared_among_tasks(spark, skewed):
+    events = status_events(spark.range(ROWS, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key"))
+    assert largest_task_share(versions(events).withColumnRenamed("version_no", "value")) < 0.1
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(odd_extract):
     plan = plan_of(count_by(odd_extract.active_establishments(), ["uf"], "total"))
     assert set(re.findall(r"(\w+):string", re.search("ReadSchema: .*", plan)[0])) == set(CHECKED_COLUMNS)
