@@ -2,29 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.conditions import all_that_hold
 from firmlake.plans.extract import Extract
 from firmlake.register import ESTABLISHMENT_KEY, ESTABLISHMENTS
 
+# The marks within a line, ascending. They start with the lowest character, so a null sorts before any text, and a text
+# before a longer one that starts with it.
+LOWEST = "\0"
+NULL_MARK, SEPARATOR, ESCAPED_LOWEST = f"{LOWEST}!", f"{LOWEST},", f"{LOWEST}0"
+
 
 def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str] = ESTABLISHMENT_KEY) -> DataFrame:
     """The keys that were ``added``, ``removed`` or ``changed``, the last with the columns that differ.
 
     Where a snapshot repeats a key, its smallest row stands for it. One aggregate over both snapshots makes
-    that choice and lines them up, so there is a single shuffle and no join.
+    that choice and lines them up, so there is a single shuffle and no join. Rows of text cross it as delimited
+    lines, because Spark spends eight bytes and padding on every field, more than most of these values hold.
     """
     compared = [column for column in old.columns if column not in keys]
+    all_text = {kind for snapshot in (old, new) for _, kind in snapshot.select(*compared).dtypes} == {"string"}
 
     def side(snapshot: DataFrame, name: str) -> DataFrame:
-        return snapshot.select(*keys, F.struct(*compared).alias(name))
+        return snapshot.select(*keys, (_as_line(compared) if all_text else F.struct(*compared)).alias(name))
+
+    def field(row: Column, column: str) -> Column:
+        return _field_of_line(row, compared.index(column)) if all_text else row[column]
 
     both = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True)
     lined_up = both.groupBy(*keys).agg(F.min("old").alias("old"), F.min("new").alias("new"))
     before, after = F.col("old"), F.col("new")
-    changed = all_that_hold({column: ~before[column].eqNullSafe(after[column]) for column in compared})
+    changed = all_that_hold({column: ~field(before, column).eqNullSafe(field(after, column)) for column in compared})
     return lined_up.where(~before.eqNullSafe(after)).select(
         *keys,
         F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed").alias("difference"),
@@ -32,6 +42,17 @@ def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str] = ESTA
     )
 
 
+def _as_line(columns: Sequence[str]) -> Column:
+    """Text columns as one line, each ended by the separator. Lines are equal, and sort, exactly as their rows do."""
+    escaped = (F.replace(column, F.lit(LOWEST), F.lit(ESCAPED_LOWEST)) for column in columns)
+    return F.concat_ws(SEPARATOR, *(F.coalesce(text, F.lit(NULL_MARK)) for text in escaped), F.lit(""))
+
+
+def _field_of_line(line: Column, place: int) -> Column:
+    """The field at ``place``, from 0, still escaped. ``split`` would make different malformed characters equal."""
+    return F.substring_index(F.substring_index(line, SEPARATOR, place + 1), SEPARATOR, -1)
+
+
 def compare_extracts(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
     """List the establishments on which two landed extracts differ."""
     old, new = Extract(spark, old_dir), Extract(spark, new_dir)

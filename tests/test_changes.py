@@ -1,6 +1,7 @@
 """Batches of updates that come late, twice, or around a stop."""
 
 from datetime import datetime
+from itertools import combinations, product
 from pathlib import Path
 
 import pytest
@@ -133,6 +134,33 @@ def test_snapshots_differ_by_key_and_column(spark):
     ]
 
 
+def test_the_smallest_of_repeated_rows_is_compared_whatever_its_text(spark):
+    # Made-up texts in ascending order, among them the marks that a line uses.
+    texts = [None, "", "\x00", "\x00!", "\x00,", "\x000", "\x01", ",", "a", "a\x00", "a ", "é"]
+    pairs = dict(enumerate(combinations(product(texts, repeat=2), 2)))
+    old = [(key, *row) for key, (smaller, larger) in pairs.items() for row in (larger, smaller, larger)]
+    new = [(key, *larger) for key, (_, larger) in pairs.items()]
+    snapshots = (frame(spark, "key int, a string, b string", rows) for rows in (old, new))
+    assert rows_of(compare_snapshots(*snapshots, keys=["key"])) == [
+        (key, "changed", ",".join(name for name, ours, theirs in zip("ab", *rows, strict=True) if ours != theirs))
+        for key, rows in pairs.items()
+    ]
+
+
+def test_snapshots_may_be_empty_or_have_null_keys_and_malformed_text(spark):
+    # Made-up bytes that are not UTF-8.
+    old, new = (spark.sql(f"SELECT string(null) AS key, string(X'{raw}') AS a, 'x' AS b") for raw in ("E7", "E9"))
+    assert rows_of(compare_snapshots(old, new, ["key"])) == [(None, "changed", "a")]
+    assert rows_of(compare_snapshots(old, new.limit(0), ["key"])) == [(None, "removed", None)]
+    assert compare_snapshots(old.limit(0), new.limit(0), ["key"]).isEmpty()
+
+
+def test_typed_snapshots_keep_the_order_of_their_types(spark):
+    old, new = [(1, 10, "x"), (1, 9, "x"), (2, 1, "x")], [(1, 9, "x"), (2, 2, "x")]
+    snapshots = (frame(spark, "key int, a int, b string", rows) for rows in (old, new))
+    assert rows_of(compare_snapshots(*snapshots, keys=["key"])) == [(2, "changed", "a")]
+
+
 def test_two_batches_of_one_month_both_survive_and_a_repeat_stores_nothing(spark, extract, lake):
     table = MergedEstablishments(extract, lake)
     for batch in (NEWER[1:2], NEWER[2:3]):

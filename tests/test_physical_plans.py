@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.changes.history import versions
+from firmlake.changes.snapshots import compare_extracts
 from firmlake.jobs import JOBS
 from firmlake.operators.relate import attach_names, count_by, lookup, spread_by
 from firmlake.plans.marts import BY_MUNICIPALITY, MARTS, build_marts
@@ -71,6 +72,12 @@ def test_a_long_log_is_shared_among_tasks(spark, skewed):
     assert largest_task_share(versions(events).withColumnRenamed("version_no", "value")) < 0.1
 
 
+def test_extracts_cross_one_shuffle_as_lines_with_repeats_already_reduced(spark, odd_dir):
+    plan = plan_of(compare_extracts(spark, odd_dir, odd_dir), "simple")
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_min")
+    assert "struct(" not in plan
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(odd_extract):
     plan = plan_of(count_by(odd_extract.active_establishments(), ["uf"], "total"))
     assert set(re.findall(r"(\w+):string", re.search("ReadSchema: .*", plan)[0])) == set(CHECKED_COLUMNS)
