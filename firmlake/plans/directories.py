@@ -65,29 +65,29 @@ def company_contact_directory(spark: SparkSession, extract_dir: str, root: str |
 
 
 def company_documents(companies: DataFrame, establishments: DataFrame, partners: DataFrame) -> DataFrame:
-    """Nest into each company its ``establishments``, given one row each, and its distinct ``partners``.
+    """Nest into the ``companies`` their ``establishments``, both given one row each, and their distinct ``partners``.
 
-    Lists are whole, sorted with nulls first, and empty rather than null. Rows of unknown companies are left out before
-    they are gathered. A document is one value, so the largest company's must fit into a task's memory.
+    Lists are whole, sorted with nulls first, and empty rather than null. One join serves both lists, so each input is
+    computed once, and it leaves out the rows of unknown companies before they are gathered. A document is one value,
+    so the largest company's must fit into a task's memory.
     """
     lists = {
         "establishments": establishments.select("cnpj", *ESTABLISHMENT_FIELDS),
         "partners": partners.select("cnpj", *PARTNER_FIELDS).distinct(),
     }
-    documents = companies.select(*COMPANY_FIELDS)
-    for name, rows in lists.items():
-        elements = F.sort_array(F.collect_list(F.struct(*rows.columns[1:])))
-        nested = rows.join(companies, "cnpj", "left_semi").groupBy("cnpj").agg(elements.alias(name))
-        documents = documents.join(nested, "cnpj", "left").withColumn(name, F.coalesce(name, F.array()))
-    return documents
+    sites, owners = (rows.select("cnpj", F.struct(*rows.columns[1:]).alias(name)) for name, rows in lists.items())
+    elements = sites.unionByName(owners, allowMissingColumns=True)
+    joined = companies.select(*COMPANY_FIELDS).join(elements, "cnpj", "left")
+    return joined.groupBy("cnpj").agg(
+        *(F.first(field).alias(field) for field in COMPANY_FIELDS[1:]),
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in lists),
+    )
 
 
 def company_documents_export(spark: SparkSession, extract_dir: str, root: str | None = None) -> DataFrame:
     """Publish one JSON line per valid company, with the latest row of each establishment and all partners nested."""
     extract = Extract(spark, extract_dir)
-    companies = materialize(extract.companies().select(*COMPANY_FIELDS))
+    companies = extract.companies().select(*COMPANY_FIELDS)
     establishments = latest_valid_rows(extract.landed(ESTABLISHMENTS))
     documents = company_documents(companies, establishments, extract.landed(PARTNERS))
-    stored = write_json_lines(documents, Layout.at(spark, root).path(GOLD, "company_documents"))
-    release(companies)
-    return stored
+    return write_json_lines(documents, Layout.at(spark, root).path(GOLD, "company_documents"))

@@ -63,6 +63,22 @@ def test_documents_are_whole_sorted_and_keep_their_text(spark, tmp_path, lake):
     assert (bare["capital_social"], bare["establishments"], bare["partners"]) == (None, [], [])
 
 
+def test_repeated_rows_null_numbers_and_blank_partners_in_documents(spark, tmp_path, lake):
+    blank = dict.fromkeys(PARTNERS.columns) | {"cnpj": "2"}
+    tables = {
+        COMPANIES: [company("1"), company("1", razao_social="Z"), company("2", capital_social="-0,00"), company(None)],
+        ESTABLISHMENTS: [establishment("1"), establishment("1", cnpj_ordem=None), establishment(None)],
+        PARTNERS: [person("1", "ANA", None), person("1", "BIA", None), person(None, "ANA", None), blank],
+    }
+    extract = write_extract(spark, tmp_path / "extract", {spec: rows * 2 for spec, rows in tables.items()})
+    fields = ("cnpj", "razao_social", "string(capital_social)", "establishments.cnpj_ordem", "partners.nome_socio")
+    assert rows_of(company_documents_export(spark, extract.folder, lake.root).selectExpr(*fields)) == [
+        (None, "FIRMA None", "1000.0", [], []),
+        ("1", "FIRMA 1", "1000.0", [None, "0001"], ["ANA", "BIA"]),
+        ("2", "FIRMA 2", "-0.0", [], [None]),
+    ]
+
+
 def test_an_empty_extract_empties_what_was_published(spark, tmp_path, small_dir, lake):
     empty = write_extract(spark, tmp_path / "extract", {}).folder
     for job in (company_contact_directory, company_documents_export):

@@ -9,9 +9,10 @@ from firmlake.changes.history import versions
 from firmlake.changes.snapshots import compare_extracts
 from firmlake.jobs import JOBS
 from firmlake.operators.relate import attach_names, count_by, lookup, spread_by
+from firmlake.plans import directories
 from firmlake.plans.marts import BY_MUNICIPALITY, MARTS, build_marts
 from firmlake.plans.recipes import CHECKED_COLUMNS
-from firmlake.register import ACTIVITIES, ESTABLISHMENTS, MUNICIPALITIES
+from firmlake.register import ACTIVITIES, ESTABLISHMENTS, MUNICIPALITIES, RECORD_TABLES
 from firmlake.session import temporary_settings
 from firmlake.sources.scratch import materialize
 from tests.support import plan_of
@@ -78,6 +79,15 @@ def test_extracts_cross_one_shuffle_as_lines_with_repeats_already_reduced(spark,
     assert "struct(" not in plan
 
 
+def test_documents_scan_each_table_once_and_gather_only_what_the_join_keeps(spark, odd_extract, lake, monkeypatch):
+    monkeypatch.setattr(directories, "write_json_lines", lambda documents, path: documents)
+    documents = directories.company_documents_export(spark, odd_extract.folder, lake.root)
+    landed = {file for spec in RECORD_TABLES for file in odd_extract.landed(spec).inputFiles()}
+    plan = plan_of(documents, "simple")
+    assert set(documents.inputFiles()) == landed and plan.count("FileScan") == len(RECORD_TABLES)
+    assert plan.count("Join") == 1 and plan.rindex("collect_list") < plan.index("Join")
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(odd_extract):
     plan = plan_of(count_by(odd_extract.active_establishments(), ["uf"], "total"))
     assert set(re.findall(r"(\w+):string", re.search("ReadSchema: .*", plan)[0])) == set(CHECKED_COLUMNS)
